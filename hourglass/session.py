@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import types
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,3 +35,15 @@ def fresh_folder(spark: SparkSession, name: str, base: str | None = None) -> str
     """A new, unique folder path under ``base`` (default: the shared folder)."""
     root = (base or shared_dir(spark)).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module: types.ModuleType) -> None:
+    """Serialise ``module``'s functions by value into Python tasks.
+
+    Executors then need only NumPy and pandas, not this package, to run the
+    ``applyInPandas`` / ``mapInPandas`` steps. The module must import nothing else
+    from this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
