@@ -53,7 +53,8 @@ def _num(c: Column) -> Column:
 
 def latest_fetch(df: DataFrame, key: list[str], payload: list[str]) -> DataFrame:
     """One row per ``key``: the payload of the latest ``fetched_at``, ties to larger ``request_id``."""
-    pick = F.max(F.struct(F.col("fetched_at"), F.col("request_id"), *[F.col(c) for c in payload]))
+    order = [F.col("fetched_at").alias("__f"), F.col("request_id").alias("__r")]
+    pick = F.max(F.struct(*order, *[F.col(c) for c in payload]))
     return df.groupBy(*key).agg(pick.alias("__p")).select(*key, *[F.col(f"__p.{c}").alias(c) for c in payload])
 
 
