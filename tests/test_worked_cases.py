@@ -1,6 +1,7 @@
 """Small hand-built cases with results worked out from the formulas."""
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -162,20 +163,41 @@ def test_two_asset_frontier_closed_form():
         assert w.sum() == pytest.approx(1.0) and (w >= -1e-12).all()
 
 
-def test_frontier_kkt_on_random_universe():
+def _brute_min_variance(mean, cov, target, lb, ub):
+    """Smallest variance at ``target`` over every assignment of assets to lower bound, upper bound or free."""
+    n, best = len(mean), None
+    A = np.vstack([np.ones(n), mean])
+    for states in itertools.product((0, 1, 2), repeat=n):
+        free = [i for i in range(n) if states[i] == 2]
+        w = np.where(np.array(states) == 1, ub, lb).astype(float)
+        w[free] = 0.0
+        if free:
+            Af, Sf = A[:, free], cov[np.ix_(free, free)]
+            K = np.block([[2 * Sf, Af.T], [Af, np.zeros((2, 2))]])
+            rhs = np.concatenate([-2 * cov[np.ix_(free, range(n))] @ w, np.array([1.0, target]) - A @ w])
+            sol, *_ = np.linalg.lstsq(K, rhs, rcond=None)
+            w[free] = sol[: len(free)]
+        feasible = (abs(w.sum() - 1) < 1e-9 and abs(mean @ w - target) < 1e-9
+                    and (w >= lb - 1e-12).all() and (w <= ub + 1e-12).all())
+        if feasible and (best is None or w @ cov @ w < best):
+            best = w @ cov @ w
+    return best
+
+
+@pytest.mark.parametrize("floor", [None, 0.1])
+def test_frontier_matches_brute_force_on_random_universe(floor):
     rng = np.random.default_rng(7)
-    x = rng.normal(0.001, 0.02, size=(120, 6))
+    x = rng.normal(0.001, 0.02, size=(120, 5))
     mean, cov = x.mean(0), np.cov(x, rowvar=False)
-    for w in frontier(mean, cov, np.zeros(6), np.ones(6), n_port=12):
-        # optimality: no feasible pairwise shift along the target plane lowers the variance
-        # multipliers of the two equalities come from the assets held above zero
-        g = cov @ w
-        A = np.vstack([np.ones(6), mean])
-        free = w > 1e-9
-        lam, *_ = np.linalg.lstsq(A[:, free].T, g[free], rcond=None)
-        red = (g - A.T @ lam) / (abs(g).max() + 1e-12)
-        assert (abs(red[free]) < 1e-6).all()
-        assert (red[~free] > -1e-6).all()
+    lb, ub = np.zeros(5), np.ones(5)
+    if floor is not None:
+        lb[0], ub[1:] = floor, 1 - floor
+    ports = frontier(mean, cov, lb, ub, n_port=8)
+    assert len(ports) == 8
+    for w in ports:
+        assert w.sum() == pytest.approx(1.0) and (w >= lb - 1e-12).all() and (w <= ub + 1e-12).all()
+        best = _brute_min_variance(mean, cov, float(mean @ w), lb, ub)
+        assert w @ cov @ w == pytest.approx(best, rel=1e-9)
 
 
 def test_greedy_fill_infeasible():
