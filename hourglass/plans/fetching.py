@@ -7,13 +7,23 @@ of earlier fetches, which also shows which planned requests have no reply yet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.plans.chain import balance_requests, clock, decode_calls
 from hourglass.plans.prices import plan_windows
-from hourglass.sources.fetch import replay_contract_calls, replay_price_windows
-from hourglass.sources.tables import read_table
+from hourglass.functions.keys import chain_key
+from hourglass.sources.fetch import fetch_responses as fetch_responses_remote
+from hourglass.sources.fetch import (
+    history_rows, latest_replies, native_balance_requests, parse_native_balances, replay_contract_calls,
+    replay_price_windows,
+)
+from hourglass.sources.tables import clean_accounts, read_table
+
+# Transactions per explorer history page.
+HISTORY_PAGE_SIZE = 1000
 
 REPLY_COLUMNS = ["request_kind", "entity", "request_time", "request_end", "attempts", "reply", "recorded"]
 
@@ -38,3 +48,44 @@ def planned_replies(spark: SparkSession, root: str) -> DataFrame:
 def fetch_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every planned window and contract read with its reply (offline: the recorded one)."""
     return planned_replies(spark, root)
+
+
+def tracked_addresses(accounts: DataFrame) -> DataFrame:
+    """Each tracked account address once per chain, with the span of days it is tracked."""
+    acc = clean_accounts(accounts)
+    open_end = F.lit(dt.date(9999, 12, 31))
+    return acc.groupBy(chain_key("network").alias("blockchain"), "account_address").agg(
+        F.min("min_day").alias("min_day"), F.max(F.coalesce("max_day", open_end)).alias("max_day"))
+
+
+def native_balance_plan(accounts: DataFrame, headers: DataFrame, node_url: str | None = None) -> DataFrame:
+    """One balance-by-block read per tracked address and hour, at the block chosen for that hour."""
+    return native_balance_requests(tracked_addresses(accounts), clock(headers), node_url)
+
+
+def native_balances_from_replies(plan: DataFrame, replies: DataFrame) -> DataFrame:
+    """Planned reads answered by landed node replies (``account_address, block, body, fetched_at``).
+
+    Every planned read gives one row; a read with no reply yet has a null balance
+    and ``answered`` false, so it is fetched again rather than taken as zero.
+    """
+    latest = latest_replies(replies.withColumn("account_address", F.lower("account_address")),
+                            ["account_address", "block"])
+    return parse_native_balances(plan.join(latest, ["account_address", "block"], "left"))
+
+
+def native_balances_online(accounts: DataFrame, headers: DataFrame, transport, node_url: str) -> DataFrame:
+    """Read every planned balance from a live node; replies are checkpointed as they land."""
+    plan = native_balance_plan(accounts, headers, node_url)
+    return parse_native_balances(fetch_responses_remote(plan, transport).checkpoint(eager=True))
+
+
+def transaction_history_from_pages(pages: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """Landed explorer pages (``account_address, page, body, fetched_at``) -> one row per transaction.
+
+    The latest fetch of each page is used, and only the pages a pager reads:
+    page 0, then the next while the previous one was full.
+    """
+    latest = latest_replies(pages.withColumn("account_address", F.lower("account_address")),
+                            ["account_address", "page"])
+    return history_rows(latest, page_size)

@@ -10,10 +10,11 @@ plan to recorded replies instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.functions import hexword
 from hourglass.functions.keys import chain_key
 from hourglass.session import ship_by_value
 from hourglass.sources import remote
@@ -100,57 +101,122 @@ def replay_contract_calls(calls: DataFrame, readings: DataFrame) -> DataFrame:
         "recorded", F.col("result_hex").isNotNull())
 
 
+NATIVE_BALANCE_METHOD = "hmyv2_getBalanceByBlockNumber"
+HISTORY_METHOD = "hmyv2_getTransactionsHistory"
+NATIVE_DECIMALS = 18
+
+# Fields of one transaction in an explorer history page, as landed.
+TX_SCHEMA = T.StructType([
+    T.StructField("hash", T.StringType()), T.StructField("blockNumber", T.LongType()),
+    T.StructField("timestamp", T.LongType()), T.StructField("from", T.StringType()),
+    T.StructField("to", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("input", T.StringType()),
+])
+
+
+def latest_replies(recorded: DataFrame, key: list[str]) -> DataFrame:
+    """One recorded reply per request key: the latest fetch wins."""
+    payload = [c for c in ("body", "error", "attempts") if c in recorded.columns]
+    pick = F.max(F.struct(F.col("fetched_at").alias("fetched_at"), *[F.col(c) for c in payload]))
+    return recorded.groupBy(*key).agg(pick.alias("r")).select(
+        *key, *[F.col(f"r.{c}").alias(c) for c in payload], F.col("r.fetched_at").alias("fetched_at"))
+
+
 def native_balance_requests(addresses: DataFrame, clock_rows: DataFrame, node_url: str) -> DataFrame:
-    """Balance-by-block reads per tracked address and hour, at the hour's block."""
+    """Balance-by-block reads per tracked address and hour, at the hour's block.
+
+    ``addresses`` has ``blockchain, account_address, min_day, max_day``. Each address is
+    expanded to its days first and joined to the clock on (chain, day), so the
+    work spreads over days rather than landing on one chain key.
+    """
+    bounds = clock_rows.groupBy("blockchain").agg(F.min("target_date").alias("lo"), F.max("target_date").alias("hi"))
+    first, last = F.greatest("min_day", "lo"), F.least("max_day", "hi")
+    days = addresses.join(bounds, "blockchain", "inner").where(first <= last).select(
+        "blockchain", "account_address", F.explode(F.sequence(first, last)).alias("target_date"))
     c = clock_rows.select("blockchain", "target_date", "target_time", F.col("attempt_block").alias("block"))
-    j = addresses.join(c, "blockchain", "inner")
-    body = F.format_string('{"jsonrpc":"2.0","method":"hmyv2_getBalanceByBlockNumber","params":["%s",%d],"id":1}',
-                           F.col("account_address"), F.col("block"))
+    j = days.join(c, ["blockchain", "target_date"], "inner")
+    body = F.format_string('{"jsonrpc":"2.0","method":"%s","params":["%s",%d],"id":1}',
+                           F.lit(NATIVE_BALANCE_METHOD), F.col("account_address"), F.col("block"))
     return j.select("blockchain", "account_address", "target_time", "target_date", "block",
-                    F.lit(node_url).alias("url"), body.alias("payload"))
+                    F.lit(node_url).cast("string").alias("url"), body.alias("payload"))
+
+
+def rpc_amount(body: F.Column, decimals: int = NATIVE_DECIMALS) -> F.Column:
+    """The ``result`` of a JSON-RPC reply as a whole-unit amount: 0x hex (any width) or a decimal number."""
+    res = F.get_json_object(body, "$.result")
+    digits = F.lpad(F.regexp_replace(F.lower(res), "^0x", ""), hexword.WORD_DIGITS, "0")
+    from_hex = F.when(F.length(digits) == hexword.WORD_DIGITS, hexword.uint_from_digits(digits))
+    raw = F.when(F.lower(res).startswith("0x"), from_hex).otherwise(res.try_cast("double"))
+    return raw / F.lit(10.0 ** decimals)
 
 
-def parse_native_balances(replies: DataFrame, decimals: int = 18) -> DataFrame:
-    """Replies ``{"result": n}`` (a number or 0x hex) -> native-coin balance in whole coins."""
-    res = F.get_json_object("body", "$.result")
-    wei = F.when(res.startswith("0x"), F.conv(F.substring(res, 3, 64), 16, 10).cast("double")).otherwise(
-        res.try_cast("double"))
+def parse_native_balances(replies: DataFrame, decimals: int = NATIVE_DECIMALS) -> DataFrame:
+    """Replies ``{"result": n}`` -> native-coin balance in whole coins; no reply gives null."""
     return replies.select("blockchain", "account_address", "target_time", "target_date", "block",
-                          (wei / F.lit(10.0 ** decimals)).alias("balance"), "error", "attempts")
+                          rpc_amount(F.col("body"), decimals).alias("balance"),
+                          F.col("body").isNotNull().alias("answered"), "error")
 
 
 def history_page_requests(addresses: DataFrame, page: int, node_url: str, page_size: int = 1000) -> DataFrame:
     """One transaction-history page request per address."""
     body = F.format_string(
-        '{"jsonrpc":"2.0","method":"hmyv2_getTransactionsHistory","params":[{"address":"%s","pageIndex":%d,'
+        '{"jsonrpc":"2.0","method":"%s","params":[{"address":"%s","pageIndex":%d,'
         '"pageSize":%d,"fullTx":true,"txType":"ALL","order":"DESC"}],"id":1}',
-        F.col("account_address"), F.lit(page), F.lit(page_size))
+        F.lit(HISTORY_METHOD), F.col("account_address"), F.lit(page), F.lit(page_size))
     return addresses.select("account_address", F.lit(page).alias("page"), F.lit(node_url).alias("url"),
                             body.alias("payload"))
 
 
-def parse_history(replies: DataFrame, tx_schema: T.DataType) -> DataFrame:
-    """Pages -> one row per (address, page, position) transaction, typed by the caller's schema."""
+def parse_history(replies: DataFrame, tx_schema: T.DataType = TX_SCHEMA) -> DataFrame:
+    """Pages -> one row per (address, page, position) transaction, typed by ``tx_schema``."""
     txs = F.from_json(F.get_json_object("body", "$.result.transactions"), T.ArrayType(tx_schema))
     return replies.select("account_address", "page", F.posexplode(txs).alias("pos", "tx"))
 
 
-def transaction_history(addresses: DataFrame, transport: remote.Transport, node_url: str, tx_schema: T.DataType,
-                        page_size: int = 1000, max_pages: int = 10_000, pause_sec: float = 0.5) -> DataFrame:
-    """Page through every address's full history: each round fetches the next page of the
-    addresses whose previous page was full, until none is."""
-    pending, page, pages = addresses.select("account_address").distinct(), 0, []
+def pages_a_pager_reads(pages: DataFrame, page_size: int) -> DataFrame:
+    """The recorded pages a pager would read: page 0, then page k + 1 while page k was full.
+
+    ``pages`` has ``account_address, page, body``. A page is full when it holds
+    ``page_size`` transactions; a missing or short page ends that address's history.
+    """
+    n = F.coalesce(F.size(F.from_json(F.get_json_object("body", "$.result.transactions"),
+                                      T.ArrayType(T.StringType()))), F.lit(-1))
+    counted = pages.select("account_address", "page", "body", n.alias("n"))
+    w = Window.partitionBy("account_address").orderBy("page")
+    short_before = F.max((F.col("n") < page_size).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = counted.select("*", (F.row_number().over(w) - 1).alias("expected"),
+                            F.coalesce(short_before, F.lit(0)).alias("short_before"))
+    return marked.where((F.col("page") == F.col("expected")) & (F.col("short_before") == 0)).select(
+        "account_address", "page", "body")
+
+
+def history_rows(pages: DataFrame, page_size: int, tx_schema: T.DataType = TX_SCHEMA) -> DataFrame:
+    """Every transaction of the pages a pager reads, one row per (address, page, position)."""
+    rows = parse_history(pages_a_pager_reads(pages, page_size), tx_schema)
+    fields = [f.name for f in tx_schema.fields] if isinstance(tx_schema, T.StructType) else []
+    return rows.select("account_address", "page", "pos", *[F.col("tx")[f].alias(f) for f in fields])
+
+
+def transaction_history(addresses: DataFrame, transport: remote.Transport, node_url: str,
+                        tx_schema: T.DataType = TX_SCHEMA, page_size: int = 1000, max_pages: int = 10_000,
+                        pause_sec: float = 0.5) -> DataFrame:
+    """Page through every address's full history from a live explorer.
+
+    Each round fetches the next page of the addresses whose previous page was
+    full, until none is. Replies are checkpointed to shared storage as they land,
+    so a retried task never repeats a round's requests.
+    """
+    pending, page, landed = addresses.select("account_address").distinct(), 0, []
     while page < max_pages:
-        # Replies are landed (checkpointed to shared storage) so retries never repeat requests.
         replies = fetch_responses(history_page_requests(pending, page, node_url, page_size), transport,
                                   pause_sec=pause_sec).checkpoint(eager=True)
-        rows = parse_history(replies, tx_schema)
-        pages.append(rows)
-        full = rows.groupBy("account_address").count().where(F.col("count") >= page_size).select("account_address")
+        landed.append(replies.select("account_address", "page", "body"))
+        counts = parse_history(replies, tx_schema).groupBy("account_address").count()
+        full = counts.where(F.col("count") >= page_size).select("account_address")
         if full.limit(1).count() == 0:
             break
         pending, page = full, page + 1
-    out = pages[0]
-    for p in pages[1:]:
-        out = out.unionByName(p)
-    return out
+    pages = landed[0]
+    for p in landed[1:]:
+        pages = pages.unionByName(p)
+    return history_rows(pages, page_size, tx_schema)
