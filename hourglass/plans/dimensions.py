@@ -224,6 +224,8 @@ def dim_datetime(spark: SparkSession, last_day: dt.date, latest: dt.datetime | N
 
 
 ACCOUNT_KEY = ["account_address", "network", "account_type"]
+# New account ids follow network, then type, then address (nulls first).
+ACCOUNT_ORDER = ["network", "account_type", "account_address"]
 
 
 def dim_account(accounts: DataFrame, assets: DataFrame, old: DataFrame | None = None) -> DataFrame:
@@ -241,7 +243,7 @@ def dim_account(accounts: DataFrame, assets: DataFrame, old: DataFrame | None =
     ).agg(F.min("dim_asset_id").alias("account_dim_asset_id"))
     members = members.join(own_asset, ["account_address", "network"], "left")
     others = others.withColumn("account_dim_asset_id", F.lit(None).cast("long"))
-    return merge_dimension(members.unionByName(others), old, ACCOUNT_KEY, "dim_account_id")
+    return merge_dimension(members.unionByName(others), old, ACCOUNT_KEY, "dim_account_id", order_by=ACCOUNT_ORDER)
 
 
 def bridge_account_product(accounts: DataFrame, accounts_dim: DataFrame, assets: DataFrame) -> DataFrame:
