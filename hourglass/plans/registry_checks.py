@@ -23,11 +23,11 @@ PROBLEM_COLUMNS = ["registry", "row_key", "problem", "n_rows"]
 
 
 def _bad_address(c: Column) -> Column:
-    return c.isNull() | ~F.trim(c).rlike(ADDRESS_PATTERN)
+    return c.isNull() | ~c.rlike(ADDRESS_PATTERN)
 
 
 def _bad_date(c: Column) -> Column:
-    return c.isNotNull() & (F.trim(c) != "") & parse_day(c).isNull()
+    return c.isNotNull() & parse_day(c).isNull()
 
 
 def _flags(df: DataFrame, registry: str, key: Column, checks: dict[str, Column]) -> DataFrame:

@@ -3,9 +3,9 @@
 import pytest
 
 from compare import duck, rows_match
-from hourglass.plans import chain, dimensions, portfolio, prices, reference_sql, reference_sql_names
+from hourglass.plans import chain, dimensions, portfolio, prices, reference_sql, reference_sql_names, registry_checks
 
-MODULES = (dimensions, prices, chain, portfolio)
+MODULES = (dimensions, prices, chain, portfolio, registry_checks)
 
 
 def job(name):
