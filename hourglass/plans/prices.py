@@ -76,7 +76,8 @@ def cex_facts(bars: DataFrame, assets: DataFrame, intervals: DataFrame) -> DataF
         "dim_asset_id", F.lower("ticker_name").alias("__t"), F.lower("ticker_src_network").alias("__n")
     )
     b = bars.withColumn("__t", F.lower("ticker")).withColumn("__n", F.lower("network"))
-    i = intervals.select("dim_interval_id", F.col("interval_shortname").alias("interval"))
+    # The interval dimension has seven members by construction, so it is always broadcast.
+    i = F.broadcast(intervals.select("dim_interval_id", F.col("interval_shortname").alias("interval")))
     joined = b.join(a, ["__t", "__n"], "inner").join(i, "interval", "inner")
     return joined.select(
         F.col("open_time").alias("datetime"), F.to_date("open_time").alias("date"), "dim_asset_id",
@@ -92,18 +93,38 @@ def _day_mean(cols: list[Column], w: Window) -> Column:
     return F.try_divide(F.sum(total).over(w), F.sum(count).over(w).cast("double"))
 
 
+def dex_leg_assets(tickers: DataFrame, assets: DataFrame) -> DataFrame:
+    """Registry-sized map from (pool, leg) to the assets that leg is keyed by.
+
+    The base leg is the pool's first token and the quote leg its second, both
+    matched by exact asset name within the pool's network; the pool leg is the
+    pool's own address. The map is distinct, so a pool listed twice still gives
+    each bar one row per leg and asset.
+    """
+    pools = tickers.where(F.col("ticker_src_cat") == "dex").select(
+        F.lower("ticker_name").alias("pool_address"), "asset1", "asset2",
+        chain_key("ticker_src_network").alias("__chain"))
+    wanted = pools.select("pool_address", "__chain", F.explode(F.array(
+        F.struct(F.lit("base").alias("leg"), F.lit("name").alias("kind"), F.col("asset1").alias("key")),
+        F.struct(F.lit("quote").alias("leg"), F.lit("name").alias("kind"), F.col("asset2").alias("key")),
+        F.struct(F.lit("pool").alias("leg"), F.lit("address").alias("kind"), F.col("pool_address").alias("key")),
+    )).alias("x")).select("pool_address", "__chain", "x.leg", "x.kind", "x.key")
+    keys = assets.select("dim_asset_id", F.lit("name").alias("kind"), F.col("asset_name").alias("key"),
+                         chain_key("onchain_network").alias("__chain")).unionByName(
+        assets.select("dim_asset_id", F.lit("address").alias("kind"), F.col("onchain_address").alias("key"),
+                      chain_key("onchain_network").alias("__chain")))
+    return wanted.join(keys, ["kind", "key", "__chain"], "inner").select("pool_address", "leg", "dim_asset_id").distinct()
+
+
 def dex_facts(bars: DataFrame, tickers: DataFrame, assets: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each pool bar becomes a base-token, a quote-token and a pool row.
 
     Base prices are the USD prices; quote prices are USD over native, so a quote
     high can sit below its low. Base volume is ``qav / m`` with ``m`` the mean of
     all non-null prices of that leg over the pool's UTC day; whole pool-days are
-    therefore always recomputed together.
+    therefore always recomputed together. Bars meet only registry-sized maps, so
+    the one shuffle on the fact is the (pool, day) window.
     """
-    pools = tickers.where(F.col("ticker_src_cat") == "dex").select(
-        F.lower("ticker_name").alias("pool_address"), "asset1", "asset2",
-        chain_key("ticker_src_network").alias("__chain"),
-    ).distinct()
     usd = [F.col(f"{x}_usd") for x in ("open", "high", "low", "close")]
     quote = [F.try_divide(F.col(f"{x}_usd"), F.col(x)) for x in ("open", "high", "low", "close")]
     w = Window.partitionBy("pool_address", "open_date")
@@ -115,44 +136,31 @@ def dex_facts(bars: DataFrame, tickers: DataFrame, assets: DataFrame, intervals:
     b = b.withColumn("m_base", _day_mean([F.col(f"b_{i}") for i in range(4)], w)).withColumn(
         "m_quote", _day_mean([F.col(f"q_{i}") for i in range(4)], w)
     )
-    b = b.join(pools, "pool_address", "inner")
     qav = F.col("volume_usd")
     none = F.lit(None).cast("double")
 
-    def leg(name: str, kind: str, key: Column, prices: list[Column], v: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("leg"), F.lit(kind).alias("kind"), key.alias("key"),
-            *[p.alias(x) for p, x in zip(prices, ("o", "h", "l", "c"))], v.alias("v"),
-        )
+    def leg(name: str, prices: list[Column], v: Column) -> Column:
+        return F.struct(F.lit(name).alias("leg"), *[p.alias(x) for p, x in zip(prices, ("o", "h", "l", "c"))],
+                        v.alias("v"))
 
     legs = b.select(
-        "pool_address", "open_time", "open_date", "network", "interval", "data_src", "__chain",
-        qav.alias("qav"),
+        "pool_address", "open_time", "open_date", "network", "interval", "data_src", qav.alias("qav"),
         F.explode(F.array(
-            leg("base", "name", F.col("asset1"), [F.col(f"b_{i}") for i in range(4)],
-                F.try_divide(qav, F.col("m_base"))),
-            leg("quote", "name", F.col("asset2"), [F.col(f"q_{i}") for i in range(4)],
-                F.try_divide(qav, F.col("m_quote"))),
-            leg("pool", "address", F.col("pool_address"), [none] * 4, none),
+            leg("base", [F.col(f"b_{i}") for i in range(4)], F.try_divide(qav, F.col("m_base"))),
+            leg("quote", [F.col(f"q_{i}") for i in range(4)], F.try_divide(qav, F.col("m_quote"))),
+            leg("pool", [none] * 4, none),
         )).alias("x"),
-    )
-    keys = assets.select("dim_asset_id", F.lit("name").alias("kind"), F.col("asset_name").alias("key"),
-                         chain_key("onchain_network").alias("__chain")).unionByName(
-        assets.select("dim_asset_id", F.lit("address").alias("kind"), F.col("onchain_address").alias("key"),
-                      chain_key("onchain_network").alias("__chain"))
-    ).distinct()
-    i = intervals.select("dim_interval_id", F.col("interval_shortname").alias("interval"))
-    out = legs.select("*", F.col("x.kind").alias("kind"), F.col("x.key").alias("key")).join(
-        keys, ["kind", "key", "__chain"], "inner"
-    ).join(i, "interval", "inner")
+    ).select("*", F.col("x.leg").alias("leg"))
+    # The interval dimension has seven members by construction, so it is always broadcast.
+    i = F.broadcast(intervals.select("dim_interval_id", F.col("interval_shortname").alias("interval")))
+    out = legs.join(dex_leg_assets(tickers, assets), ["pool_address", "leg"], "inner").join(i, "interval", "inner")
     return out.select(
         F.col("open_time").alias("datetime"), F.col("open_date").alias("date"), "dim_asset_id",
         "dim_interval_id", F.lit("USD").alias("quote_type"), "data_src",
         F.col("pool_address").alias("source_ticker"), F.col("network").alias("source_network"),
         F.col("x.o").alias("o"), F.col("x.h").alias("h"), F.col("x.l").alias("l"), F.col("x.c").alias("c"),
-        F.col("x.v").alias("v"), "qav", F.lit(None).cast("long").alias("num_trades"),
-        F.col("x.leg").alias("leg"),
-    ).distinct()
+        F.col("x.v").alias("v"), "qav", F.lit(None).cast("long").alias("num_trades"), "leg",
+    )
 
 
 def symbol_sources(assets: DataFrame, accounts_dim: DataFrame, bridge: DataFrame) -> DataFrame:

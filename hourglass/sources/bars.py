@@ -114,12 +114,16 @@ def explode_dex_bars(responses: DataFrame) -> DataFrame:
 
 
 def dex_bars(responses: DataFrame) -> DataFrame:
-    """Raw pool bar table: one row per (pool_address, timestamp), latest fetch winning."""
-    bars = explode_dex_bars(responses)
+    """Raw pool bar table: one row per (pool_address, timestamp), latest fetch winning.
+
+    Bars are clustered by pool and UTC day before the de-duplication, so the one
+    shuffle also serves the per-pool-day work downstream (the base-volume mean)
+    and the day-partitioned write; a pool-day holds at most 24 hourly bars per fetch.
+    """
+    bars = explode_dex_bars(responses).withColumn("open_date", F.to_date("open_time"))
     payload = [c for c in DEX_BAR_COLUMNS if c not in ("pool_address", "timestamp", "open_date")]
-    return latest_fetch(bars, ["pool_address", "timestamp"], payload).withColumn(
-        "open_date", F.to_date("open_time")
-    ).select(*DEX_BAR_COLUMNS)
+    clustered = bars.repartition("pool_address", "open_date")
+    return latest_fetch(clustered, ["pool_address", "open_date", "timestamp"], payload).select(*DEX_BAR_COLUMNS)
 
 
 FAILED_COLUMNS = ("source", "request_id", "entity", "window_start", "window_end", "reason", "error", "attempts")
