@@ -130,8 +130,12 @@ FAILED_COLUMNS = ("source", "request_id", "entity", "window_start", "window_end"
 
 
 def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFrame:
-    """Requests that delivered no bars, with reason 'error' (no or unparsable body) or 'empty'.
+    """Requests that delivered no usable bars, with reason 'error' or 'empty'.
 
+    'error': no body, a body that is not JSON of the expected shape, or (exchange)
+    an array none of whose elements is a 12-field bar. 'empty': an exchange array
+    with no elements, or pool bars that are null, empty or all before the
+    requested window. Usability is tested row by row, so no shuffle is needed.
     These rows are kept apart from the bars so that a failed window is retried
     rather than silently skipped.
     """
@@ -140,19 +144,22 @@ def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFr
         "window_start", "window_end", "error", "attempts",
         F.from_json("body", CEX_BODY).alias("parsed"),
     )
+    cex_bar = F.exists("parsed", lambda b: (F.size(b) == len(CEX_FIELDS)) & b[0].try_cast("long").isNotNull())
     cex = cex.withColumn(
         "reason",
-        F.when(F.col("parsed").isNull(), "error").when(F.size("parsed") == 0, "empty"),
+        F.when(F.col("parsed").isNull(), "error").when(F.size("parsed") == 0, "empty")
+        .when(~cex_bar, "error"),
     )
     dex = dex_responses.select(
         F.lit("dex").alias("source"), "request_id", F.col("pool_address").alias("entity"),
         "window_start", "window_end", "error", "attempts",
         F.from_json("body", DEX_BODY).alias("parsed"),
     )
+    start_ms = F.unix_millis("window_start")
+    dex_bar = F.exists("parsed.bars", lambda b: b["timestamp"].isNotNull() & (b["timestamp"] >= start_ms))
     dex = dex.withColumn(
         "reason",
-        F.when(F.col("parsed").isNull(), "error")
-        .when(F.col("parsed.bars").isNull() | (F.size("parsed.bars") == 0), "empty"),
+        F.when(F.col("parsed").isNull(), "error").when(~F.coalesce(dex_bar, F.lit(False)), "empty"),
     )
     cols = list(FAILED_COLUMNS)
     return cex.select(*cols).unionByName(dex.select(*cols)).where(F.col("reason").isNotNull())

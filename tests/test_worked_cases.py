@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import json
 import math
 
 import numpy as np
@@ -239,3 +240,31 @@ def test_lending_positions_and_remainder(spark):
     assert got == pytest.approx({"MM Supply": 100.0, "MM Borrow": -30.0})
     no_borrow = readings.where(F.col("method") != chain.TOTAL_BORROWS)
     assert chain.balances(acc, no_borrow).count() == 0
+
+
+def test_failed_fetches_reasons(spark):
+    from hourglass.sources.bars import failed_fetches
+    from hourglass.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    ms = int(t0.timestamp() * 1000)
+    good_bar = [ms, "1", "1", "1", "1", "1", ms + 1, "1", 3, "1", "1", "0"]
+
+    def cex(rid, body):
+        return (rid, "XUSDT", "1h", "kraxo", "kraxo", t0, t0, "u", body, 1, None, t0)
+
+    def dex(rid, body):
+        return (rid, "0xp", "harmony", "1h", "dexlens", t0, t0, "u", body, 1, None, t0)
+
+    c = spark.createDataFrame([
+        cex(1, None), cex(2, "Internal Server Error"), cex(3, "[]"), cex(4, "[[1, 2, 3]]"),
+        cex(5, json.dumps([good_bar]))], SCHEMAS["cex_responses"])
+    d = spark.createDataFrame([
+        dex(1, None), dex(2, json.dumps({"schemaVersion": "1", "bars": None})),
+        dex(3, json.dumps({"schemaVersion": "1", "bars": []})),
+        dex(4, json.dumps({"schemaVersion": "1", "bars": [{"timestamp": ms - 3600000, "close": "1"}]})),
+        dex(5, json.dumps({"schemaVersion": "1", "bars": [{"timestamp": ms, "close": "1"}]}))],
+        SCHEMAS["dex_responses"])
+    got = {(r.source, r.request_id): r.reason for r in failed_fetches(c, d).collect()}
+    assert got == {("cex", 1): "error", ("cex", 2): "error", ("cex", 3): "empty", ("cex", 4): "error",
+                   ("dex", 1): "error", ("dex", 2): "empty", ("dex", 3): "empty", ("dex", 4): "empty"}
