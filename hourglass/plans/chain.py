@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import hexword
@@ -112,17 +112,33 @@ def supply(readings: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def merged_ranges(df: DataFrame, key: list[str], lo: str, hi: str) -> DataFrame:
+    """Union of the day ranges [lo, hi] of each key as disjoint ranges (touching ranges join).
+
+    Meant for registry-sized tables: the window runs over one key's rows.
+    """
+    w = Window.partitionBy(*key).orderBy(F.col(lo).asc(), F.col(hi).asc())
+    reach = F.max(hi).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = df.withColumn("__new", F.when(reach.isNull() | (F.col(lo) > F.date_add(reach, 1)), 1).otherwise(0))
+    islands = starts.withColumn("__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return islands.groupBy(*key, "__island").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("__island")
+
+
 def _holdings(accounts: DataFrame) -> DataFrame:
-    """Tracked holdings, one per (account, type, token, network), date ranges merged."""
-    acc = clean_accounts(accounts)
+    """Tracked holdings, one row per (account, type, token, network) and disjoint tracked day range.
+
+    A holding listed more than once keeps the union of its ranges, so no hour is
+    read twice and no hour between two ranges is read at all.
+    """
+    acc = clean_accounts(accounts).where(F.col("min_day").isNotNull())
+    key = ["account_address", "account_type", "product_address", "network"]
     open_end = F.lit(dt.date(9999, 12, 31))
-    return acc.groupBy("account_address", "account_type", "product_address", "network").agg(
-        F.min("min_day").alias("min_day"),
-        F.max(F.coalesce("max_day", open_end)).alias("max_day"),
-        F.min(F.struct("platform", "account_name")).alias("p"),
-    ).select("account_address", "account_type", "product_address", "network",
-             chain_key("network").alias("blockchain"), "min_day", "max_day",
-             F.col("p.platform").alias("platform"), F.col("p.account_name").alias("account_name"))
+    ranges = merged_ranges(acc.select(*key, "min_day", F.coalesce("max_day", open_end).alias("max_day")),
+                           key, "min_day", "max_day")
+    names = acc.groupBy(*key).agg(F.min(F.struct("platform", "account_name")).alias("p"))
+    return ranges.join(names, key, "inner").select(
+        "account_address", "account_type", "product_address", "network", chain_key("network").alias("blockchain"),
+        "min_day", "max_day", F.col("p.platform").alias("platform"), F.col("p.account_name").alias("account_name"))
 
 
 BALANCE_COLUMNS = ["account_address", "account_type", "product_address", "target_time", "target_date",

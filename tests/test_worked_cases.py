@@ -268,3 +268,14 @@ def test_failed_fetches_reasons(spark):
     got = {(r.source, r.request_id): r.reason for r in failed_fetches(c, d).collect()}
     assert got == {("cex", 1): "error", ("cex", 2): "error", ("cex", 3): "empty", ("cex", 4): "error",
                    ("dex", 1): "error", ("dex", 2): "empty", ("dex", 3): "empty", ("dex", 4): "empty"}
+
+
+def test_holding_ranges_merge_into_disjoint_islands(spark):
+    d = dt.date
+    rows = spark.createDataFrame(
+        [("a", d(2022, 1, 1), d(2022, 1, 5)), ("a", d(2022, 1, 3), d(2022, 1, 4)), ("a", d(2022, 1, 6), d(2022, 1, 7)),
+         ("a", d(2022, 1, 10), d(2022, 1, 12)), ("b", d(2022, 2, 1), d(9999, 12, 31)), ("b", d(2022, 2, 1), d(2022, 3, 1))],
+        "k string, lo date, hi date")
+    got = sorted(tuple(r) for r in chain.merged_ranges(rows, ["k"], "lo", "hi").collect())
+    assert got == [("a", d(2022, 1, 1), d(2022, 1, 7)), ("a", d(2022, 1, 10), d(2022, 1, 12)),
+                   ("b", d(2022, 2, 1), d(9999, 12, 31))]
