@@ -9,10 +9,12 @@ then swapped into the table's touched partitions.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourglass.session import fresh_folder
 
@@ -47,10 +49,38 @@ def spread(df: DataFrame, by: list[str], files_per_partition: int = 1) -> DataFr
     return df.repartition(*[F.col(c) for c in by], salt)
 
 
+# A partitioned table keeps its schema beside its data, so an empty table (no data
+# files at all) still reads back with its columns. Spark skips names starting with '_'.
+SCHEMA_FILE = "_schema.json"
+
+
+def save_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(schema.json().encode()))
+    finally:
+        out.close()
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by these sinks, with its saved schema when there is one."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(p):
+        return spark.read.parquet(path)
+    stream = fs.open(p)
+    try:
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], files_per_partition: int = 1) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds."""
     (spread(df, by, files_per_partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+    save_schema(df.sparkSession, path, df.schema)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, by: list[str],
@@ -98,9 +128,10 @@ def replace_tail(existing: DataFrame, fresh: DataFrame, starts: DataFrame, entit
     ``starts`` has columns (``entity``, ``start``). Entities not in ``starts`` are untouched.
     """
     s = starts.select(F.col(entity), F.col("start"))
-    keep = existing.join(s, entity, "left").where(F.col("start").isNull() | (F.col(day) < F.col("start"))).drop("start")
-    new = fresh.join(s, entity, "inner").where(F.col(day) >= F.col("start")).drop("start")
-    return keep.unionByName(new.select(*keep.columns))
+    cols = existing.columns
+    keep = existing.join(s, entity, "left").where(F.col("start").isNull() | (F.col(day) < F.col("start")))
+    new = fresh.join(s, entity, "inner").where(F.col(day) >= F.col("start"))
+    return keep.select(*cols).unionByName(new.select(*cols))
 
 
 def touched_days(starts: DataFrame, existing: DataFrame, fresh: DataFrame, entity: str, day: str) -> Column:

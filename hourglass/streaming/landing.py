@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hourglass.session import ensure_utc, fresh_folder, shared_dir
 from hourglass.sources import bars as landing
-from hourglass.sources.sinks import overwrite_partitions, path_exists
+from hourglass.sources.sinks import overwrite_partitions, path_exists, read_saved
 from hourglass.sources.tables import SCHEMAS
 
 
@@ -47,7 +47,7 @@ def merge_by_key(spark: SparkSession, target: str, rows: DataFrame, key: list[st
     if not days:
         return []
     if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col(day).isin(days))
+        stored = read_saved(spark, target).where(F.col(day).isin(days))
         rows = stored.unionByName(rows.select(*stored.columns))
     payload = [c for c in rows.columns if c not in key]
     best = F.max(F.struct(*[F.col(c) for c in rank], *[F.col(c) for c in payload if c not in rank]))

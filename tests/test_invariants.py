@@ -57,3 +57,26 @@ def test_farm_rows_complete(spark, sf001):
     f = chain.snapshot_farms(spark, sf001)
     assert f.where(F.col("alloc_points").isNull() | F.col("emission").isNull()).count() == 0
     assert f.groupBy("address", "masterchef_address", "target_time").count().where("count > 1").count() == 0
+
+
+def test_curated_rerun_changes_nothing(spark, sf001):
+    from compare import _close, _key
+    from hourglass.plans import runs
+    from hourglass.session import fresh_folder
+
+    wh = fresh_folder(spark, "warehouse-test")
+    runs.raw_load(spark, sf001, wh)
+    runs.curated_load(spark, sf001, wh)
+    names = ("fact_cex_prices", "fact_dex_prices", "fact_calculated_prices")
+
+    def snapshot():
+        return {n: sorted((tuple(r) for r in spark.read.parquet(f"{wh}/curated/fact/{n}").collect()), key=_key)
+                for n in names}
+
+    first = snapshot()
+    runs.curated_load(spark, sf001, wh)
+    again = snapshot()
+    for n in names:
+        assert len(first[n]) == len(again[n]) > 0
+        assert all(_close(a, b, 1e-9) for x, y in zip(first[n], again[n]) for a, b in zip(x, y)), n
+    assert len(first["fact_calculated_prices"]) == prices.vwap_prices(spark, sf001).count()

@@ -279,3 +279,31 @@ def test_holding_ranges_merge_into_disjoint_islands(spark):
     got = sorted(tuple(r) for r in chain.merged_ranges(rows, ["k"], "lo", "hi").collect())
     assert got == [("a", d(2022, 1, 1), d(2022, 1, 7)), ("a", d(2022, 1, 10), d(2022, 1, 12)),
                    ("b", d(2022, 2, 1), d(9999, 12, 31))]
+
+
+def test_refresh_from_resume_rebuilds_only_from_each_latest_day(spark):
+    from hourglass.plans.runs import refresh_from_resume
+    from hourglass.session import fresh_folder
+
+    d = [dt.date(2022, 1, i) for i in range(1, 5)]
+    table = fresh_folder(spark, "refresh-test")
+    stored = [("x", d[0], "old"), ("x", d[1], "old"), ("x", d[2], "old"), ("y", d[0], "old"), ("y", d[1], "old")]
+    spark.createDataFrame(stored, "e string, date date, v string").write.partitionBy("date").parquet(table)
+    full = spark.createDataFrame([(e, x, "new") for e in "xy" for x in d] + [("z", d[0], "new")],
+                                 "e string, date date, v string")
+    seen = []
+
+    def build(lo):
+        seen.append(lo)
+        return full if lo is None else full.where(F.col("date") >= F.lit(lo))
+
+    members = spark.createDataFrame([("x",), ("y",)], "e string")
+    refresh_from_resume(spark, table, build, "e", members)
+    got = sorted((r.e, r.date, r.v) for r in spark.read.parquet(table).collect())
+    assert seen == [d[1]]
+    assert got == sorted([("x", d[0], "old"), ("x", d[1], "old"), ("x", d[2], "new"), ("x", d[3], "new"),
+                          ("y", d[0], "old"), ("y", d[1], "new"), ("y", d[2], "new"), ("y", d[3], "new")])
+    # a registry member with nothing stored makes the refresh rebuild every day
+    refresh_from_resume(spark, table, build, "e", spark.createDataFrame([("x",), ("z",)], "e string"))
+    assert seen[-1] is None
+    assert ("z", d[0], "new") in {(r.e, r.date, r.v) for r in spark.read.parquet(table).collect()}
