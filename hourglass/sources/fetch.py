@@ -150,6 +150,33 @@ def rpc_amount(body: F.Column, decimals: int = NATIVE_DECIMALS) -> F.Column:
     return raw / F.lit(10.0 ** decimals)
 
 
+def rpc_integer(text: F.Column) -> F.Column:
+    """A JSON-RPC integer field, 0x hex or decimal text, as a long."""
+    t = F.lower(F.trim(text))
+    return F.when(t.startswith("0x"), F.conv(F.substring(t, 3, 16), 16, 10).try_cast("long")).otherwise(
+        t.try_cast("long"))
+
+
+def parse_block_headers(replies: DataFrame) -> DataFrame:
+    """Block-by-number replies ``{"result": {"number", "timestamp"}}`` -> ``blockchain, block, block_time``.
+
+    Times are epoch seconds; replies without a result give no row. Repeated
+    probes of one block give repeated rows, which the block clock ignores.
+    """
+    number = rpc_integer(F.get_json_object("body", "$.result.number"))
+    seconds = rpc_integer(F.get_json_object("body", "$.result.timestamp"))
+    return replies.select("blockchain", F.coalesce(number, F.col("block")).alias("block"),
+                          F.timestamp_seconds(seconds).alias("block_time")).where(
+        F.col("block").isNotNull() & F.col("block_time").isNotNull())
+
+
+def block_requests(blocks: DataFrame, node_url: str | None = None) -> DataFrame:
+    """Block-by-number reads (``blockchain, block``) as JSON-RPC request rows."""
+    body = F.format_string('{"jsonrpc":"2.0","method":"hmyv2_getBlockByNumber","params":[%d,{"fullTx":false}],"id":1}',
+                           F.col("block"))
+    return blocks.select("blockchain", "block", F.lit(node_url).cast("string").alias("url"), body.alias("payload"))
+
+
 def parse_native_balances(replies: DataFrame, decimals: int = NATIVE_DECIMALS) -> DataFrame:
     """Replies ``{"result": n}`` -> native-coin balance in whole coins; no reply gives null."""
     return replies.select("blockchain", "account_address", "target_time", "target_date", "block",

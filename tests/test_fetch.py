@@ -49,3 +49,16 @@ def test_native_balance_requests_cover_each_tracked_hour_once(spark):
     expected = {("0xa", 100 + h) for h in range(24, 72)} | {("0xb", 100 + h) for h in range(24)}
     assert {(r.account_address, r.block) for r in got} == expected and len(got) == len(expected)
     assert all(json.loads(r.payload)["params"] == [r.account_address, r.block] for r in got)
+
+
+def test_block_header_replies_parse_hex_and_decimal(spark):
+    from hourglass.sources.fetch import parse_block_headers
+
+    t = int(dt.datetime(2022, 1, 1, 0, 0, 2, tzinfo=UTC).timestamp())
+    rows = [("harmony", 10, json.dumps({"result": {"number": hex(10), "timestamp": hex(t)}})),
+            ("harmony", 11, json.dumps({"result": {"number": 11, "timestamp": t + 2}})),
+            ("harmony", 12, json.dumps({"error": {"code": -32000}})), ("harmony", 13, None)]
+    df = spark.createDataFrame(rows, "blockchain string, block long, body string")
+    got = sorted((r.block, r.block_time.replace(tzinfo=None)) for r in parse_block_headers(df).collect())
+    t0 = dt.datetime(2022, 1, 1, 0, 0, 2)
+    assert got == [(10, t0), (11, t0 + dt.timedelta(seconds=2))]
