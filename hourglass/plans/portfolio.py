@@ -21,6 +21,31 @@ FRONTIER_SCHEMA = ("universe_id long, eff_id int, asset string, weight double, a
 CONSTRAINED_SCHEMA = FRONTIER_SCHEMA + ", sel_asset string, tgt_w double"
 N_PORT = 50
 FLOOR = 0.1
+# Per-universe grids are built in salted slices: one slice per this many members of
+# the side being split, and at most MAX_SLICES, so a large universe spreads over
+# many tasks while a small one stays in one.
+MEMBERS_PER_SLICE = 64
+MAX_SLICES = 32
+
+
+def _slices(members: DataFrame) -> DataFrame:
+    """Slice count per universe from the number of rows ``members`` has in it."""
+    n = F.count(F.lit(1))
+    return members.groupBy("universe_id").agg(
+        F.least(F.lit(MAX_SLICES), F.greatest(F.lit(1), F.ceil(n / F.lit(MEMBERS_PER_SLICE)))).cast("int")
+        .alias("__k"))
+
+
+def _salted(df: DataFrame, slices: DataFrame, by: str) -> DataFrame:
+    """Tag each row with its slice: a hash of ``by`` modulo its universe's slice count."""
+    return df.join(slices, "universe_id", "inner").withColumn(
+        "__salt", F.pmod(F.xxhash64(by), F.col("__k")).cast("int")).drop("__k")
+
+
+def _replicated(df: DataFrame, slices: DataFrame) -> DataFrame:
+    """One copy of each row per slice of its universe (the bounded side of a salted join)."""
+    return df.join(slices, "universe_id", "inner").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.col("__k") - 1))).drop("__k")
 
 
 def impute(returns: DataFrame) -> DataFrame:
@@ -28,7 +53,10 @@ def impute(returns: DataFrame) -> DataFrame:
     r = returns.dropDuplicates(["universe_id", "date", "asset"])
     assets = r.select("universe_id", "asset").distinct()
     dates = r.where(F.col("rtn").isNotNull()).groupBy("universe_id", "date").agg(F.avg("rtn").alias("day_mean"))
-    grid = dates.join(assets, "universe_id", "inner")
+    # A universe's dates are bounded by the span; its assets are salted across slices.
+    slices = _slices(assets)
+    grid = _replicated(dates, slices).join(_salted(assets, slices, "asset"), ["universe_id", "__salt"], "inner").drop(
+        "__salt")
     j = grid.join(r, ["universe_id", "date", "asset"], "left")
     return j.select("universe_id", "date", "asset", F.coalesce("rtn", "day_mean").alias("rtn"),
                     F.col("rtn").isNull().alias("imputed"))
@@ -45,13 +73,16 @@ def covariance(imputed: DataFrame) -> DataFrame:
 
     Each asset's returns become one date-ordered array (the grid is complete, so
     arrays align); the per-universe self-join then emits exactly the n*n output
-    pairs and each covariance is a fold over two arrays.
+    pairs and each covariance is a fold over two arrays. The join is salted by
+    the first asset, so a large universe's pairs are built in many tasks.
     """
     series = imputed.groupBy("universe_id", "asset").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("date", "rtn"))), lambda s: s["rtn"]).alias("xs"))
-    a = series.select("universe_id", F.col("asset").alias("asset_i"), F.col("xs").alias("x"))
-    b = series.select("universe_id", F.col("asset").alias("asset_j"), F.col("xs").alias("y"))
-    j = a.join(b, "universe_id", "inner")
+    slices = _slices(series)
+    a = _salted(series.select("universe_id", F.col("asset").alias("asset_i"), F.col("xs").alias("x")), slices,
+                "asset_i")
+    b = _replicated(series.select("universe_id", F.col("asset").alias("asset_j"), F.col("xs").alias("y")), slices)
+    j = a.join(b, ["universe_id", "__salt"], "inner").drop("__salt")
     n = F.size("x")
     mx = F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v) / n
     my = F.aggregate("y", F.lit(0.0), lambda acc, v: acc + v) / n
@@ -67,7 +98,11 @@ def weights(slots: DataFrame, returns: DataFrame) -> DataFrame:
     n = s.groupBy("universe_id", "combo_id").agg(F.count(F.lit(1)).alias("n_slots"))
     k = s.groupBy("universe_id", "combo_id", "asset").agg(F.count(F.lit(1)).alias("k"))
     universe_assets = returns.select("universe_id", "asset").distinct()
-    grid = n.select("universe_id", "combo_id").join(universe_assets, "universe_id", "inner")
+    # Combos are salted across slices; each universe's asset list is copied to every slice.
+    combos = n.select("universe_id", "combo_id")
+    slices = _slices(combos)
+    grid = _salted(combos, slices, "combo_id").join(
+        _replicated(universe_assets, slices), ["universe_id", "__salt"], "inner").drop("__salt")
     members = grid.unionByName(k.select("universe_id", "combo_id", "asset")).distinct()
     return members.join(k, ["universe_id", "combo_id", "asset"], "left").join(
         n, ["universe_id", "combo_id"], "inner").select(

@@ -307,3 +307,28 @@ def test_refresh_from_resume_rebuilds_only_from_each_latest_day(spark):
     refresh_from_resume(spark, table, build, "e", spark.createDataFrame([("x",), ("z",)], "e string"))
     assert seen[-1] is None
     assert ("z", d[0], "new") in {(r.e, r.date, r.v) for r in spark.read.parquet(table).collect()}
+
+
+def test_salted_portfolio_grids_are_whole(spark):
+    rng = np.random.default_rng(3)
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=d) for d in range(4)]
+    n = 150  # enough assets to split the universe into several slices
+    rows = [(1, day, f"a{i:03d}", None if (i + k) % 7 == 0 else float(rng.normal(0, 0.01)))
+            for i in range(n) for k, day in enumerate(days)]
+    rows += [(2, days[0], "x", 0.01), (2, days[1], "y", 0.02)]
+    ret = spark.createDataFrame(rows, "universe_id long, date date, asset string, rtn double")
+    imp = portfolio.impute(ret)
+    assert imp.count() == n * len(days) + 4
+    grid = {(r.asset, r.date): r.rtn for r in imp.where("universe_id = 1").collect()}
+    x = np.array([[grid[(f"a{i:03d}", day)] for i in range(n)] for day in days])
+    cov = {(r.asset_i, r.asset_j): r.cov for r in portfolio.covariance(imp).where("universe_id = 1").collect()}
+    assert len(cov) == n * n
+    want = np.cov(x, rowvar=False)
+    for i, j in ((0, 0), (3, 140), (140, 3), (77, 99)):
+        assert cov[(f"a{i:03d}", f"a{j:03d}")] == pytest.approx(want[i, j], rel=1e-9, abs=1e-15)
+    slots = spark.createDataFrame(
+        [(1, c, s, f"a{(c * 7 + s) % n:03d}") for c in range(200) for s in range(2)], "universe_id long, combo_id long, slot int, asset string")
+    w = portfolio.weights(slots, ret)
+    assert w.count() == 200 * n
+    sums = w.groupBy("combo_id").agg(F.sum("weight").alias("s")).collect()
+    assert len(sums) == 200 and all(r.s == pytest.approx(1.0) for r in sums)
