@@ -1,7 +1,8 @@
 """Decoding of 32-byte words returned by contract reads.
 
 A uint256 does not fit a long or a Decimal(38, 0), so the word is folded from
-eight 32-bit limbs into a double (Horner's rule); the hex text is kept beside it.
+four 64-bit limbs into a double (Horner's rule); ``conv`` reads a 16-digit limb as
+an unsigned 64-bit number. The hex text is kept beside the value.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_DIGITS = 64
-LIMB_DIGITS = 8
-LIMB_BASE = 4294967296.0  # 2**32
+LIMB_DIGITS = 16
+LIMB_BASE = 18446744073709551616.0  # 2**64
 
 
 def word_digits(hex_col: Column, word: Column | int) -> Column:

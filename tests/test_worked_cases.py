@@ -332,3 +332,16 @@ def test_salted_portfolio_grids_are_whole(spark):
     assert w.count() == 200 * n
     sums = w.groupBy("combo_id").agg(F.sum("weight").alias("s")).collect()
     assert len(sums) == 200 and all(r.s == pytest.approx(1.0) for r in sums)
+
+
+def test_word_decoding_matches_exact_integers(spark):
+    rng = np.random.default_rng(11)
+    values = [0, 1, 2**63 - 1, 2**63, 2**64 - 1, 2**64, 2**255 + 12345, 2**256 - 1]
+    values += [int(rng.integers(0, 2**62)) << int(rng.integers(0, 190)) for _ in range(200)]
+    words = [("0x" + format(v, "064x") + "ab" * 32, v) for v in values]
+    df = spark.createDataFrame([(w,) for w, _ in words], "h string")
+    got = [r.v for r in df.select(hexword.word_value(F.col("h"), 1).alias("v")).collect()]
+    for g, (_, v) in zip(got, words):
+        assert g == pytest.approx(float(v), rel=1e-15, abs=0.0)
+    second = df.select(hexword.word_value(F.col("h"), 2).alias("v")).first().v
+    assert second == pytest.approx(float(int("ab" * 32, 16)), rel=1e-15)
