@@ -27,3 +27,21 @@ def test_backfill_filters_reach_the_scan(spark, sf001):
 
 def test_runs_are_registered_callables():
     assert callable(runs.raw_load_run) and callable(runs.curated_load_run)
+
+
+def test_price_facts_never_shuffle_on_the_interval(spark, sf001):
+    # every bar has the same interval, so a shuffle keyed on it would put the whole fact in one task
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (prices.fact_cex_prices(spark, sf001), prices.fact_dex_prices(spark, sf001)):
+            assert "hashpartitioning(interval" not in _plan(df)
+        pool_plan = _plan(prices.fact_dex_prices(spark, sf001))
+        assert "hashpartitioning(pool_address" in pool_plan and "Window" in pool_plan
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_portfolio_grids_are_salted(spark, sf001):
+    from hourglass.plans import portfolio
+
+    assert "__salt" in _plan(portfolio.return_covariance(spark, sf001))
