@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.plans.chain import balance_requests, clock, decode_calls
+from hourglass.plans.chain import balance_requests, clock, decode_calls, merged_ranges
 from hourglass.plans.prices import plan_windows
 from hourglass.functions.keys import chain_key
 from hourglass.sources.fetch import fetch_responses as fetch_responses_remote
@@ -51,11 +51,12 @@ def fetch_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracked_addresses(accounts: DataFrame) -> DataFrame:
-    """Each tracked account address once per chain, with the span of days it is tracked."""
-    acc = clean_accounts(accounts)
+    """Each tracked account address per chain, with the disjoint day ranges in which any holding tracks it."""
+    acc = clean_accounts(accounts).where(F.col("min_day").isNotNull())
     open_end = F.lit(dt.date(9999, 12, 31))
-    return acc.groupBy(chain_key("network").alias("blockchain"), "account_address").agg(
-        F.min("min_day").alias("min_day"), F.max(F.coalesce("max_day", open_end)).alias("max_day"))
+    spans = acc.select(chain_key("network").alias("blockchain"), "account_address", "min_day",
+                       F.coalesce("max_day", open_end).alias("max_day"))
+    return merged_ranges(spans, ["blockchain", "account_address"], "min_day", "max_day")
 
 
 def native_balance_plan(accounts: DataFrame, headers: DataFrame, node_url: str | None = None) -> DataFrame:
