@@ -64,7 +64,8 @@ cex_facts AS (
          'USD' AS quote_type, b.data_src, lower(b.ticker) AS source_ticker, b.network AS source_network,
          b.o, b.h, b.l, b.c, b.v, b.qav, b.num_trades
   FROM cex_bars b
-  JOIN dim_asset a ON lower(b.ticker) = lower(a.ticker_name) AND lower(b.network) = lower(a.ticker_src_network)
+  JOIN (SELECT lower(ticker_name) AS t, lower(ticker_src_network) AS n, min(dim_asset_id) AS dim_asset_id
+        FROM dim_asset GROUP BY ALL) a ON lower(b.ticker) = a.t AND lower(b.network) = a.n
   JOIN dim_interval i ON i.interval_shortname = b.interval
 )
 SELECT * FROM cex_facts

@@ -72,9 +72,9 @@ def resume_points(tickers: DataFrame, bars: DataFrame, default: dt.date = CEX_ST
 
 def cex_facts(bars: DataFrame, assets: DataFrame, intervals: DataFrame) -> DataFrame:
     """Exchange bars keyed by asset and interval; every bar is labelled USD-quoted."""
-    a = assets.select(
-        "dim_asset_id", F.lower("ticker_name").alias("__t"), F.lower("ticker_src_network").alias("__n")
-    )
+    # One asset per (ticker, network), the smallest id, so each bar gives one row.
+    a = assets.groupBy(F.lower("ticker_name").alias("__t"), F.lower("ticker_src_network").alias("__n")).agg(
+        F.min("dim_asset_id").alias("dim_asset_id"))
     b = bars.withColumn("__t", F.lower("ticker")).withColumn("__n", F.lower("network"))
     # The interval dimension has seven members by construction, so it is always broadcast.
     i = F.broadcast(intervals.select("dim_interval_id", F.col("interval_shortname").alias("interval")))
