@@ -80,3 +80,23 @@ def test_curated_rerun_changes_nothing(spark, sf001):
         assert len(first[n]) == len(again[n]) > 0
         assert all(_close(a, b, 1e-9) for x, y in zip(first[n], again[n]) for a, b in zip(x, y)), n
     assert len(first["fact_calculated_prices"]) == prices.vwap_prices(spark, sf001).count()
+
+
+def test_backfill_over_unchanged_landings_changes_nothing(spark, sf001):
+    import datetime as dt
+
+    from compare import _close, _key
+    from hourglass.plans import runs
+    from hourglass.session import fresh_folder
+    from hourglass.sources.sinks import read_saved
+
+    wh = fresh_folder(spark, "backfill-test")
+    summary = runs.backfill_from_date(spark, sf001, start=dt.date(2022, 1, 5), warehouse=wh)
+    reloaded = {r.table: r.n_rows for r in summary.where("reloaded").collect()}
+    assert reloaded["raw_cex_bars"] > 0 and reloaded["fact_calculated_prices"] > 0
+    cols = prices.VWAP_COLUMNS
+    got = sorted((tuple(r) for r in read_saved(spark, f"{wh}/curated/fact/fact_calculated_prices").select(*cols)
+                  .collect()), key=_key)
+    want = sorted((tuple(r) for r in prices.vwap_prices(spark, sf001).select(*cols).collect()), key=_key)
+    assert len(got) == len(want)
+    assert all(_close(a, b, 1e-9) for x, y in zip(got, want) for a, b in zip(x, y))
