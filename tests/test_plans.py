@@ -45,3 +45,26 @@ def test_portfolio_grids_are_salted(spark, sf001):
     from hourglass.plans import portfolio
 
     assert "__salt" in _plan(portfolio.return_covariance(spark, sf001))
+
+
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+def test_python_runs_only_in_the_frontier_solver(spark, sf001):
+    from hourglass.plans import dimensions, portfolio, registry_checks
+
+    jobs = [prices.load_raw_cex_bars, prices.load_raw_dex_bars, prices.fact_cex_prices, prices.fact_dex_prices,
+            prices.vwap_prices, prices.interval_price_rollup, prices.last_bar_of_day, prices.impermanent_loss,
+            chain.block_clock, chain.decode_contract_calls, chain.snapshot_balances, chain.snapshot_farms,
+            chain.fact_balances, chain.fact_lp, chain.plan_contract_calls, dimensions.build_dim_asset,
+            portfolio.score_portfolios, portfolio.return_covariance, registry_checks.validate_registries]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
+    assert "FlatMapGroupsInPandas" in _plan(portfolio.efficient_frontier(spark, sf001))
+
+
+def test_fact_scale_plans_have_no_single_partition_step(spark, sf001):
+    for job in (prices.load_raw_cex_bars, prices.load_raw_dex_bars, chain.decode_contract_calls, chain.block_clock,
+                chain.snapshot_supply):
+        assert "SinglePartition" not in _plan(job(spark, sf001)), job.__name__
