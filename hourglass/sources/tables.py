@@ -105,3 +105,20 @@ def clean_products(products: DataFrame) -> DataFrame:
         .withColumn("masterchef_address", norm_address("masterchef_address"))
         .withColumn("lp_end_day", parse_day("lp_end_date"))
     )
+
+
+def scan_days(spark: SparkSession, path: str, day: str, since=None, entities: DataFrame | None = None,
+              entity: str | None = None) -> DataFrame:
+    """Scan a day-partitioned table from day ``since`` on, optionally only for the rows of ``entities``.
+
+    The day filter is on the partition column, so Spark prunes whole day folders;
+    the entity filter is a semi join to a (registry-sized) list of entities.
+    """
+    from hourglass.sources.sinks import read_saved
+
+    df = read_saved(spark, path)
+    if since is not None:
+        df = df.where(F.col(day) >= F.lit(since))
+    if entities is not None:
+        df = df.join(entities.select(entity).distinct(), entity, "left_semi")
+    return df

@@ -1,5 +1,7 @@
 """Physical-plan checks: filters reach the scan, Python runs only where it must."""
 
+from pyspark.sql import functions as F
+
 from hourglass.plans import chain, prices, runs
 
 
@@ -68,3 +70,21 @@ def test_fact_scale_plans_have_no_single_partition_step(spark, sf001):
     for job in (prices.load_raw_cex_bars, prices.load_raw_dex_bars, chain.decode_contract_calls, chain.block_clock,
                 chain.snapshot_supply):
         assert "SinglePartition" not in _plan(job(spark, sf001)), job.__name__
+
+
+def test_day_scan_prunes_partitions(spark, sf001):
+    import datetime as dt
+
+    from hourglass.session import fresh_folder
+    from hourglass.sources.sinks import write_partitioned
+    from hourglass.sources.tables import scan_days
+
+    path = fresh_folder(spark, "scan-test")
+    write_partitioned(prices.load_raw_cex_bars(spark, sf001), path, ["open_date"])
+    since = dt.date(2022, 1, 5)
+    tickers = spark.createDataFrame([("WAAAAUSDT",)], "ticker string")
+    df = scan_days(spark, path, "open_date", since, tickers, "ticker")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(open_date" in plan and "2022-01-05" in plan
+    assert df.where(F.col("open_date") < since).count() == 0
+    assert {r.ticker for r in df.select("ticker").distinct().collect()} <= {"WAAAAUSDT"}
