@@ -1,0 +1,120 @@
+"""A compact n-gram trie in one memory-mapped file: rising keys in Elias-Fano form, quantised log-probabilities."""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+
+STEP = 1 / 4096  # of a stored log10 probability
+
+
+class RisingKeys:
+    """Strictly rising whole numbers: low bits as they are, high bits as ones, each high value closed by a zero.
+
+    ``zeros`` counts the zeros before every 64 bits, so a high value's place is found without a scan.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, shift: int) -> None:
+        self.low, self.high, self.zeros, self.shift = low, high, zeros, shift
+
+    @staticmethod
+    def pack(keys: np.ndarray) -> dict[str, np.ndarray]:
+        top = int(keys[-1]) if len(keys) else 0
+        shift = min(max(int(np.log2((top + 1) / max(len(keys), 1))), 0), 31)
+        upper = keys >> shift
+        bits = np.zeros(-(-(len(keys) + (top >> shift) + 2) // 64) * 64, dtype=np.uint8)
+        bits[upper + np.arange(len(keys))] = 1
+        zeros = np.concatenate([[0], np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))])
+        low = (keys & ((1 << shift) - 1)).astype(np.uint8 if shift <= 8 else np.uint16 if shift <= 16 else np.uint32)
+        return {"low": low, "high": np.packbits(bits), "zeros": zeros, "shift": np.array([shift])}
+
+    def _after(self, value: np.ndarray) -> np.ndarray:
+        """How many keys have a high part below ``value``."""
+        word = np.searchsorted(self.zeros, value, side="left") - 1
+        word = np.clip(word, 0, len(self.zeros) - 2)
+        bits = np.unpackbits(self.high.reshape(-1, 8)[word], axis=1)
+        wanted = (value - self.zeros[word]).astype(np.int64)
+        place = (np.cumsum(1 - bits, axis=1, dtype=np.int16) >= wanted[:, None]).argmax(axis=1)
+        return np.where(value > 0, word * 64 + place + 1 - value, 0)
+
+    def successor(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first stored key that is not smaller."""
+        if len(self.low) == 0 or len(keys) == 0:
+            return np.zeros(len(keys), dtype=np.int64)
+        upper = np.minimum(keys >> self.shift, int(self.zeros[-1]) - 1)
+        first, last = self._after(upper), self._after(upper + 1)
+        rest = keys - (upper << self.shift)
+        while (active := first < last).any():
+            middle = (first + last) // 2
+            less = active & (self.low[np.minimum(middle, len(self.low) - 1)] < rest)
+            first, last = np.where(less, middle + 1, first), np.where(active & ~less, middle, last)
+        return first
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        at = self.successor(keys)
+        after = self.successor(keys + 1)
+        return np.where(after > at, at, -1)
+
+
+def quantised(logs: np.ndarray) -> np.ndarray:
+    return np.clip(np.round(-logs / STEP), 0, 65535).astype(np.uint16)
+
+
+class NgramTrie:
+    """Words, their kept pairs and triples, with log10 probabilities and the weight left for shorter contexts.
+
+    A pair's key is its context's number and its word's. A triple's key is the number of its context pair and its word's place among
+    the words known to follow the middle word, which are far fewer than all words.
+    """
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as file:
+            head = json.loads(file.readline())
+            start = file.tell()
+        data = np.memmap(path, dtype=np.uint8, mode="r")
+        a = {k: np.frombuffer(data, dtype=kind, count=n, offset=start + at) for k, (at, kind, n) in head.items()}
+        keys = lambda k: RisingKeys(a[f"{k}.low"], a[f"{k}.high"], a[f"{k}.zeros"], int(a[f"{k}.shift"][0]))
+        self.words = {w: i for i, w in enumerate(a["words"].tobytes().split(b" "))}
+        self.counts, self.one, self.left_one = a["counts"], a["one"], a["left_one"]
+        self.pairs, self.two, self.left_two = keys("pairs"), a["two"], a["left_two"]
+        self.triples, self.three, self.fan = keys("triples"), a["three"], int(a["fan"][0])
+
+    @staticmethod
+    def write(path: str, arrays: dict[str, np.ndarray]) -> None:
+        head, at = {}, 0
+        for name, array in arrays.items():
+            head[name] = (at, array.dtype.str, len(array))
+            at += -(-array.nbytes // 8) * 8
+        line = json.dumps(head).encode()
+        with open(path, "wb") as file:
+            file.write(line + b" " * (-(len(line) + 1) % 8) + b"\n")
+            for array in arrays.values():
+                file.write(array.tobytes() + b"\0" * (-array.nbytes % 8))
+
+    def first_follower(self, word: np.ndarray) -> np.ndarray:
+        """Where a word's pairs start."""
+        return self.pairs.successor(word * len(self.counts))
+
+    def score(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each token but for the unigram part of unlisted words; ``starts`` marks first tokens, which have no context.
+
+        ``ids`` are word numbers, -1 for words that the trie doesn't list.
+        """
+        before = np.where(starts, -1, np.append(-1, ids[:-1]))
+        out = np.where(ids >= 0, -STEP * self.one[ids], 0.0)
+        context = before >= 0
+        out[context] -= STEP * self.left_one[before[context]]
+        pair = np.full(len(ids), -1)
+        both = np.flatnonzero(context & (ids >= 0))
+        pair[both] = self.pairs.find(before[both] * len(self.counts) + ids[both])
+        out[pair >= 0] = -STEP * self.two[pair[pair >= 0]]
+        middle = np.where(starts, -1, np.append(-1, pair[:-1]))  # the pair before each token
+        wide = np.flatnonzero(middle >= 0)
+        out[wide] -= STEP * self.left_two[middle[wide]]
+        wide = wide[pair[wide] >= 0]
+        place = pair[wide] - self.first_follower(before[wide])
+        triple = self.triples.find(middle[wide] * self.fan + place)
+        out[wide[triple >= 0]] = -STEP * self.three[triple[triple >= 0]]
+        return out
