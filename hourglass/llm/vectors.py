@@ -41,6 +41,7 @@ def best_of_blocks(queries: DataFrame, blocks: DataFrame, search: Callable[[pd.D
     """
     n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     n_queries = max(1, -(-queries.count() // QUERY_BLOCK))
+    queries = queries.toDF(*queries.columns)  # new columns, as both sides may come from one table
     q = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_queries)).cast("int"))
     q = q.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     c = blocks.withColumn("block", F.col("block").cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
