@@ -43,13 +43,18 @@ def _multipliers(g: np.ndarray, A: np.ndarray, lower: list[int], upper: list[int
 
 
 def solve_qp(S: np.ndarray, A: np.ndarray, b: np.ndarray, lb: np.ndarray, ub: np.ndarray,
-             x0: np.ndarray, max_iter: int = 500) -> tuple[np.ndarray, bool]:
-    """Primal active-set QP from feasible ``x0``; returns (weights, converged)."""
+             x0: np.ndarray) -> np.ndarray:
+    """Primal active-set QP from feasible ``x0``, run until the optimality conditions hold.
+
+    Steps of length zero at a vertex release and block the lowest-numbered bound, so
+    the active set cannot cycle; a problem that still makes no progress raises.
+    """
     n = len(x0)
     x = np.clip(x0.astype(float), lb, ub)
     lower = [i for i in range(n) if x[i] - lb[i] <= TOL]
     upper = [i for i in range(n) if ub[i] - x[i] <= TOL and i not in lower]
-    for _ in range(max_iter):
+    stalled = 0
+    while stalled <= 20 * n + 100:
         g = S @ x
         fixed = set(lower) | set(upper)
         free = [i for i in range(n) if i not in fixed]
@@ -60,19 +65,20 @@ def solve_qp(S: np.ndarray, A: np.ndarray, b: np.ndarray, lb: np.ndarray, ub: np
             k = A.shape[0]
             K = np.block([[Sf, Af.T], [Af, np.zeros((k, k))]])
             rhs = np.concatenate([-g[free], np.zeros(k)])
-            sol, *_ = np.linalg.lstsq(K, rhs, rcond=None)
+            try:
+                sol = np.linalg.solve(K, rhs)
+            except np.linalg.LinAlgError:
+                sol = np.full(len(rhs), np.nan)
+            if not np.allclose(K @ sol, rhs, rtol=1e-9, atol=1e-12 * max(np.max(np.abs(g)), 1e-300)):
+                sol, *_ = np.linalg.lstsq(K, rhs, rcond=None)  # equalities that depend on each other
             p[free] = sol[: len(free)]
         if np.max(np.abs(p)) <= 1e-12:
             nu, mu = _multipliers(g, A, lower, upper)
-            worst, which, kind = -1e-10, None, None
-            for j, v in enumerate(nu):
-                if v < worst:
-                    worst, which, kind = v, lower[j], "l"
-            for j, v in enumerate(mu):
-                if v < worst:
-                    worst, which, kind = v, upper[j], "u"
-            if which is None:
-                return x, True
+            least = -1e-9 * max(float(np.max(np.abs(g))), 1e-300)
+            bad = [(v, i, "l") for v, i in zip(nu, lower) if v < least] + [(v, i, "u") for v, i in zip(mu, upper) if v < least]
+            if not bad:
+                return x
+            _, which, kind = min(bad, key=lambda t: t[1]) if stalled > n else min(bad)
             (lower if kind == "l" else upper).remove(which)
             continue
         alpha, block, bkind = 1.0, None, None
@@ -85,33 +91,33 @@ def solve_qp(S: np.ndarray, A: np.ndarray, b: np.ndarray, lb: np.ndarray, ub: np
                 a = (ub[i] - x[i]) / p[i]
                 if a < alpha:
                     alpha, block, bkind = a, i, "u"
+        stalled = stalled + 1 if alpha <= 1e-14 else 0
         x = np.clip(x + max(alpha, 0.0) * p, lb, ub)
         if block is not None:
             (lower if bkind == "l" else upper).append(block)
-    return x, False
+    raise ArithmeticError(f"no optimum reached for {n} assets")
 
 
 def frontier(mean: np.ndarray, cov: np.ndarray, lb: np.ndarray, ub: np.ndarray,
-             n_port: int = 50, low_default: float | None = None) -> list[np.ndarray]:
+             n_port: int = 50) -> list[np.ndarray]:
     """Minimum-variance weights at ``n_port`` targets from the min-variance return to the top return."""
     n = len(mean)
     ridge = 1e-12 * max(float(np.max(np.abs(np.diag(cov)))) if n else 0.0, 1e-300)
     S = np.nan_to_num(cov) + ridge * np.eye(n)
     ones = np.ones((1, n))
-    asc, desc = np.argsort(mean, kind="stable"), np.argsort(-mean, kind="stable")
-    w_lo, w_hi = greedy_fill(asc, lb, ub), greedy_fill(desc, lb, ub)
-    if w_lo is None or w_hi is None:
+    w_hi = greedy_fill(np.argsort(-mean, kind="stable"), lb, ub)
+    if w_hi is None:
         return []
-    t_lo, t_hi = float(mean @ w_lo), float(mean @ w_hi)
-    w_mv, ok = solve_qp(S, ones, np.array([1.0]), lb, ub, greedy_fill(np.arange(n), lb, ub))
-    low = float(mean @ w_mv) if ok else (low_default if low_default is not None else t_lo)
-    targets = np.linspace(low, t_hi, n_port)
+    t_hi = float(mean @ w_hi)
+    w = solve_qp(S, ones, np.array([1.0]), lb, ub, greedy_fill(np.arange(n), lb, ub))
+    targets = np.linspace(float(mean @ w), t_hi, n_port)
     A = np.vstack([ones, mean.reshape(1, -1)])
     out = []
     for t in targets:
-        lam = 0.0 if t_hi == t_lo else min(max((t_hi - t) / (t_hi - t_lo), 0.0), 1.0)
-        x0 = lam * w_lo + (1.0 - lam) * w_hi
-        w, _ = solve_qp(S, A, np.array([1.0, t]), lb, ub, x0)
+        # The last portfolio, moved towards the top one as far as the target asks, is feasible and nearly optimal.
+        gap = t_hi - float(mean @ w)
+        lam = min(max((t_hi - t) / gap, 0.0), 1.0) if gap > 0 else 0.0
+        w = solve_qp(S, A, np.array([1.0, t]), lb, ub, lam * w + (1.0 - lam) * w_hi)
         out.append(w)
     return out
 
@@ -131,7 +137,7 @@ def frontier_group(pdf: pd.DataFrame, n_port: int, floor: float | None) -> pd.Da
     if floor is not None:
         ub[:] = 1.0 - floor
         lb[0], ub[0] = floor, 1.0
-    ports = frontier(mean, cov, lb, ub, n_port, low_default=0.0 if floor is not None else None)
+    ports = frontier(mean, cov, lb, ub, n_port)
     uid = pdf["universe_id"].iloc[0]
     rows = []
     covz = np.nan_to_num(cov)

@@ -182,8 +182,8 @@ def balances(accounts: DataFrame, readings: DataFrame) -> DataFrame:
 def farm_methods(products: DataFrame, farm_functions: DataFrame) -> DataFrame:
     """Per farmed pool: its masterchef and the selector for each farm role."""
     lp = clean_products(products).where(
-        (F.col("product_type") == "LP") & F.col("masterchef_address").isNotNull())
-    fns = F.broadcast(farm_functions).select(norm_address("masterchef_address").alias("masterchef_address"),
+        (F.col("product_type") == "LP") & F.col("masterchef_address").isNotNull() & F.col("pid").isNotNull())
+    fns = farm_functions.select(norm_address("masterchef_address").alias("masterchef_address"),
                                              "network", "fn_desc", "fn_abi")
     roles = fns.groupBy("masterchef_address", "network").agg(
         *[F.max(F.when(F.col("fn_desc") == desc, F.col("fn_abi"))).alias(name) for name, desc in FARM_ROLES.items()])

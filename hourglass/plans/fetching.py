@@ -17,7 +17,7 @@ from hourglass.plans.prices import plan_windows
 from hourglass.functions.keys import chain_key
 from hourglass.sources.fetch import fetch_responses as fetch_responses_remote
 from hourglass.sources.fetch import (
-    history_rows, latest_replies, native_balance_requests, parse_native_balances, replay_contract_calls,
+    history_rows, latest_replies, parse_history, native_balance_requests, parse_native_balances, replay_contract_calls,
     replay_price_windows,
 )
 from hourglass.sources.tables import clean_accounts, read_table
@@ -90,3 +90,25 @@ def transaction_history_from_pages(pages: DataFrame, page_size: int = HISTORY_PA
     latest = latest_replies(pages.withColumn("account_address", F.lower("account_address")),
                             ["account_address", "page"])
     return history_rows(latest, page_size)
+
+
+def native_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly native-coin balance of each tracked address, from the recorded node replies."""
+    replies = read_table(spark, root, "native_replies")
+    good = replies.where(F.get_json_object("body", "$.result").isNotNull()).withColumnRenamed("address", "account_address")
+    return native_balances_from_replies(
+        native_balance_plan(read_table(spark, root, "accounts"), read_table(spark, root, "block_headers")), good)
+
+
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction in the recorded history pages of tracked addresses, one row per address and transaction.
+
+    Of repeated requests for a page the latest good one counts. A transaction that moved on to the
+    next page while an address was being read is in both, and is landed once.
+    """
+    tracked = tracked_addresses(read_table(spark, root, "accounts")).select("account_address").distinct()
+    pages = read_table(spark, root, "history_pages").select(
+        F.lower("address").alias("account_address"), F.col("page_index").alias("page"), "body", "fetched_at")
+    good = pages.where(F.get_json_object("body", "$.result.transactions").isNotNull()).join(tracked, "account_address", "left_semi")
+    rows = parse_history(latest_replies(good, ["account_address", "page"])).select("account_address", "tx.*")
+    return rows.dropDuplicates(["account_address", "hash"])

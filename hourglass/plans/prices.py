@@ -12,7 +12,9 @@ from hourglass.functions.finance import impermanent_loss as il_expr
 from hourglass.functions.keys import chain_key, norm_address
 from hourglass.operators.vwap import weighted_prices
 from hourglass.plans.dimensions import dim_asset, dim_interval
+from hourglass.session import fresh_folder
 from hourglass.sources import bars as landing
+from hourglass.sources.sinks import write_snapshot
 from hourglass.sources.tables import clean_accounts, read_table
 
 UTC = dt.timezone.utc
@@ -181,8 +183,8 @@ def symbol_sources(assets: DataFrame, accounts_dim: DataFrame, bridge: DataFrame
     return cex.unionByName(pool).distinct()
 
 
-def vwap(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Cross-venue hourly VWAP per symbol, keyed to the symbol's calculated asset.
+def vwap_inputs(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Price rows per symbol that feed its VWAP.
 
     Sources: exchange-ticker rows, and base or quote legs of pools that have an
     'LP' account in the registry. Pool legs never count.
@@ -195,12 +197,16 @@ def vwap(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: DataFrame)
         F.col("account_address").alias("source_ticker")).distinct()
     cols = ["datetime", "asset_short_name", "dim_interval_id", "quote_type",
             "o", "h", "l", "c", "v", "qav", "num_trades"]
-    rows = cex.join(cex_assets, "dim_asset_id", "inner").select(*cols).unionByName(
+    return cex.join(cex_assets, "dim_asset_id", "inner").select(*cols).unionByName(
         dex.where(F.col("leg").isin("base", "quote"))
         .join(lp_pools, "source_ticker", "left_semi")
         .join(leg_assets, "dim_asset_id", "inner").select(*cols)
     )
-    agg = weighted_prices(rows, ["datetime", "asset_short_name", "dim_interval_id", "quote_type"])
+
+
+def vwap(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cross-venue hourly VWAP per symbol, keyed to the symbol's calculated asset."""
+    agg = weighted_prices(vwap_inputs(cex, dex, assets, accounts), ["datetime", "asset_short_name", "dim_interval_id", "quote_type"])
     calc = assets.where(F.col("asset_type_l1") == "Calculated").groupBy(
         F.col("asset_name").alias("asset_short_name")).agg(F.min("dim_asset_id").alias("dim_asset_id"))
     return agg.join(calc, "asset_short_name", "inner").select(
@@ -284,6 +290,12 @@ def _dims(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return assets, dim_interval(spark=spark)
 
 
+def _hourly(prices: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Rows of one-hour bars only."""
+    hour = intervals.where(F.col("interval_shortname") == "1h").select("dim_interval_id")
+    return prices.join(hour, "dim_interval_id", "left_semi")
+
+
 def fact_cex_prices(spark: SparkSession, root: str) -> DataFrame:
     assets, intervals = _dims(spark, root)
     return cex_facts(load_raw_cex_bars(spark, root), assets, intervals)
@@ -294,15 +306,38 @@ def fact_dex_prices(spark: SparkSession, root: str) -> DataFrame:
     return dex_facts(load_raw_dex_bars(spark, root), read_table(spark, root, "tickers"), assets, intervals)
 
 
-def vwap_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-venue hourly VWAP per symbol."""
+def vwap_prices(spark: SparkSession, root: str, stable_only: bool = False) -> DataFrame:
+    """Cross-venue hourly VWAP per symbol; ``stable_only`` leaves out tickers quoted in anything but a dollar stable."""
     assets, intervals = _dims(spark, root)
     tickers = read_table(spark, root, "tickers")
-    cex = cex_facts(load_raw_cex_bars(spark, root), assets, intervals)
+    bars = load_raw_cex_bars(spark, root)
+    if stable_only:
+        other = tickers.where((F.col("ticker_src_cat") == "cex") & (F.col("direct_to_stable") == 0))
+        other = other.select(F.lower("ticker_name").alias("__t")).distinct()
+        bars = bars.join(other, F.lower("ticker") == F.col("__t"), "left_anti")
+    cex = cex_facts(bars, assets, intervals)
     dex = dex_facts(load_raw_dex_bars(spark, root), tickers, assets, intervals)
     return vwap(cex, dex, assets, read_table(spark, root, "accounts"))
 
 
+def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily simple return of every priced symbol, from its last hourly dollar close of each day.
+
+    A day without a close has no row, and the day after it has no return.
+    """
+    hourly = _hourly(vwap_prices(spark, root, stable_only=True), _dims(spark, root)[1])
+    days = hourly.where(F.col("c").isNotNull()).groupBy(F.col("asset_short_name").alias("asset"), "date").agg(
+        F.max_by("c", "datetime").alias("close"))
+    before = days.select("asset", F.date_add("date", 1).alias("date"), F.col("close").alias("__before"))
+    return days.join(before, ["asset", "date"], "left").select(
+        "asset", "date", "close", (F.try_divide(F.col("close"), F.col("__before")) - 1).alias("rtn"))
+
+
+def curated_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write all calculated prices as one snapshot, which replaces the former one whole, and read it back."""
+    return spark.read.parquet(write_snapshot(vwap_prices(spark, root), target or fresh_folder(spark, "export")))
+
+
 def vwap_sources(spark: SparkSession, root: str) -> DataFrame:
     from hourglass.plans.dimensions import bridge_account_product, dim_account
 
@@ -317,7 +352,7 @@ def last_bar_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_price_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return rollup(vwap_prices(spark, root))
+    return rollup(_hourly(vwap_prices(spark, root), _dims(spark, root)[1]))
 
 
 def impermanent_loss(spark: SparkSession, root: str) -> DataFrame:

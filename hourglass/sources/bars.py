@@ -153,7 +153,8 @@ def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFr
     dex = dex_responses.select(
         F.lit("dex").alias("source"), "request_id", F.col("pool_address").alias("entity"),
         "window_start", "window_end", "error", "attempts",
-        F.from_json("body", DEX_BODY).alias("parsed"),
+        # A body that is no JSON at all parses to a struct of nulls, so it is told apart here.
+        F.when(F.get_json_object("body", "$").isNotNull(), F.from_json("body", DEX_BODY)).alias("parsed"),
     )
     start_ms = F.unix_millis("window_start")
     dex_bar = F.exists("parsed.bars", lambda b: b["timestamp"].isNotNull() & (b["timestamp"] >= start_ms))
@@ -165,6 +166,14 @@ def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFr
     return cex.select(*cols).unionByName(dex.select(*cols)).where(F.col("reason").isNotNull())
 
 
+def covered_days(responses: DataFrame, entity: str) -> DataFrame:
+    """(entity, open_date) of every day in the window of a reply that parsed as bars, empty ones included."""
+    good = F.get_json_object("body", "$[0]").isNotNull() | F.get_json_object("body", "$.bars").isNotNull()
+    days = F.sequence(F.to_date("window_start"), F.to_date("window_end"))
+    name = F.col(entity) if entity == "ticker" else F.lower(entity)
+    return responses.where(good).select(name.alias(entity), F.explode(days).alias("open_date")).distinct()
+
+
 def latest_bar_time(bars: DataFrame) -> DataFrame:
     """Per ticker with bars: the latest open time and the number of bars landed."""
     return bars.groupBy("ticker").agg(

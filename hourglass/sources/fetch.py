@@ -110,7 +110,10 @@ TX_SCHEMA = T.StructType([
     T.StructField("hash", T.StringType()), T.StructField("blockNumber", T.LongType()),
     T.StructField("timestamp", T.LongType()), T.StructField("from", T.StringType()),
     T.StructField("to", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("input", T.StringType()),
+    T.StructField("input", T.StringType()), T.StructField("gas", T.LongType()),
+    T.StructField("gasPrice", T.StringType()), T.StructField("nonce", T.LongType()),
+    T.StructField("shardID", T.IntegerType()), T.StructField("toShardID", T.IntegerType()),
+    T.StructField("transactionIndex", T.IntegerType()),
 ])
 
 
@@ -153,7 +156,7 @@ def rpc_amount(body: F.Column, decimals: int = NATIVE_DECIMALS) -> F.Column:
 def rpc_integer(text: F.Column) -> F.Column:
     """A JSON-RPC integer field, 0x hex or decimal text, as a long."""
     t = F.lower(F.trim(text))
-    return F.when(t.startswith("0x"), F.conv(F.substring(t, 3, 16), 16, 10).try_cast("long")).otherwise(
+    return F.when(t.startswith("0x"), F.conv(F.regexp_replace(t, "^0x0*(?=.)", ""), 16, 10).try_cast("long")).otherwise(
         t.try_cast("long"))
 
 
@@ -225,7 +228,7 @@ def history_rows(pages: DataFrame, page_size: int, tx_schema: T.DataType = TX_SC
 
 
 def transaction_history(addresses: DataFrame, transport: remote.Transport, node_url: str,
-                        tx_schema: T.DataType = TX_SCHEMA, page_size: int = 1000, max_pages: int = 10_000,
+                        tx_schema: T.DataType = TX_SCHEMA, page_size: int = 1000,
                         pause_sec: float = 0.5) -> DataFrame:
     """Page through every address's full history from a live explorer.
 
@@ -234,7 +237,7 @@ def transaction_history(addresses: DataFrame, transport: remote.Transport, node_
     so a retried task never repeats a round's requests.
     """
     pending, page, landed = addresses.select("account_address").distinct(), 0, []
-    while page < max_pages:
+    while True:
         replies = fetch_responses(history_page_requests(pending, page, node_url, page_size), transport,
                                   pause_sec=pause_sec).checkpoint(eager=True)
         landed.append(replies.select("account_address", "page", "body"))

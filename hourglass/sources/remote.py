@@ -32,7 +32,7 @@ def http_transport(timeout_sec: float = 30.0) -> Transport:
         except urllib.error.HTTPError as e:
             return e.code, None, f"HTTP {e.code}"
         except Exception as e:  # network failures become error rows, not task failures
-            return None, None, f"{type(e).__name__}: {e}"[:500]
+            return None, None, f"{type(e).__name__}: {e}"
     return call
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,19 +122,21 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(v) if v else None
 
 
-def replace_tail(existing: DataFrame, fresh: DataFrame, starts: DataFrame, entity: str, day: str) -> DataFrame:
-    """Per entity in ``starts``, replace every day >= its start with ``fresh``; keep the rest.
+def replace_tail(existing: DataFrame, fresh: DataFrame, starts: DataFrame, entity: str, day: str,
+                 covered: DataFrame | None = None) -> DataFrame:
+    """Per entity in ``starts``, replace every covered day >= its start with ``fresh``; keep the rest.
 
-    ``starts`` has columns (``entity``, ``start``). Entities not in ``starts`` are untouched.
+    ``starts`` has columns (``entity``, ``start``). Entities not in ``starts`` are untouched. ``covered`` lists the
+    (``entity``, ``day``) pairs that a good reply answered, so a failed refetch never deletes stored days; without it,
+    ``fresh`` answers all days of the entities that it has rows of.
     """
     s = starts.select(F.col(entity), F.col("start"))
     cols = existing.columns
-    keep = existing.join(s, entity, "left").where(F.col("start").isNull() | (F.col(day) < F.col("start")))
     new = fresh.join(s, entity, "inner").where(F.col(day) >= F.col("start"))
+    if covered is None:
+        gone = existing.join(s, entity, "inner").where(F.col(day) >= F.col("start")).join(
+            fresh.select(entity).distinct(), entity, "left_semi").select(entity, day)
+    else:
+        gone = covered.join(s, entity, "inner").where(F.col(day) >= F.col("start")).select(entity, day)
+    keep = existing.join(gone.unionByName(new.select(entity, day)).distinct(), [entity, day], "left_anti")
     return keep.select(*cols).unionByName(new.select(*cols))
-
-
-def touched_days(starts: DataFrame, existing: DataFrame, fresh: DataFrame, entity: str, day: str) -> Column:
-    """Predicate on ``day`` selecting the partitions a tail reload rewrites."""
-    lo = starts.agg(F.min("start")).first()[0]
-    return F.col(day) >= F.lit(lo) if lo is not None else F.lit(False)

@@ -60,6 +60,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("call_id", L), ("blockchain", S), ("contract", S), ("method", S), ("arg", S), ("block", L),
         ("target_time", TS), ("result_hex", S),
     ),
+    "native_replies": _schema(
+        ("request_id", L), ("blockchain", S), ("address", S), ("block", L), ("body", S), ("attempts", I),
+        ("error", S), ("fetched_at", TS),
+    ),
+    "history_pages": _schema(
+        ("request_id", L), ("blockchain", S), ("address", S), ("page_index", I), ("page_size", I), ("body", S),
+        ("attempts", I), ("error", S), ("fetched_at", TS),
+    ),
     "code_probes": _schema(("blockchain", S), ("address", S), ("block", L), ("code", S)),
     "asset_returns": _schema(("universe_id", L), ("date", T.DateType()), ("asset", S), ("rtn", D)),
     "portfolio_slots": _schema(("universe_id", L), ("combo_id", L), ("slot", I), ("asset", S)),

@@ -345,3 +345,53 @@ def test_word_decoding_matches_exact_integers(spark):
         assert g == pytest.approx(float(v), rel=1e-15, abs=0.0)
     second = df.select(hexword.word_value(F.col("h"), 2).alias("v")).first().v
     assert second == pytest.approx(float(int("ab" * 32, 16)), rel=1e-15)
+
+
+@pytest.mark.parametrize("n", [300, 600])
+def test_frontier_is_optimal_for_many_assets(n):
+    r = np.random.default_rng(n)
+    returns = r.standard_normal((2 * n, n)) * r.uniform(0.01, 0.05, n) + r.standard_normal((2 * n, 1)) * 0.01
+    mean, cov = returns.mean(axis=0), np.cov(returns.T)
+    for lb, ub in ((np.zeros(n), np.ones(n)), (np.r_[0.1, np.zeros(n - 1)], np.r_[1.0, np.full(n - 1, 0.9)])):
+        for w in frontier(mean, cov, lb, ub, n_port=4):
+            # At the optimum no feasible direction lowers the risk: the slope is a + b * mean where weights are free.
+            slope, free = cov @ w, (w > lb + 1e-9) & (w < ub - 1e-9)
+            basis = np.column_stack([np.ones(n), mean])
+            if free.sum() < 3:
+                continue
+            rest = slope - basis @ np.linalg.lstsq(basis[free], slope[free], rcond=None)[0]
+            scale = np.abs(slope).max()
+            assert w.sum() == pytest.approx(1) and np.abs(rest[free]).max() < 1e-6 * scale
+            assert rest[w <= lb + 1e-9].min(initial=0) > -1e-6 * scale
+
+
+def test_failed_refetch_keeps_stored_days(spark):
+    d = [dt.date(2022, 1, i) for i in (1, 2, 3)]
+    existing = spark.createDataFrame([(e, x, f"old{e}{x.day}") for e in "XY" for x in d], "e string, day date, v string")
+    fresh = spark.createDataFrame([("Y", d[1], "newY2")], "e string, day date, v string")
+    starts = spark.createDataFrame([("X", d[1]), ("Y", d[1])], "e string, start date")
+    covered = spark.createDataFrame([("Y", d[1])], "e string, day date")
+    kept = [("X", x, f"oldX{x.day}") for x in d]
+    for good, y3 in ((covered, [("Y", d[2], "oldY3")]), (None, [])):
+        got = sorted(tuple(r) for r in replace_tail(existing, fresh, starts, "e", "day", good).collect())
+        assert got == kept + [("Y", d[0], "oldY1"), ("Y", d[1], "newY2")] + y3
+
+
+def test_quarantine_takes_only_the_bad_row(spark):
+    from hourglass.plans.registry_checks import quarantine
+
+    a = "0x" + "a" * 40
+    products = spark.createDataFrame([(a,)], "address string")
+    rows = [("p", "n", "LP", a, "x", a, 1, "net", day, None) for day in ("1/2/2022", "no date")]
+    accounts = spark.createDataFrame(rows, "platform string, account_name string, account_type string, account_address string, "
+                                     "product_name string, product_address string, seq int, network string, min_date string, max_date string")
+    ok, bad = quarantine("accounts", accounts, products)
+    assert [r.min_date for r in ok.collect()] == ["1/2/2022"] and [r.min_date for r in bad.collect()] == ["no date"]
+
+
+def test_padded_hex_and_unreadable_bodies(spark):
+    from hourglass.sources.fetch import rpc_integer
+
+    texts = ["0x" + "0" * 60 + "4d", "0x0", "0x4D", "77"]
+    got = spark.createDataFrame([(x,) for x in texts], "x string").select(rpc_integer(F.col("x")).alias("n")).collect()
+    assert [r.n for r in got] == [77, 0, 77, 77]
