@@ -22,7 +22,7 @@ SWITCHES = 3
 BUCKETS = 1 << 17
 EPOCHS = 3
 BLOCK = 128
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 TOGETHER = 500_000
 
 _LETTER = re.compile(r"[^\W\d_]")

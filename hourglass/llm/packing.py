@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 GROUPS = 64
 SMALL = 4
 SLACK = 256
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_000_000
 
 #: A place before a space that a word follows: byte-pair pieces never reach across it.
 _UNIT = re.compile(r"(?= \S)")

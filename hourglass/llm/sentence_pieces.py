@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 MARK = "▁"
 
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -98,7 +98,7 @@ class Pieces:
         rows = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        if len(self.fits) > 4 * CACHED_WORDS:
+        if len(self.fits) > CACHED_WORDS:
             self.fits.clear()
         new = {w for row in rows for w in row}.difference(self.known)
         cores = {w: w.lstrip(MARK) and w[max(len(w) - len(w.lstrip(MARK)) - 1, 0) :] for w in new}  # with one mark at most
