@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every token in sequences of 2048."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2048)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
 
 
 STAGES = [

@@ -8,51 +8,34 @@ that come out nearly full stay; all other pieces, the small ones among them, go
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUPS = 64
 SMALL = 4
 SLACK = 256
-CACHED_UNITS = 1_000_000
 
-#: A place before a space that a word follows: byte-pair pieces never reach across it.
-_UNIT = re.compile(r"(?= \S)")
+#: How texts are split before byte pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class UnitEncoder:
-    """Token ids of whole texts as little-endian bytes; each distinct space-led unit is tokenised once per worker."""
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        units = [_UNIT.split(text) for text in texts]
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        new = list({u for row in units for u in row}.difference(self.known))
-        for first in range(0, len(new), 10_000):
-            some = new[first : first + 10_000]
-            for unit, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[unit] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, row)) for row in units]
-
-
-_encoders: dict[str, UnitEncoder] = {}
+@cache
+def encoder(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a file of byte-pair ranks, read once per worker. No text counts as a special token."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -64,15 +47,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, UnitEncoder(tokenizer))
+        encode = encoder(tokenizer).encode_to_numpy
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part, rows = batch.slice(first, 256), []
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    ids = encode(text or "").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -196,7 +178,7 @@ def plan_packing(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): every token of every document in sequences of at most ``capacity``.
 
-    ``tokenizer`` is the path of a tokenizer file that every executor has. A null text is empty and has its end token alone. Only documents longer
+    ``tokenizer`` is the path of a file of byte-pair ranks that every executor has. A null text is empty and has its end token alone. Only documents longer
     than a sequence are cut. Equal rows are packed each for itself; an empty table gives no rows.
     """
     pieces = token_pieces(documents, tokenizer, capacity).checkpoint()

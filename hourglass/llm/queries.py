@@ -38,7 +38,7 @@ def _fold(folds: int) -> Column:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048)
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

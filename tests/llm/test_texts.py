@@ -18,7 +18,8 @@ from hourglass.llm.repeated_passages import cut_repeats
 from hourglass.llm.sentence_pieces import decode_ids, encode_texts
 from hourglass.llm.sharding import byte_shards
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+SAME_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, lang string, node string, n int, bucket int"
 
@@ -78,7 +79,7 @@ def test_null_texts_alone_give_a_row_each(spark, name):
 def test_packing_keeps_every_token_in_order(documents, texts):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer = Tokenizer.from_file(SAME_TOKENIZER)
     tokenizer.encode_special_tokens = True
     pieces = pack_documents(documents, TOKENIZER, 256).toPandas()
     for doc_id, text in texts.items():
