@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+HUBS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node over the links (a, b).
@@ -60,14 +62,14 @@ def link_through_buckets(
     """(node, component) over every confirmed link between nodes that share a bucket.
 
     ``members`` has (bucket, node), each pair once; ``confirm`` keeps those of the pairs (a, b), a < b, that
-    are links. First each bucket's nodes are held against one of them, another one in each bucket: a number of
-    pairs in proportion to the members, however large a bucket is. What that joins needs no more comparing, so
+    are links. First each bucket's nodes are held against one of them, by one of ``HUBS`` orders of all nodes, so buckets
+    often share it: few pairs per node, however large a bucket is. What that joins needs no more comparing, so
     only buckets whose nodes are still in different components go on to ``settle``, as (bucket, node, component);
     it returns every link (a, b) across components there. Buckets with the same members go there once.
     """
     bucket = Window.partitionBy("bucket")
     shared = (
-        members.withColumn("hub", F.min(F.struct(F.xxhash64("bucket", "node").alias("h"), "node")).over(bucket)["node"])
+        members.withColumn("hub", F.min(F.struct(F.xxhash64(F.pmod("bucket", F.lit(HUBS)), "node").alias("h"), "node")).over(bucket)["node"])
         .withColumn("n", F.count("*").over(bucket))
         .filter("n > 1")
         .select("bucket", "node", "hub")
