@@ -146,7 +146,8 @@ def _settle(documents: DataFrame, words: int, percent: int) -> Callable[[DataFra
     """
 
     def compare(x: pd.DataFrame) -> pd.DataFrame:
-        members, probes = x[~x.probe], x[x.probe]
+        role = x.probe.astype("boolean")
+        members, probes = x[~role.fillna(False).astype(bool)], x[role.fillna(True).astype(bool)]
         if members.empty or probes.empty:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in members.shingles]
@@ -169,17 +170,19 @@ def _settle(documents: DataFrame, words: int, percent: int) -> Callable[[DataFra
         counts = mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
         outside = mixed.join(largest, "bucket").filter("component <> largest")
-        several = outside.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        among = outside.join(several.select("bucket"), "bucket").select(F.concat_ws("/", F.lit("bucket"), "bucket").alias("group"), "node", "component")
+        several = outside.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+        among = outside.join(several.select("bucket", "n"), "bucket").select(F.concat_ws("/", F.lit("bucket"), "bucket").alias("group"), "node", "component", "n")
         against = outside.select(F.concat_ws("/", F.lit("component"), "largest").alias("group"), "node", "component").distinct()
         inside = mixed.select(F.concat_ws("/", F.lit("component"), "component").alias("group"), "node", "component").distinct()
         inside = inside.join(against.select("group").distinct(), "group", "left_semi")
         rows = inside.withColumn("probe", F.lit(False)).unionByName(against.withColumn("probe", F.lit(True)))
-        rows = rows.unionByName(among.withColumn("probe", F.explode(F.array(F.lit(False), F.lit(True)))))
+        # Where one block holds them all, a row without a role serves as both.
+        roles = F.when(F.col("n") <= BLOCK, F.array(F.lit(None).cast("boolean"))).otherwise(F.array(F.lit(False), F.lit(True)))
+        rows = rows.unionByName(among.withColumn("probe", F.explode(roles)).drop("n"))
 
         shape = rows.groupBy("group").agg(
-            F.ceil(F.count_if(~F.col("probe")) / BLOCK).cast("int").alias("blocks"),
-            F.ceil(F.count_if("probe") / BLOCK).cast("int").alias("probe_blocks"),
+            F.greatest(F.ceil(F.count_if(~F.col("probe")) / BLOCK), F.lit(1)).cast("int").alias("blocks"),
+            F.greatest(F.ceil(F.count_if("probe") / BLOCK), F.lit(1)).cast("int").alias("probe_blocks"),
         )
         place = F.xxhash64("node")
         every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
