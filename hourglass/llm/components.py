@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HUBS = 4
+BLOCK = 512
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,21 +46,69 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def all_pairs(confirm: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """Links between unlike components of each bucket, by confirming every such pair."""
+def shared_counts(sets: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells how many elements a set has in common with each of ``sets``."""
+    value, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(value, kind="stable")
+    value, owner = value[order], owner[order]
 
-    def settle(mixed: DataFrame) -> DataFrame:
-        left = mixed.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-        right = mixed.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"))
-        return confirm(left.join(right, "bucket").filter("a < b and of_a <> of_b").select("a", "b").distinct())
+    def count(s: np.ndarray) -> np.ndarray:
+        low, high = np.searchsorted(value, s, "left"), np.searchsorted(value, s, "right")
+        hits = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+        return np.bincount(owner[hits], minlength=len(sets))
 
-    return settle
+    return count
+
+
+def link_in_blocks(mixed: DataFrame, contents: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that join the components of each bucket, without listing the pairs.
+
+    ``mixed`` has (bucket, node, component) and ``contents`` what to compare of each node. A node outside the largest
+    component of its bucket is held against that component, once for all their common buckets, and against the bucket's
+    other such nodes. Both go block by block, so a task has at most two blocks of contents however large a component or
+    bucket is. ``compare`` takes two blocks, members and probes, and returns for each probe a link to every other
+    component among the members that it has one to.
+    """
+
+    def run(x: pd.DataFrame) -> pd.DataFrame:
+        role = x.probe.astype("boolean")
+        members, probes = x[~role.fillna(False).astype(bool)], x[role.fillna(True).astype(bool)]
+        found = [] if members.empty or probes.empty else compare(members, probes)
+        return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"], dtype="int64")
+
+    counts = mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    outside = mixed.join(largest, "bucket").filter("component <> largest")
+    several = outside.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+    among = outside.join(several.select("bucket", "n"), "bucket").select(F.concat_ws("/", F.lit("bucket"), "bucket").alias("group"), "node", "component", "n")
+    against = outside.select(F.concat_ws("/", F.lit("component"), "largest").alias("group"), "node", "component").distinct()
+    inside = mixed.select(F.concat_ws("/", F.lit("component"), "component").alias("group"), "node", "component").distinct()
+    inside = inside.join(against.select("group").distinct(), "group", "left_semi")
+    rows = inside.withColumn("probe", F.lit(False)).unionByName(against.withColumn("probe", F.lit(True)))
+    # Where one block holds them all, a row without a role serves as both.
+    roles = F.when(F.col("n") <= BLOCK, F.array(F.lit(None).cast("boolean"))).otherwise(F.array(F.lit(False), F.lit(True)))
+    rows = rows.unionByName(among.withColumn("probe", F.explode(roles)).drop("n"))
+
+    shape = rows.groupBy("group").agg(
+        F.greatest(F.ceil(F.count_if(~F.col("probe")) / BLOCK), F.lit(1)).cast("int").alias("blocks"),
+        F.greatest(F.ceil(F.count_if("probe") / BLOCK), F.lit(1)).cast("int").alias("probe_blocks"),
+    )
+    place = F.xxhash64("node")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    one = lambda n: F.array(F.pmod(place, F.col(n)).cast("int"))
+    dealt = (
+        rows.join(shape, "group")
+        .withColumn("i", F.explode(F.when(F.col("probe"), every("blocks")).otherwise(one("blocks"))))
+        .withColumn("j", F.explode(F.when(F.col("probe"), one("probe_blocks")).otherwise(every("probe_blocks"))))
+        .select("group", "i", "j", "probe", "node", "component")
+    )
+    return dealt.join(contents, "node").groupBy("group", "i", "j").applyInPandas(run, "a long, b long").distinct()
 
 
 def link_through_buckets(
     members: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
-    settle: Callable[[DataFrame], DataFrame] | None = None,
+    settle: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """(node, component) over every confirmed link between nodes that share a bucket.
 
@@ -65,7 +116,7 @@ def link_through_buckets(
     are links. First each bucket's nodes are held against one of them, by one of ``HUBS`` orders of all nodes, so buckets
     often share it: few pairs per node, however large a bucket is. What that joins needs no more comparing, so
     only buckets whose nodes are still in different components go on to ``settle``, as (bucket, node, component);
-    it returns every link (a, b) across components there. Buckets with the same members go there once.
+    it returns links (a, b) that join all components linked there. Buckets with the same members go there once.
     """
     bucket = Window.partitionBy("bucket")
     shared = (
@@ -94,5 +145,5 @@ def link_through_buckets(
     left = placed.join(mixed.select("bucket"), "bucket").checkpoint()
     if left.isEmpty():
         return first
-    more = (settle or all_pairs(confirm))(left).select("a", "b").checkpoint()
+    more = settle(left).select("a", "b").checkpoint()
     return first if more.isEmpty() else connected_components(links.unionByName(more))

@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.components import link_through_buckets
+from hourglass.llm.components import link_in_blocks, link_through_buckets, shared_counts
 from hourglass.llm.textbytes import mix, powers, text_slices, word_hashes
 from hourglass.session import fresh_folder
 
 BLOCKS = 4
 END_WORDS = 3
+FEW = 32
 
 _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -84,7 +85,53 @@ def _buckets(distinct: DataFrame) -> DataFrame:
     ends = ends.select("key", "simhash", "e.*")
     common = ends.groupBy("side", "end").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     blocks = [F.xxhash64("side", "end", F.lit(k), F.shiftright("simhash", k * 32 // BLOCKS).bitwiseAND(2 ** (32 // BLOCKS) - 1)) for k in range(BLOCKS)]
-    return ends.join(common, ["side", "end"]).select(F.explode(F.array(*blocks)).alias("bucket"), F.col("key").alias("node")).distinct()
+    return ends.join(common, ["side", "end"]).select(F.explode(F.array(*blocks)).alias("bucket"), F.col("key").alias("node"))
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Edits between two strings, with a column of the table of distances held as the bits of whole numbers."""
+    if not a:
+        return len(b)
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for c in b:
+        equal = places.get(c, 0)
+        level = (((equal & up) + up) ^ up) | equal
+        right_up, right_down = (down | ~(level | up)) & every, up & level
+        distance += (right_up >> last & 1) - (right_down >> last & 1)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        equal |= down
+        up, down = (right_down | ~(equal | right_up)) & every, right_up & equal & every
+    return distance
+
+
+def _word_pairs(codes: str) -> np.ndarray:
+    words = np.frombuffer(codes.encode("utf-16-le"), dtype="<u2").astype(np.uint32)
+    return np.unique(words[:-1] << 16 | words[1:])
+
+
+def near_lines(members: pd.DataFrame, probes: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """For each probe, one link to each other component among the members that has a line near it.
+
+    An edit breaks two pairs of neighbouring words at most, so only lines that share enough of them are compared.
+    """
+    sets = [_word_pairs(c) for c in members.codes]
+    shared, sizes, lengths = shared_counts(sets), np.array([len(s) for s in sets]), members.codes.str.len().to_numpy()
+    nodes, components, lines = members.node.tolist(), members.component.to_numpy(), members.codes.tolist()
+    found = []
+    for node, component, codes in zip(probes.node, probes.component, probes.codes, strict=True):
+        pairs = _word_pairs(codes)
+        both, most = shared(pairs), (100 - percent) * np.maximum(lengths, len(codes)) // 100
+        near = (both >= np.maximum(sizes, len(pairs)) - 2 * most) & (abs(lengths - len(codes)) <= most) & (components != component)
+        near, joined = np.flatnonzero(near), set()
+        for i in near[np.argsort(-both[near], kind="stable")].tolist():
+            if components[i] not in joined and edit_distance(codes, lines[i]) <= most[i]:
+                joined.add(components[i])
+                found.append((node, nodes[i]))
+    return found
 
 
 def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
@@ -102,18 +149,31 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     light = ("simhash", "head", "tail")
     distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.min(c).alias(c) for c in light)).checkpoint()
 
-    members = _buckets(distinct).checkpoint()
-    nodes = members.select(F.col("node").alias("key")).distinct()
-    codes = lines.select("key", "codes").join(nodes, "key", "left_semi").groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
+    def codes_of(nodes: DataFrame) -> DataFrame:
+        wanted = distinct.join(nodes.distinct(), "key", "left_semi").select("key", "first.*")
+        return lines.select("doc_id", "line", "key", "codes").join(wanted, ["doc_id", "line", "key"]).select("key", "codes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        codes = codes_of(pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
         side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         longer, shorter = (f(F.char_length("codes_a"), F.char_length("codes_b")) for f in (F.greatest, F.least))
-        edits = F.levenshtein("codes_a", "codes_b")
-        return both.filter((100 * shorter >= percent * longer) & (100 * edits <= (100 - percent) * longer)).select("a", "b")
-
-    groups = link_through_buckets(members, confirm).withColumnRenamed("node", "key")
+        both = both.withColumn("most", F.floor((100 - percent) * longer / 100).cast("int"))
+        return both.filter((longer - shorter <= F.col("most")) & F.expr("levenshtein(codes_a, codes_b, most) >= 0")).select("a", "b")
+
+    def settle(mixed: DataFrame) -> DataFrame:
+        """Pairs of small buckets are listed, at most ``FEW`` per line; larger buckets go block by block."""
+        sizes = mixed.groupBy("bucket").agg(F.count("*").alias("size"))
+        sized = mixed.join(sizes, "bucket").checkpoint()
+        few, many = sized.filter(F.col("size") <= FEW).drop("size"), sized.filter(F.col("size") > FEW).drop("size")
+        side = lambda s: few.select("bucket", F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
+        found = confirm(side("a").join(side("b"), "bucket").filter("a < b and of_a <> of_b").select("a", "b").distinct().checkpoint())
+        if many.isEmpty():
+            return found
+        codes = codes_of(many.select(F.col("node").alias("key"))).withColumnRenamed("key", "node")
+        return found.unionByName(link_in_blocks(many, codes, lambda members, probes: near_lines(members, probes, percent)))
+
+    groups = link_through_buckets(_buckets(distinct), confirm, settle).withColumnRenamed("node", "key")
     placed = distinct.join(groups, "key", "left").select("key", "n", "first", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n_all")).filter("n_all > 1").drop("n_all")
     again = lines.select("doc_id", "line", "key").join(placed.join(kept, "component").select("key", "kept"), "key")

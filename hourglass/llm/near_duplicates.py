@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.components import link_through_buckets
+from hourglass.llm.components import link_in_blocks, link_through_buckets, shared_counts
 from hourglass.llm.textbytes import mix, shingle_sets, text_slices
 
 REGISTERS = 256
@@ -25,7 +25,6 @@ RATE = 20.0
 TOP = 254
 BAND = 6
 BANDS = REGISTERS // BAND
-BLOCK = 512
 
 _U = np.uint64
 _VISITS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
@@ -89,7 +88,7 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
 def _band_keys(sketch: DataFrame) -> DataFrame:
     """(bucket, node): a document's registers, ``BAND`` at a time, hashed with the band's number."""
     keys = [F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * BAND, BAND)) for k in range(BANDS)]
-    return sketch.select(F.explode(F.array(*keys)).alias("bucket"), F.col("doc_id").alias("node")).distinct()
+    return sketch.select(F.explode(F.array(*keys)).alias("bucket"), F.col("doc_id").alias("node"))
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -138,63 +137,24 @@ def _confirm(documents: DataFrame, sketch: DataFrame, words: int, percent: int)
 
 
 def _settle(documents: DataFrame, words: int, percent: int) -> Callable[[DataFrame], DataFrame]:
-    """Every link across components of a bucket, without listing the pairs.
+    """Links across components of a bucket, by full sets, block by block."""
 
-    A node outside the largest component of its bucket is held against that component, once for all their common
-    buckets, and against the bucket's other such nodes. Both go block by block, so a task has at most two
-    blocks of sets however large a component or bucket is.
-    """
-
-    def compare(x: pd.DataFrame) -> pd.DataFrame:
-        role = x.probe.astype("boolean")
-        members, probes = x[~role.fillna(False).astype(bool)], x[role.fillna(True).astype(bool)]
-        if members.empty or probes.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    def compare(members: pd.DataFrame, probes: pd.DataFrame) -> list[tuple[int, int]]:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in members.shingles]
         sizes = np.array([len(s) for s in sets])
-        value, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(value, kind="stable")
-        value, owner = value[order], owner[order]
+        shared = shared_counts(sets)
         nodes, components = members.node.to_numpy(), members.component.to_numpy()
         found = []
         for node, component, s in zip(probes.node, probes.component, probes.shingles, strict=True):
             s = np.frombuffer(s, dtype=np.uint64)
-            low, high = np.searchsorted(value, s, "left"), np.searchsorted(value, s, "right")
-            hits = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
-            both = np.bincount(owner[hits], minlength=len(sets))
-            linked = (100 * both >= percent * (sizes + len(s) - both)) & (components != component)
-            found += [(min(node, other), max(node, other)) for other in nodes[linked].tolist()]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            both = shared(s)
+            linked = np.flatnonzero((100 * both >= percent * (sizes + len(s) - both)) & (components != component))
+            found += [(node, other) for other in nodes[linked[np.unique(components[linked], return_index=True)[1]]].tolist()]
+        return found
 
     def settle(mixed: DataFrame) -> DataFrame:
-        counts = mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-        outside = mixed.join(largest, "bucket").filter("component <> largest")
-        several = outside.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
-        among = outside.join(several.select("bucket", "n"), "bucket").select(F.concat_ws("/", F.lit("bucket"), "bucket").alias("group"), "node", "component", "n")
-        against = outside.select(F.concat_ws("/", F.lit("component"), "largest").alias("group"), "node", "component").distinct()
-        inside = mixed.select(F.concat_ws("/", F.lit("component"), "component").alias("group"), "node", "component").distinct()
-        inside = inside.join(against.select("group").distinct(), "group", "left_semi")
-        rows = inside.withColumn("probe", F.lit(False)).unionByName(against.withColumn("probe", F.lit(True)))
-        # Where one block holds them all, a row without a role serves as both.
-        roles = F.when(F.col("n") <= BLOCK, F.array(F.lit(None).cast("boolean"))).otherwise(F.array(F.lit(False), F.lit(True)))
-        rows = rows.unionByName(among.withColumn("probe", F.explode(roles)).drop("n"))
-
-        shape = rows.groupBy("group").agg(
-            F.greatest(F.ceil(F.count_if(~F.col("probe")) / BLOCK), F.lit(1)).cast("int").alias("blocks"),
-            F.greatest(F.ceil(F.count_if("probe") / BLOCK), F.lit(1)).cast("int").alias("probe_blocks"),
-        )
-        place = F.xxhash64("node")
-        every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-        one = lambda n: F.array(F.pmod(place, F.col(n)).cast("int"))
-        dealt = (
-            rows.join(shape, "group")
-            .withColumn("i", F.explode(F.when(F.col("probe"), every("blocks")).otherwise(one("blocks"))))
-            .withColumn("j", F.explode(F.when(F.col("probe"), one("probe_blocks")).otherwise(every("probe_blocks"))))
-            .select("group", "i", "j", "probe", "node", "component")
-        )
         sets = _sets(documents, mixed.select(F.col("node").alias("doc_id")).distinct(), words).withColumnRenamed("doc_id", "node")
-        return dealt.join(sets, "node").groupBy("group", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+        return link_in_blocks(mixed, sets, compare)
 
     return settle
 
