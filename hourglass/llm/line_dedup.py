@@ -21,7 +21,6 @@ from hourglass.session import fresh_folder
 
 BLOCKS = 4
 END_WORDS = 3
-FEW = 32
 
 _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -85,7 +84,7 @@ def _buckets(distinct: DataFrame) -> DataFrame:
     ends = ends.select("key", "simhash", "e.*")
     common = ends.groupBy("side", "end").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     blocks = [F.xxhash64("side", "end", F.lit(k), F.shiftright("simhash", k * 32 // BLOCKS).bitwiseAND(2 ** (32 // BLOCKS) - 1)) for k in range(BLOCKS)]
-    return ends.join(common, ["side", "end"]).select(F.explode(F.array(*blocks)).alias("bucket"), F.col("key").alias("node"))
+    return ends.join(common, ["side", "end"]).select(F.explode(F.array(*blocks)).alias("bucket"), F.col("key").alias("node")).distinct()
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -149,12 +148,11 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     light = ("simhash", "head", "tail")
     distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.min(c).alias(c) for c in light)).checkpoint()
 
-    def codes_of(nodes: DataFrame) -> DataFrame:
-        wanted = distinct.join(nodes.distinct(), "key", "left_semi").select("key", "first.*")
-        return lines.select("doc_id", "line", "key", "codes").join(wanted, ["doc_id", "line", "key"]).select("key", "codes")
+    members = _buckets(distinct).checkpoint()
+    nodes = members.select(F.col("node").alias("key")).distinct()
+    codes = lines.select("key", "codes").join(nodes, "key", "left_semi").groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        codes = codes_of(pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
         side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         longer, shorter = (f(F.char_length("codes_a"), F.char_length("codes_b")) for f in (F.greatest, F.least))
@@ -162,18 +160,9 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
         return both.filter((longer - shorter <= F.col("most")) & F.expr("levenshtein(codes_a, codes_b, most) >= 0")).select("a", "b")
 
     def settle(mixed: DataFrame) -> DataFrame:
-        """Pairs of small buckets are listed, at most ``FEW`` per line; larger buckets go block by block."""
-        sizes = mixed.groupBy("bucket").agg(F.count("*").alias("size"))
-        sized = mixed.join(sizes, "bucket").checkpoint()
-        few, many = sized.filter(F.col("size") <= FEW).drop("size"), sized.filter(F.col("size") > FEW).drop("size")
-        side = lambda s: few.select("bucket", F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
-        found = confirm(side("a").join(side("b"), "bucket").filter("a < b and of_a <> of_b").select("a", "b").distinct().checkpoint())
-        if many.isEmpty():
-            return found
-        codes = codes_of(many.select(F.col("node").alias("key"))).withColumnRenamed("key", "node")
-        return found.unionByName(link_in_blocks(many, codes, lambda members, probes: near_lines(members, probes, percent)))
-
-    groups = link_through_buckets(_buckets(distinct), confirm, settle).withColumnRenamed("node", "key")
+        return link_in_blocks(mixed, codes.withColumnRenamed("key", "node"), lambda members, probes: near_lines(members, probes, percent))
+
+    groups = link_through_buckets(members, confirm, settle).withColumnRenamed("node", "key")
     placed = distinct.join(groups, "key", "left").select("key", "n", "first", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n_all")).filter("n_all > 1").drop("n_all")
     again = lines.select("doc_id", "line", "key").join(placed.join(kept, "component").select("key", "kept"), "key")
