@@ -1,201 +1,209 @@
-"""Scoring of documents by a trigram language model that is counted over the whole corpus."""
+"""Scoring of documents by a trigram language model that is counted over the whole corpus.
+
+Texts are taken in batches of some hundred thousand words. A batch sends each of its different n-grams once, with its own count, to the shard
+that the n-gram's hash names; the shard adds up all batches and answers each. So every n-gram counts, however rare, no process holds the
+whole model, and a frequent n-gram costs its shard no more than one entry per batch.
+"""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.ngram_trie import NgramTrie, RisingKeys, quantised
+from hourglass.llm.textbytes import mix, text_slices, word_hashes
+from hourglass.session import fresh_folder
 
-LISTED = 2e-6
 DISCOUNT = 0.75
-FLUSH = 1_000_000
-END = b"\n"  # no word holds white space
+BATCH_TOKENS = 500_000
+LEAST_SHARDS = 256
+
+_U = np.uint64
+_END = mix(np.array([3], dtype=np.uint64))[0]
+_BEFORE, _SECOND_BEFORE = _U(0x9E3779B97F4A7C15), _U(0xD6E8FEB86659FD93)
+_ORDER = _U(3)  # the bits of a key that tell words (0), pairs (1) and triples (2) apart
 
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+_BATCH = "batch long, doc_ids array<long>, sizes binary, trained binary, listed binary, words binary, tokens long"
+_REQUEST = "shard int, batch long, keys binary, counts binary"
+_REPLY = "batch long, shard int, reply binary, total long, distinct long, once long, twice long"
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words by ASCII white space with A-Z as a-z, then the end of the text."""
-    return [*(text or "").encode().translate(_LOWER).split(), END]
+def _batches(documents: DataFrame) -> DataFrame:
+    """Documents by batches: their sizes in tokens, which are for training, and their words as places in the batch's list of hashes."""
 
+    def pack(number: int, held: list[tuple]) -> pa.RecordBatch:
+        ids, sizes, trained, words = zip(*held, strict=True)
+        listed, places = np.unique(np.concatenate(words), return_inverse=True)
+        row = {"batch": number, "doc_ids": [i for x in ids for i in x], "sizes": np.concatenate(sizes).astype(np.int64).tobytes()}
+        row |= {"trained": np.concatenate(trained).tobytes(), "listed": listed.tobytes(), "words": places.astype(np.int32).tobytes(), "tokens": len(places)}
+        return pa.RecordBatch.from_pylist([row], schema=schema)
 
-def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        pack = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(tokens(text.as_py()))
-                if len(seen) > FLUSH:
-                    yield pack()
-                    seen.clear()
-        yield pack()
-
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-_tries: dict[str, NgramTrie] = {}
-
-
-def _trie(name: str) -> NgramTrie:
-    """The trie in a file that Spark has sent to this executor, opened once per worker."""
-    if name not in _tries:
-        _tries[name] = NgramTrie(SparkFiles.get(name))
-    return _tries[name]
+            trained = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            for first, data, offsets in text_slices(batch.column(1)):
+                words, starts = word_hashes(data, offsets)
+                rows = slice(first, first + len(starts) - 1)
+                held.append((batch.column(0)[rows].to_pylist(), np.diff(starts) + 1, trained[rows], np.insert(words, starts[1:], _END)))
+                size += len(held[-1][3])
+                if size >= BATCH_TOKENS:
+                    yield pack(number, held)
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield pack(number, held)
+
+    kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
+    schema = pa.schema(list(zip((f.split()[0] for f in _BATCH.split(", ")), kinds, strict=True)))
+    return documents.mapInArrow(run, _BATCH)
+
+
+class _Grams:
+    """The different n-grams of a batch by rising key, and which of them end at each token (-1: the text is too short there)."""
+
+    def __init__(self, row: dict) -> None:
+        self.sizes = np.frombuffer(row["sizes"], dtype=np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        words = np.frombuffer(row["listed"], dtype=np.uint64)[np.frombuffer(row["words"], dtype=np.int32)]
+        place = np.arange(len(words)) - np.repeat(self.begins, self.sizes)
+        self.ends = [np.arange(len(words)), np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)]
+        pairs = words[self.ends[1]] + words[self.ends[1] - 1] * _BEFORE
+        triples = words[self.ends[2]] + words[self.ends[2] - 1] * _BEFORE + words[self.ends[2] - 2] * _SECOND_BEFORE
+        keys = np.concatenate([mix(x + _U(k)) & ~_ORDER | _U(k) for k, x in enumerate((words, pairs, triples))])
+        self.keys, found = np.unique(keys, return_inverse=True)
+        self.at = np.full((3, len(words)), -1)
+        for k, part in enumerate(np.split(found, np.cumsum([len(e) for e in self.ends])[:-1])):
+            self.at[k, self.ends[k]] = part
+
+    def counts(self, trained: bytes) -> np.ndarray:
+        """How often each n-gram stands in the batch's training texts."""
+        at = self.at[:, np.repeat(np.frombuffer(trained, dtype=bool), self.sizes)]
+        return np.bincount(at[at >= 0], minlength=len(self.keys))
+
+    def contexts(self, k: int) -> np.ndarray:
+        """The n-gram before the last word of each pair (k = 1) or triple (k = 2)."""
+        return self.at[k - 1, self.ends[k] - 1]
+
+    def followers(self, owned: np.ndarray) -> np.ndarray:
+        """How many of the ``owned`` n-grams continue each n-gram."""
+        out = np.zeros(len(self.keys), dtype=np.int64)
+        for k in (1, 2):
+            context = np.full(len(self.keys), -1)
+            context[self.at[k, self.ends[k]]] = self.contexts(k)
+            out += np.bincount(context[owned & (context >= 0)], minlength=len(out))
+        return out
+
+    def continued(self, totals: np.ndarray) -> np.ndarray:
+        """Places of the n-grams with a count that a word follows in this batch."""
+        found = np.zeros(len(self.keys), dtype=bool)
+        found[self.contexts(1)] = found[self.contexts(2)] = True
+        return np.flatnonzero(found & (totals > 0))
+
+
+def _requests(batch: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard; shards are ranges of keys, so replies in order of shards are in order of keys."""
+    edges = np.searchsorted((keys >> _U(32)) * _U(shards) >> _U(32), np.arange(shards + 1, dtype=np.uint64))
+    some = np.flatnonzero(np.diff(edges))
+    cut = lambda x: pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in some], pa.binary())
+    columns = [pa.array(some.astype(np.int32)), pa.array(np.full(len(some), batch)), cut(keys), cut(counts.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _REQUEST.split(", ")])
+
+
+def _add_up(x: pd.DataFrame) -> pd.DataFrame:
+    """A shard's replies: twice the total of each key, and one more for the first batch that counted it.
+
+    The first row also has the sum of all word counts, and how many words there are, are there once and are there twice.
+    """
+    sizes = x["keys"].map(len).to_numpy() // 8
+    counts = np.frombuffer(b"".join(x["counts"]), dtype=np.int32)
+    keys, found = np.unique(np.frombuffer(b"".join(x["keys"]), dtype=np.uint64), return_inverse=True)
+    totals = np.bincount(found, counts, minlength=len(keys)).astype(np.int64)
+    counted = np.flatnonzero(counts)[::-1]
+    owner = np.full(len(keys), -1)
+    owner[found[counted]] = counted
+    reply = 2 * totals[found]
+    reply[owner[owner >= 0]] += 1
+    out = pd.DataFrame({"batch": x.batch, "shard": x.shard, "reply": [r.tobytes() for r in np.split(reply, np.cumsum(sizes)[:-1])]})
+    words = totals[(keys & _ORDER == 0) & (totals > 0)]
+    for name, n in {"total": words.sum(), "distinct": len(words), "once": (words == 1).sum(), "twice": (words == 2).sum()}.items():
+        out[name] = np.append(n, np.zeros(len(out) - 1, dtype=np.int64))
+    return out
 
 
-def _ids(known: dict[bytes, int], words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of texts laid end to end (-1: not listed), and which are first in their text."""
-    ids = np.array([known.get(w, -1) for row in words for w in row], dtype=np.int64)
-    starts = np.zeros(len(ids), dtype=bool)
-    starts[np.cumsum([0, *(len(row) for row in words[:-1])])] = True
-    return ids, starts
+def _replies(requests: DataFrame) -> DataFrame:
+    spark = requests.sparkSession
+    folder = fresh_folder(spark, "ngram-counts")
+    requests.groupBy("shard").applyInPandas(_add_up, _REPLY).write.parquet(folder)
+    return spark.read.schema(_REPLY).parquet(folder)
 
 
-def _key_counts(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], known: Callable[[], dict[bytes, int]], least: float) -> dict[str, np.ndarray]:
-    """Keys of n-grams and their counts, where at least ``least``; so there are at most tokens / ``least`` of them."""
+def _by_batch(replies: DataFrame, name: str) -> DataFrame:
+    return replies.groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("shard", "reply"))).alias(name))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                held.append(keys(*_ids(known(), [tokens(t) for t in batch.column(0).slice(first, 256).to_pylist()])))
-                size += len(held[-1])
-                if size > 4 * FLUSH:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
 
-    counted = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    found = counted.toPandas().sort_values("key")
-    return {"key": found.key.to_numpy(np.int64), "n": found.n.to_numpy(float)}
+def _numbers(replies: list[dict] | None) -> np.ndarray:
+    return np.frombuffer(b"".join(r["reply"] for r in replies or []), dtype=np.int64)
 
 
-def _send(spark, arrays: dict[str, np.ndarray]) -> str:
-    """Writes the trie's file on the driver and has Spark hand it to every executor, also to later ones."""
-    name = f"ngrams-{uuid.uuid4().hex}.trie"
-    path = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), name)
-    NgramTrie.write(path, arrays)
-    spark.sparkContext.addFile(path)
-    return name
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
-def score_documents(documents: DataFrame, training: Column, listed: float = LISTED) -> DataFrame:
+def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document, by a model of those where ``training`` holds.
 
-    Tokens are words by ASCII white space with A-Z as a-z, and one end per text; a null text has its end alone. Word counts cover all words.
-    N-grams enter the trie where they make up a share of ``listed`` of all training tokens, so every level has at most 1 / ``listed`` entries,
-    however large the corpus; it is sent to all executors. Words below that share are looked up in the full counts by a join; none of them is
-    frequent, so no key of the join is hot. ``base_score`` is an add-0.1 unigram score; ``score`` is the
-    trigram model's log10 probability, where all unknown words share the weight that discounting takes from known ones.
+    Tokens are words by ASCII white space with A-Z as a-z, and one end per text; a null text has its end alone. All words, pairs and triples of
+    the training texts count. ``base_score`` is an add-0.1 unigram score; ``score`` is the log10 probability by a trigram model with absolute
+    discounting, where all unknown words share the weight that discounting takes from known ones.
     """
     spark = documents.sparkSession
-    texts = documents.filter(training).select("text")
-    counts = _word_counts(texts).checkpoint()
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    least = max(listed * total, 1)
+    folder = fresh_folder(spark, "word-batches")
+    _batches(documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("trained"))).write.parquet(folder)
+    batches = spark.read.schema(_BATCH).parquet(folder)
+    shards = LEAST_SHARDS + (batches.agg(F.sum("tokens")).first()[0] or 0) // BATCH_TOKENS
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(rows):
+            grams = _Grams(row)
+            yield _requests(row["batch"], grams.keys, grams.counts(row["trained"]), shards)
+
+    def count_followers(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(rows):
+            grams, reply = _Grams(row), _numbers(row["counted"])
+            asked = grams.continued(reply >> 1)
+            yield _requests(row["batch"], grams.keys[asked], grams.followers(reply & 1 == 1)[asked], shards)
+
+    counted = _replies(batches.mapInArrow(count, _REQUEST))
+    total, distinct, once, twice = (n or 0 for n in counted.agg(*(F.sum(c) for c in ("total", "distinct", "once", "twice"))).first())
+    known = batches.join(_by_batch(counted, "counted"), "batch")
+    followed = _replies(known.mapInArrow(count_followers, _REQUEST))
     off = (once + 1) / (once + 2 * twice + 2)
-    head = counts.filter(F.col("n") >= least).toPandas().sort_values("word")
-    words, n = [bytes(w) for w in head.word], head.n.to_numpy(float)
-    unigram = np.log10((n - off) / max(total, 1))
-
-    empty = {"key": np.zeros(0, dtype=np.int64), "n": np.zeros(0)}
-    arrays = {"words": np.frombuffer(b" ".join(words), dtype=np.uint8), "counts": n.astype(np.int64), "one": quantised(unigram)}
-
-    def levels(pairs: dict[str, np.ndarray], triples: dict[str, np.ndarray], fan: int) -> dict[str, np.ndarray]:
-        """Discounted shares, each mixed with the shorter context's probability by the weight that is left."""
-        size = max(len(n), 1)
-        context, word = pairs["key"] // size, pairs["key"] % size
-        share = (pairs["n"] - DISCOUNT) / n[context]
-        left = np.maximum(1 - np.bincount(context, share, minlength=len(n)), 1e-9)
-        two = share + left[context] * 10 ** unigram[word]
-        pair, place = triples["key"] // fan, triples["key"] % fan
-        lower = np.searchsorted(context, word[pair]) + place
-        share = (triples["n"] - DISCOUNT) / pairs["n"][pair]
-        left_two = np.maximum(1 - np.bincount(pair, share, minlength=len(two)), 1e-9)
-        three = share + left_two[pair] * two[lower]
-        out = {"left_one": quantised(np.log10(left)), "two": quantised(np.log10(two)), "left_two": quantised(np.log10(left_two))}
-        out |= {"three": quantised(np.log10(three)), "fan": np.array([fan])}
-        return out | {f"{k}.{part}": x for k, keys in (("pairs", pairs), ("triples", triples)) for part, x in RisingKeys.pack(keys["key"]).items()}
-
-    def pair_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        both = (ids[1:] >= 0) & (ids[:-1] >= 0) & ~starts[1:]
-        return ids[:-1][both] * size + ids[1:][both]
-
-    def triple_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        trie = _trie(small)
-        pair = np.full(len(ids), -1)
-        both = np.flatnonzero((ids[1:] >= 0) & (ids[:-1] >= 0) & ~starts[1:]) + 1
-        pair[both] = trie.pairs.find(ids[both - 1] * size + ids[both])
-        at = np.flatnonzero((pair[1:] >= 0) & (pair[:-1] >= 0)) + 1
-        return pair[at - 1] * fan + pair[at] - trie.first_follower(ids[at - 1])
-
-    size = max(len(words), 1)
-    listing = _send(spark, arrays | levels(empty, empty, 1))
-    pairs = _key_counts(texts, pair_keys, lambda: _trie(listing).words, least)
-    fan = int(np.bincount(pairs["key"] // size).max(initial=0)) + 1
-    small = _send(spark, arrays | levels(pairs, empty, fan))
-    triples = _key_counts(texts, triple_keys, lambda: _trie(small).words, least)
-    full = _send(spark, arrays | levels(pairs, triples, fan))
-
-    base = lambda c: np.log10((c + 0.1) / (total + 0.1 * (distinct + 1)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _trie(full)
-        plain = np.append(base(np.asarray(trie.counts)), 0.0)
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = [tokens(t) for t in batch.column(1).slice(first, 256).to_pylist()]
-                ids, starts = _ids(trie.words, rows)
-                at, doc_ids = np.flatnonzero(starts), batch.column(0).slice(first, 256)
-                sums = pd.DataFrame({"n_tokens": [len(r) for r in rows], "n_known": np.add.reduceat((ids >= 0).astype(np.int64), at)})
-                sums["base_score"] = np.add.reduceat(plain[ids], at)
-                sums["score"] = np.add.reduceat(trie.score(ids, starts), at)
-                rare = np.flatnonzero(ids < 0)
-                flat = [w for row in rows for w in row]
-                owner = np.concatenate([np.arange(len(rows)), np.searchsorted(at, rare, side="right") - 1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        doc_ids.take(pa.array(owner)),
-                        pa.array([None] * len(rows) + [flat[i] for i in rare.tolist()], pa.binary()),
-                        pa.array([*sums.to_dict("records"), *[None] * len(rare)], pa.struct(list(zip(sums.columns, kinds, strict=True)))),
-                    ],
-                    ["doc_id", "word", "sums"],
-                )
-
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    scored = documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, word binary, sums struct<n_tokens: long, n_known: long, base_score: double, score: double>"
-    )
-    rare = counts.filter(F.col("n") < least).select(F.xxhash64("word").alias("key"), "n")
-    c = F.coalesce("n", F.lit(0))
     spare = off * distinct / total if total else 1.0
-    listed_part = lambda name: F.max("sums")[name]
-    joined = scored.withColumn("key", F.when(F.col("word").isNull(), F.xxhash64("doc_id", F.lit("sums"))).otherwise(F.xxhash64("word"))).drop("word")
-    return (
-        joined.join(rare, "key", "left")
-        .withColumn("own", F.col("sums").isNotNull())
-        .groupBy("doc_id")
-        .agg(
-            listed_part("n_tokens").alias("n_tokens"),
-            (listed_part("n_known") + F.count_if(~F.col("own") & (c > 0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (listed_part("base_score") + F.sum(F.when(F.col("own"), 0.0).otherwise(F.log10((c + 0.1) / (total + 0.1 * (distinct + 1)))))).alias("base_score"),
-            (
-                listed_part("score")
-                + F.sum(F.when(F.col("own"), 0.0).when(c > 0, F.log10((c - off) / max(total, 1))).otherwise(F.log10(F.lit(spare))))
-            ).alias("score"),
-        )
-    )
+
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(rows):
+            grams, n = _Grams(row), _numbers(row["counted"]) >> 1
+            followers = np.zeros(len(n), dtype=np.int64)
+            followers[grams.continued(n)] = _numbers(row["followed"]) >> 1
+            words = n[grams.at[0]]
+            chance = np.where(words > 0, (words - off) / max(total, 1), spare)
+            for k in (1, 2):
+                context, end = grams.contexts(k), grams.ends[k]
+                seen = n[context] > 0
+                context, end = context[seen], end[seen]
+                own = np.maximum(n[grams.at[k, end]] - DISCOUNT, 0)
+                chance[end] = (own + DISCOUNT * followers[context] * chance[end]) / n[context]
+            base = np.log10((words + 0.1) / (total + 0.1 * (distinct + 1)))
+            sums = [np.add.reduceat(x, grams.begins) for x in ((words > 0).astype(np.int64), base, np.log10(chance))]
+            columns = [pa.array(row["doc_ids"], pa.int64()), grams.sizes, sums[0], np.full(len(grams.sizes), total, dtype=np.int64), *sums[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answered = known.join(_by_batch(followed, "followed"), "batch", "left")
+    return answered.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

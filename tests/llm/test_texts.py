@@ -1,6 +1,7 @@
 """Text operators against plain versions, on small rows that include nulls, empty texts, copies and very long words."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourglass.llm.language import detect_languages
-from hourglass.llm.language_model import score_documents, tokens
+from hourglass.llm.language_model import score_documents
 from hourglass.llm.line_dedup import drop_repeated_lines
 from hourglass.llm.near_duplicates import near_duplicate_groups
 from hourglass.llm.packing import pack_documents, plan_packing
@@ -152,9 +153,12 @@ def test_sentence_pieces_equal_the_library_and_come_back(documents, texts):
     assert {r.doc_id: r.text for r in decode_ids(encoded, PIECES).collect()} == {i: t or "" for i, t in texts.items()}
 
 
-def test_base_scores_are_exact_and_the_model_beats_them(documents, texts):
-    import math
+def tokens(text: str | None) -> list[bytes]:
+    lower = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+    return [*(text or "").encode().translate(lower).split(), b"\n"]
+
 
+def test_base_scores_are_exact_and_the_model_beats_them(documents, texts):
     held_out = [i for i in texts if i % 5 == 0]
     counts = Counter(w for i, t in texts.items() if i % 5 for w in tokens(t))
     total = sum(counts.values())
@@ -166,6 +170,27 @@ def test_base_scores_are_exact_and_the_model_beats_them(documents, texts):
     assert sum(rows[i].score for i in held_out) > sum(rows[i].base_score for i in held_out)
 
 
+def test_pairs_and_triples_seen_once_count_in_a_large_corpus(spark, texts):
+    rows = [(i, t, i % 5 != 0) for i, t in texts.items()] + [(1000 + i, "again and " * 100_000, True) for i in range(6)]
+    trained = [tokens(t) for _, t, own in rows if own]
+    n = Counter(tuple(t[i : i + k]) for t in trained for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    followers, by_count = Counter(g[:-1] for g in n), Counter(c for g, c in n.items() if len(g) == 1)
+    total, words = sum(map(len, trained)), by_count.total()
+    off = (by_count[1] + 1) / (by_count[1] + 2 * by_count[2] + 2)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (n[gram] - off) / total if n[gram] else off * words / total
+        context, lower = n[gram[:-1]], chance(gram[1:])
+        return (max(n[gram] - 0.75, 0) + 0.75 * followers[gram[:-1]] * lower) / context if context else lower
+
+    documents = spark.createDataFrame(rows, "doc_id long, text string, own boolean").repartition(4)
+    found = {r.doc_id: r.score for r in score_documents(documents, F.col("own")).collect()}
+    for i, text in texts.items():
+        t = tokens(text)
+        assert found[i] == pytest.approx(sum(math.log10(chance(tuple(t[max(k - 2, 0) : k + 1]))) for k in range(len(t))))
+
+
 def test_shards_are_balanced_and_gapless(documents, texts):
     rows = byte_shards(documents.filter("doc_id <> 55 and length(text) < 5000 or text is null"), 4).toPandas()
     sizes = rows.groupby("shard")["size"].sum()
