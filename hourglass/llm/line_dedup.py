@@ -1,8 +1,8 @@
 """Removal of lines that occur again, word for word or nearly so, anywhere in the corpus.
 
-Lines are compared without case, punctuation, spacing or the values of digits (ASCII). Each has a 32-bit SimHash of its words in four
-blocks: lines that differ in three bits at most agree in a block. Blocks are joined together with the line's first or last three words, which
-keeps buckets small at any corpus size; one edit can't touch both ends. Edit similarity over words decides.
+Lines are compared without case, punctuation, spacing or the values of digits (ASCII). An edit of a word breaks two pairs of neighbouring words
+at most. So where all pairs have one order and each line is listed under the first of its own, one more than its edits can break, any two lines
+that are near enough meet under a pair. Rare pairs come first, which keeps those lists short. Edit similarity over words decides.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from hourglass.llm.components import link_in_blocks, link_through_buckets, share
 from hourglass.llm.textbytes import mix, powers, text_slices, word_hashes
 from hourglass.session import fresh_folder
 
-BLOCKS = 4
-END_WORDS = 3
+RARITY_BITS = 18
+RARITY_SAMPLE = 8
 
 _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -28,7 +28,7 @@ _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 _PLAIN[ord("0") : ord("9") + 1] = ord("0")
 
-_FIELDS = "doc_id long, line int, key long, simhash int, head long, tail long, codes string"
+_FIELDS = "doc_id long, line int, key long, codes string"
 
 
 def _characters(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -39,7 +39,7 @@ def _characters(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line that has a word: its hash, SimHash, ends and words."""
+    """Every line that has a word: its hash and its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,23 +53,13 @@ def _lines(documents: DataFrame) -> DataFrame:
                 if not len(some):
                     continue
                 at, counts = starts[some], np.diff(starts)[some]
-                bits = np.unpackbits(words.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1).astype(np.int8) * 2 - 1
-                simhash = np.packbits(np.add.reduceat(bits, at, axis=0, dtype=np.int32) > 0, axis=1).view("<i4")[:, 0]
                 place = np.arange(len(words)) - np.repeat(at, counts)
                 key = mix(np.add.reduceat(words * powers(int(counts.max()) + 1)[place + 1], at))
-                padded = np.concatenate([words, np.zeros(END_WORDS, dtype=np.uint64)])
-                inside = np.minimum(counts, END_WORDS)
-                ends = []
-                for begin in (at, at + counts - inside):
-                    ends.append(mix(sum(np.where(k < inside, padded[begin + k], 0) * _U(2 * k + 3) for k in range(END_WORDS))).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(row[some] + first)),
                         pa.array(number[some].astype(np.int32)),
                         pa.array(key.view(np.int64)),
-                        pa.array(simhash),
-                        pa.array(ends[0]),
-                        pa.array(ends[1]),
                         _characters(words, np.append(at, len(words))),
                     ],
                     [f.split()[0] for f in _FIELDS.split(", ")],
@@ -78,13 +68,53 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, _FIELDS)
 
 
-def _buckets(distinct: DataFrame) -> DataFrame:
-    """(bucket, node): a line's SimHash blocks, each with either end of the line, where another line has that end."""
-    ends = distinct.select("key", "simhash", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("head").alias("end")), F.struct(F.lit(1).alias("side"), F.col("tail").alias("end")))).alias("e"))
-    ends = ends.select("key", "simhash", "e.*")
-    common = ends.groupBy("side", "end").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    blocks = [F.xxhash64("side", "end", F.lit(k), F.shiftright("simhash", k * 32 // BLOCKS).bitwiseAND(2 ** (32 // BLOCKS) - 1)) for k in range(BLOCKS)]
-    return ends.join(common, ["side", "end"]).select(F.explode(F.array(*blocks)).alias("bucket"), F.col("key").alias("node")).distinct()
+def _pairs(codes: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, words of each line, line of each pair, hash of each pair of neighbouring words), by slices of the column."""
+    for first, data, offsets in text_slices(codes):
+        high, middle, low = (data.reshape(-1, 3).astype(np.uint64) & _U(63)).T
+        words = (high & _U(15)) << _U(12) | middle << _U(6) | low
+        counts = np.diff(offsets) // 3
+        line = np.repeat(np.arange(len(counts)), counts)
+        inside = np.flatnonzero(line[1:] == line[:-1])
+        yield first, counts, line[inside], mix((words[inside] << _U(16) | words[inside + 1]) + _U(1))
+
+
+def _rarity(lines: DataFrame) -> np.ndarray:
+    """How common pairs are, by the low bits of their hash and a sample of lines. It orders pairs, and any order finds the same lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        for batch in batches:
+            for *_, pairs in _pairs(batch.column(0)):
+                seen += np.bincount((pairs & _U(len(seen) - 1)).astype(np.int64), minlength=len(seen))
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["slot", "n"])
+
+    sample = lines.filter(F.pmod("key", F.lit(RARITY_SAMPLE)) == 0).select("codes")
+    found = sample.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
+    out[found.slot.to_numpy(np.int64)] = np.log2(found.n.to_numpy(float) + 1) * 4
+    return out
+
+
+def _buckets(lines: DataFrame, percent: int) -> DataFrame:
+    """(bucket, node): each line under its first pairs of words, one more than the edits to a near line can break."""
+    rarity = _rarity(lines)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, counts, line, pairs in _pairs(batch.column(1)):
+                rank = rarity[(pairs & _U(len(rarity) - 1)).astype(np.int64)].astype(np.uint64) << _U(56) | pairs >> _U(8)
+                order = np.lexsort((rank, line))
+                line, rank = line[order], rank[order]
+                new = np.ones(len(line), dtype=bool)
+                new[1:] = (line[1:] != line[:-1]) | (rank[1:] != rank[:-1])
+                line, rank = line[new], rank[new]
+                place = np.arange(len(line)) - np.searchsorted(line, line)
+                listed = place <= 2 * (counts * (100 - percent) // percent)[line]
+                yield pa.RecordBatch.from_arrays([pa.array(rank[listed].view(np.int64)), batch.column(0).take(pa.array(line[listed] + first))], ["bucket", "node"])
+
+    return lines.select("key", "codes").mapInArrow(run, "bucket long, node long")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -139,18 +169,20 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     Lines end with a line feed. Two lines link where they are equal word for word, or where the edits between their words are at most
     100 - ``percent`` in a hundred of the longer one's words; of each connected group, the first occurrence by doc_id and line stays. Lines
     without letters or digits always stay. A null text stays null, with 0 lines. doc_id must tell rows apart; rows without one are left out.
+    ``percent`` is 80 or more: below that, edits can break every pair of words in a short line.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
     folder = fresh_folder(spark, "lines")
     _lines(documents).write.parquet(folder)
     lines = spark.read.schema(_FIELDS).parquet(folder)
-    light = ("simhash", "head", "tail")
-    distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.min(c).alias(c) for c in light)).checkpoint()
+    distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
 
-    members = _buckets(distinct).checkpoint()
-    nodes = members.select(F.col("node").alias("key")).distinct()
-    codes = lines.select("key", "codes").join(nodes, "key", "left_semi").groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
+    editable = lines.filter(F.char_length("codes") * (100 - percent) >= percent)  # shorter lines are near equal ones alone
+    codes = editable.groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
+    members = _buckets(codes, percent).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
         side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))

@@ -144,6 +144,28 @@ def test_lines_keep_their_first_occurrence(spark):
     assert found == {1: (3, 0, rows[0][1]), 2: (3, 1, "second\n\n"), 3: (2, 1, "third"), 4: (2, 0, "page 12\nown"), 5: (1, 1, "")}
 
 
+def test_near_lines_are_found_wherever_their_edits_are(spark):
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(6))
+    rows, copies = [], 0
+    for n in (9, 10, 19, 20, 35, 50, 120):
+        for _ in range(30):
+            line = [word() for _ in range(n)]
+            near = list(line)
+            for at in r.sample(range(n), n // 10):
+                near[at] = word()
+            longer = [*line[: n // 2], word(), *line[n // 2 :]]
+            far = list(line)
+            for at in r.sample(range(n), n // 10 + 1):
+                far[at] = word()
+            other = {"near": near, "longer": longer, "far": far}
+            kind = r.choice(list(other))
+            copies += kind != "far"
+            rows += [(len(rows), " ".join(line), False), (len(rows) + 1, " ".join(other[kind]), kind != "far")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, near boolean")).collect()
+    assert copies > 100 and {x.doc_id: x.n_removed == 1 for x in found} == {i: near for i, _, near in rows}
+
+
 def test_sentence_pieces_equal_the_library_and_come_back(documents, texts):
     import sentencepiece
 
