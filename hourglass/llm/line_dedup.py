@@ -1,7 +1,7 @@
 """Removal of lines that occur again, word for word or nearly so, anywhere in the corpus.
 
-Lines are compared without case, punctuation, spacing or the values of digits (ASCII). An edit of a word breaks two pairs of neighbouring words
-at most. So where all pairs have one order and each line is listed under the first of its own, one more than its edits can break, any two lines
+Lines are compared without case, punctuation or spacing (ASCII); numbers count, as rows of a table may differ in nothing else. An edit of a word
+breaks two pairs of neighbouring words at most. So where all pairs have one order and each line is listed under the first of its own, one more than its edits can break, any two lines
 that are near enough meet under a pair. Rare pairs come first, which keeps those lists short. Edit similarity over words decides.
 """
 
@@ -26,7 +26,6 @@ _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
-_PLAIN[ord("0") : ord("9") + 1] = ord("0")
 
 _FIELDS = "doc_id long, line int, key long, codes string"
 

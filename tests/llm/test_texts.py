@@ -139,9 +139,9 @@ def test_passages_equal_a_count_of_all_strings(documents, texts):
 
 def test_lines_keep_their_first_occurrence(spark):
     long = "the quick brown fox jumps over the lazy dog near the river bank today"
-    rows = [(1, f"{long}\nfirst\n\n"), (2, f"{long.upper()}!!\nsecond\n\n"), (3, f"{long.replace('lazy', 'sleepy')}\nthird"), (4, "page 12\nown"), (5, "Page 73")]
+    rows = [(1, f"{long}\nfirst\n\n"), (2, f"{long.upper()}!!\nsecond\n\n"), (3, f"{long.replace('lazy', 'sleepy')}\nthird"), (4, "page 12\nown"), (5, "Page 73\nPAGE: 12")]
     found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: (3, 0, rows[0][1]), 2: (3, 1, "second\n\n"), 3: (2, 1, "third"), 4: (2, 0, "page 12\nown"), 5: (1, 1, "")}
+    assert found == {1: (3, 0, rows[0][1]), 2: (3, 1, "second\n\n"), 3: (2, 1, "third"), 4: (2, 0, "page 12\nown"), 5: (2, 1, "Page 73\n")}
 
 
 def test_near_lines_are_found_wherever_their_edits_are(spark):
