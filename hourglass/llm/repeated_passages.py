@@ -2,13 +2,15 @@
 
 Every window of bytes has an anchor that depends on its content alone, so equal windows meet under equal anchors, wherever their documents lie. Runs
 of windows with one anchor are counted; a run whose very text occurs again is repeated as it stands. Where
-different texts share an anchor, suffix arrays over them tell which of their windows are repeated.
+different texts share an anchor, suffix arrays over them tell which of their windows are repeated. The texts of a frequent anchor are
+first dealt out by more of what equal windows have in common, so no suffix array has to hold them all.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ _BYTE = mix(np.arange(257, 513, dtype=np.uint64))
 _INVERSE = _U(pow(int(_BASE), -1, 2**64))
 _PLACE = _U(22)  # bits for a place within a run of windows
 
+_PIECE = "anchor long, digest long, windows int, text binary, key long, low int, high int, offset int"
+
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """The hash of the ``GRAM`` bytes from each byte on."""
@@ -51,14 +55,19 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def anchor_places(grams: np.ndarray, length: int) -> np.ndarray:
+    """Where the anchor of each window is: its gram with the least hash, the first of equal ones."""
+    ranked = (grams & ~_U((1 << int(_PLACE)) - 1)) | np.arange(len(grams), dtype=np.uint64)
+    return (sliding_minimum(ranked, length - GRAM + 1) & _U((1 << int(_PLACE)) - 1)).astype(np.int64)
+
+
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, windows, anchor): runs of neighbouring windows of ``length`` bytes that share their anchor.
 
-    A window's anchor is its gram with the least hash, the first of equal ones: equal windows have equal anchors at equal places.
+    Equal windows have equal anchors at equal places.
     """
     grams = gram_hashes(data)
-    ranked = (grams & ~_U((1 << int(_PLACE)) - 1)) | np.arange(len(grams), dtype=np.uint64)
-    place = (sliding_minimum(ranked, length - GRAM + 1) & _U((1 << int(_PLACE)) - 1)).astype(np.int64)
+    place = anchor_places(grams, length)
     starts = np.flatnonzero(np.diff(place, prepend=-1))
     return starts, np.diff(starts, append=len(place)), grams[place[starts]]
 
@@ -113,8 +122,56 @@ def _texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return texts.select("text", "runs").mapInArrow(run, "anchor long, digest long, windows int, text binary")
 
 
-def _sorted_repeats(texts: DataFrame, shards: int, length: int) -> DataFrame:
-    """(anchor, digest, first, windows): stretches of windows of different texts that occur again, by a suffix array per shard."""
+def _halves(pieces: DataFrame, length: int) -> DataFrame:
+    """Each piece as two, by how far into a window the anchor is (``low`` to ``high`` bytes).
+
+    All windows of a half have more than the anchor in common with any equal window: the bytes that every such place of the anchor
+    covers. Their hash is the half's ``key``, so equal windows stay together.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                text, middle = r["text"], (r["low"] + r["high"]) // 2
+                place = int(anchor_places(gram_hashes(np.frombuffer(text, dtype=np.uint8)), length)[0])
+                for low, high in ((r["low"], middle), (middle + 1, r["high"])):
+                    first, last = max(0, place - high), min(r["windows"] - 1, place - low)
+                    if low <= high and first <= last:
+                        common = hashlib.blake2b(text[place - low : place - high + length] + bytes(f"{low} {high}", "ascii"), digest_size=8).digest()
+                        half = {"key": int.from_bytes(common, "little", signed=True), "low": low, "high": high, "offset": r["offset"] + first}
+                        rows.append({**r, **half, "windows": last - first + 1, "text": text[first : last + length]})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    schema = pa.schema([(f.split()[0], kinds[f.split()[1]]) for f in _PIECE.split(", ")])
+    return pieces.select(schema.names).mapInArrow(run, _PIECE)
+
+
+def _frequent_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """The same as ``_sorted_repeats`` for texts of anchors that have more than a shard's bytes."""
+    whole = {"key": F.col("anchor"), "low": F.lit(0), "high": F.lit(length - GRAM), "offset": F.lit(0)}
+    large, found = texts.withColumns(whole), []
+    for _ in range((length - GRAM).bit_length()):
+        pieces = _halves(large, length).checkpoint()
+        bytes_ = pieces.groupBy("key").agg(F.sum(F.length("text")).alias("bytes"))
+        over = bytes_.filter(F.col("bytes") > SHARD_BYTES).select("key").checkpoint()
+        small = pieces.join(over, "key", "left_anti")
+        size = small.agg(F.sum(F.length("text"))).first()[0] or 0
+        found.append(_sorted_repeats(small, 1 + size // SHARD_BYTES, length, "key"))
+        large = pieces.join(over, "key")
+        if over.isEmpty():
+            break
+    # What is still large has been cut to single windows, all equal to the others under their key.
+    found.append(large.select("anchor", "digest", F.col("offset").alias("first"), "windows"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _sorted_repeats(texts: DataFrame, shards: int, length: int, key: str = "anchor") -> DataFrame:
+    """(anchor, digest, first, windows): stretches of windows of different texts that occur again, by a suffix array per shard.
+
+    Texts with one ``key`` share a shard. ``offset``, where there is one, tells how many windows of its run are before a text.
+    """
 
     def search(x: pd.DataFrame) -> pd.DataFrame:
         sizes = x.text.map(len).to_numpy()
@@ -126,11 +183,12 @@ def _sorted_repeats(texts: DataFrame, shards: int, length: int) -> DataFrame:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
         first, last = edges[::2], edges[1::2]
         owner = np.searchsorted(begins, first, side="right") - 1
+        before = x.offset.to_numpy()[owner] if "offset" in x else 0
         return pd.DataFrame(
-            {"anchor": x.anchor.to_numpy()[owner], "digest": x.digest.to_numpy()[owner], "first": first - begins[owner], "windows": last - first}
+            {"anchor": x.anchor.to_numpy()[owner], "digest": x.digest.to_numpy()[owner], "first": first - begins[owner] + before, "windows": last - first}
         )
 
-    groups = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    groups = texts.groupBy(F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard"))
     return groups.applyInPandas(search, "anchor long, digest long, first int, windows int")
 
 
@@ -153,7 +211,12 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     copies = shared.filter("n > 1").select("anchor", "digest", F.lit(0).alias("first"), "windows")
     unlike = shared.filter("texts > 1")
     size = unlike.agg(F.sum(F.col("windows") + length)).first()[0] or 0
-    sorted_ = _sorted_repeats(_texts(documents, unlike, length), 1 + size // SHARD_BYTES, length)
+    frequent = unlike.groupBy("anchor").agg(F.sum(F.col("windows") + length).alias("bytes")).filter(F.col("bytes") > SHARD_BYTES).select("anchor").checkpoint()
+    if frequent.isEmpty():
+        sorted_ = _sorted_repeats(_texts(documents, unlike, length), 1 + size // SHARD_BYTES, length)
+    else:
+        rest, large = (_texts(documents, unlike.join(frequent, "anchor", how), length) for how in ("left_anti", "left_semi"))
+        sorted_ = _sorted_repeats(rest, 1 + size // SHARD_BYTES, length).unionByName(_frequent_repeats(large, length))
     once = unlike.filter("n = 1").select("anchor", "digest")
     repeats = copies.unionByName(sorted_.join(once, ["anchor", "digest"], "left_semi"))
 

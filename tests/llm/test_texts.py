@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hourglass.llm import repeated_passages
 from hourglass.llm.language import detect_languages
 from hourglass.llm.language_model import score_documents
 from hourglass.llm.line_dedup import drop_repeated_lines
@@ -123,7 +124,7 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(sets[i]), c, c == i) for i, c in component.items()}
 
 
-def test_passages_equal_a_count_of_all_strings(documents, texts):
+def assert_passages_equal_a_count_of_all_strings(documents, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[i : i + 200] for b in raw.values() for i in range(len(b) - 199))
     for r in cut_repeats(documents).collect():
@@ -137,6 +138,28 @@ def test_passages_equal_a_count_of_all_strings(documents, texts):
         assert hashlib.sha256(r.kept).digest() == hashlib.sha256(kept).digest()
 
 
+def test_passages_equal_a_count_of_all_strings(documents, texts):
+    assert_passages_equal_a_count_of_all_strings(documents, texts)
+
+
+def test_a_frequent_phrase_does_not_fill_one_suffix_array(spark, monkeypatch):
+    r = random.Random(9)
+    letters = lambda n: "".join(r.choice("abcdefghijklmnop") for _ in range(n))
+    phrase, left, right = letters(230), letters(90), letters(90)
+    cuts = [phrase[60:120], phrase[20:180], phrase[10:209], phrase, left + phrase[60:120], phrase[60:120] + right, left + phrase[60:120] + right]
+    texts = {i: letters(250) + cuts[i % len(cuts)] + letters(250) for i in range(210)}
+    sizes, search = [], repeated_passages._sorted_repeats
+
+    def measured(texts, shards, length, *key):
+        sizes.extend(x.n for x in texts.groupBy(*(key or ["anchor"])).agg(F.sum(F.length("text")).alias("n")).collect())
+        return search(texts, shards, length, *key)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(repeated_passages, "_sorted_repeats", measured)
+    assert_passages_equal_a_count_of_all_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+    assert 0 < max(sizes) <= 4000
+
+
 def test_lines_keep_their_first_occurrence(spark):
     long = "the quick brown fox jumps over the lazy dog near the river bank today"
     rows = [(1, f"{long}\nfirst\n\n"), (2, f"{long.upper()}!!\nsecond\n\n"), (3, f"{long.replace('lazy', 'sleepy')}\nthird"), (4, "page 12\nown"), (5, "Page 73\nPAGE: 12")]
