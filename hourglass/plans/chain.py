@@ -293,6 +293,48 @@ def balance_requests(accounts: DataFrame, clock_rows: DataFrame) -> DataFrame:
     )
 
 
+REQUEST_COLUMNS = ["contract", "method", "arg", "target_time", "block"]
+
+
+def hourly_requests(products: DataFrame, farm_functions: DataFrame, clock_rows: DataFrame) -> DataFrame:
+    """Supply reads of every token and pool, and farm reads of every pool until its last day, at each hour's block."""
+    open_end = F.lit(dt.date(9999, 12, 31))
+    tokens = clean_products(products).where(F.col("product_type").isin("HRC20", "LP") & F.col("address").isNotNull())
+    reads = tokens.select(chain_key("network").alias("blockchain"), F.col("address").alias("contract"),
+                          F.lit(TOTAL_SUPPLY).alias("method"), F.lit(None).cast("string").alias("arg"),
+                          open_end.alias("last_day"))
+    farms_ = farm_methods(products, farm_functions)
+    for role, arg in (("pool_info", hex_arg("pid")), ("total_alloc", F.lit(None)), ("emission", F.lit(None))):
+        reads = reads.unionByName(farms_.where(F.col(role).isNotNull()).select(
+            chain_key("network").alias("blockchain"), F.col("masterchef_address").alias("contract"),
+            F.col(role).alias("method"), arg.cast("string").alias("arg"),
+            F.coalesce("lp_end_day", open_end).alias("last_day")))
+    reads = reads.groupBy("blockchain", "contract", "method", "arg").agg(F.max("last_day").alias("last_day"))
+    bounds = clock_rows.groupBy("blockchain").agg(F.min("target_date").alias("lo"), F.max("target_date").alias("hi"))
+    last = F.least("last_day", "hi")
+    days = reads.join(bounds, "blockchain", "inner").where(F.col("lo") <= last).withColumn(
+        "target_date", F.explode(F.sequence("lo", last)))
+    return days.join(clock_rows.withColumn("block", F.col("attempt_block")), ["blockchain", "target_date"],
+                     "inner").select(*REQUEST_COLUMNS)
+
+
+def single_requests(products: DataFrame, farm_functions: DataFrame, clock_rows: DataFrame) -> DataFrame:
+    """Reads whose value stays: decimals of every token at the last hour, each epoch's multiplier at its first."""
+    hour = F.struct("target_time", F.col("attempt_block").alias("block"))
+    last = clock_rows.groupBy("blockchain").agg(F.max(hour).alias("hour"))
+    tokens = clean_products(products).where((F.col("product_type") == "HRC20") & F.col("address").isNotNull())
+    decimals = tokens.select(chain_key("network").alias("blockchain"), F.col("address").alias("contract"),
+                             F.lit(DECIMALS).alias("method"), F.lit(None).cast("string").alias("arg")).distinct()
+    epochs = clock_rows.groupBy("blockchain", epoch_of(F.col("attempt_block")).alias("epoch")).agg(
+        F.min(hour).alias("hour")).select("blockchain", hex_arg("epoch").alias("arg"), "hour")
+    chefs = farm_methods(products, farm_functions).where(F.col("multiplier").isNotNull()).select(
+        chain_key("network").alias("blockchain"), F.col("masterchef_address").alias("contract"),
+        F.col("multiplier").alias("method")).distinct()
+    columns = ["contract", "method", "arg", "hour.*"]
+    return decimals.join(last, "blockchain", "inner").select(*columns).unionByName(
+        chefs.join(epochs, "blockchain", "inner").select(*columns))
+
+
 # ---- curated on-chain facts -------------------------------------------------------------
 
 def supply_facts(supply_rows: DataFrame, assets: DataFrame) -> DataFrame:

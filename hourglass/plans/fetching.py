@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.plans.chain import balance_requests, clock, decode_calls, merged_ranges
+from hourglass.plans.chain import (
+    balance_requests, clock, decode_calls, hourly_requests, merged_ranges, single_requests,
+)
 from hourglass.plans.prices import plan_windows
 from hourglass.functions.keys import chain_key
 from hourglass.sources.fetch import fetch_responses as fetch_responses_remote
@@ -36,8 +38,18 @@ def planned_replies(spark: SparkSession, root: str) -> DataFrame:
         F.col("ticker_src_cat").alias("request_kind"), F.col("ticker_name").alias("entity"),
         F.col("window_start").alias("request_time"), F.col("window_end").alias("request_end"),
         "attempts", F.col("body").alias("reply"), "recorded")
-    calls = balance_requests(read_table(spark, root, "accounts"), clock(read_table(spark, root, "block_headers")))
-    reads = replay_contract_calls(calls, decode_calls(read_table(spark, root, "call_log"))).select(
+    hours = clock(read_table(spark, root, "block_headers"))
+    registries = read_table(spark, root, "products"), read_table(spark, root, "farm_functions")
+    readings = decode_calls(read_table(spark, root, "call_log"))
+    columns = ["contract", "method", "account_address", "target_time"]
+    hourly = balance_requests(read_table(spark, root, "accounts"), hours).select(*columns).unionByName(
+        hourly_requests(*registries, hours).withColumnRenamed("arg", "account_address").select(*columns))
+    single = single_requests(*registries, hours).withColumnRenamed("arg", "account_address").select(*columns)
+    lasting = readings.where(F.col("result_hex").isNotNull()).join(
+        F.broadcast(single.select("contract", "method").distinct()), ["contract", "method"], "left_semi").groupBy(
+        "contract", "method", "arg").agg(*[F.max_by(c, "block").alias(c) for c in ("result_hex", "raw_value")])
+    answered = replay_contract_calls(hourly, readings).unionByName(replay_contract_calls(single, lasting))
+    reads = answered.select(
         F.lit("contract_read").alias("request_kind"),
         F.concat_ws("|", "contract", "method", "account_address").alias("entity"),
         F.col("target_time").alias("request_time"), F.col("target_time").alias("request_end"),

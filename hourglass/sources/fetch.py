@@ -93,12 +93,17 @@ def replay_price_windows(windows: DataFrame, cex_responses: DataFrame, dex_respo
 
 
 def replay_contract_calls(calls: DataFrame, readings: DataFrame) -> DataFrame:
-    """Planned reads joined to decoded recorded reads of the same contract, method, argument and hour."""
+    """Planned reads joined to decoded recorded reads of the same contract, method, argument and hour.
+
+    Readings without a ``target_time`` answer a read of any hour.
+    """
     arg = F.when(F.col("method") == F.lit("0x47bd3718"), F.lit(None).cast("string")).otherwise(
         F.col("account_address"))
-    r = readings.select("contract", "method", "arg", "target_time", "result_hex", "raw_value")
-    return calls.withColumn("arg", arg).join(r, ["contract", "method", "arg", "target_time"], "left").withColumn(
-        "recorded", F.col("result_hex").isNotNull())
+    key = ["contract", "method", "__arg", *(["target_time"] if "target_time" in readings.columns else [])]
+    # Reads without an argument have a null one, which equals no other in a join.
+    r = readings.withColumn("__arg", F.coalesce("arg", F.lit(""))).select(*key, "result_hex", "raw_value")
+    return calls.withColumn("arg", arg).withColumn("__arg", F.coalesce("arg", F.lit(""))).join(r, key, "left").drop(
+        "__arg").withColumn("recorded", F.col("result_hex").isNotNull())
 
 
 NATIVE_BALANCE_METHOD = "hmyv2_getBalanceByBlockNumber"
