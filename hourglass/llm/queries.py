@@ -18,6 +18,8 @@ from hourglass.llm.packing import pack_documents
 from hourglass.llm.repeated_passages import cut_repeats
 from hourglass.llm.sentence_pieces import decode_ids, encode_texts
 from hourglass.llm.sharding import byte_shards
+from hourglass.llm.word_pairs import decode_words, encode_words
+from hourglass.llm.word_runs import collapse_runs
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,3 +98,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the twenty others with the largest inner products."""
     vectors = table(spark, folder, "embeddings")
     return nearest_by_codes(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def word_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-pair ids of every text and the text decoded from them, as a count and digests."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    texts = decode_words(encode_words(table(spark, folder, "documents"), tokenizer), tokenizer)
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of stretches of words that repeat at once, the longest one, and digests of all of them and of the text without repeats."""
+    runs = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = collapse_runs(documents).withColumn("longest", F.array_max(runs))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
