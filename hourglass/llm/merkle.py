@@ -126,8 +126,13 @@ def manifest(documents: DataFrame, claimed: Column | None = None, height: int =
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # keeps the order of sources, null first
     rows = documents.select(tree.alias("tree"), F.col("doc_id").alias("id"), own.alias("leaf"), (own if claimed is None else claimed).alias("claimed"))
     placed = with_positions(rows, ["tree", "id", "leaf"]).drop("before")
+    # Sources meet their rows span by span, so that the rows of a large one spread over many tasks.
+    span = FANOUT**height
     sizes = placed.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("leaves"))
-    leaves = _in_blocks(placed.join(sizes, "tree").withColumn("place", F.col("position") - F.col("first")).drop("position", "first"), height)
+    last = F.col("first") + F.col("leaves") - 1
+    sizes = sizes.withColumn("span", F.explode(F.sequence(F.floor(F.col("first") / span), F.floor(last / span))))
+    met = placed.withColumn("span", F.floor(F.col("position") / span)).join(sizes, ["tree", "span"])
+    leaves = _in_blocks(met.withColumn("place", F.col("position") - F.col("first")).drop("position", "first", "span"), height)
     blocks = _trade(_block_nodes(leaves, height)).withColumnRenamed("node", "subroot")
 
     roots = with_positions(blocks.filter("block = 0").select(F.col("tree").alias("id"), F.col("subroot").alias("leaf")), ["id"])
