@@ -43,3 +43,8 @@ def word_value(hex_col: Column, word: Column | int) -> Column:
     """Value of a chosen word, null when the read carried no data."""
     digits = word_digits(hex_col, word)
     return F.when(has_data(hex_col) & digits.isNotNull(), uint_from_digits(digits))
+
+
+def word_address(hex_col: Column, word: Column | int) -> Column:
+    """The address held by a chosen word: its last 40 hex digits, lower-cased."""
+    return F.concat(F.lit("0x"), F.lower(F.right(word_digits(hex_col, word), F.lit(40))))

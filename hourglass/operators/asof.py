@@ -26,12 +26,20 @@ def target_hours(headers: DataFrame, start: dt.datetime) -> DataFrame:
     )
 
 
+BOUNDS = ["block_before", "block_after", "seconds_between"]
+
+
 def nearest_blocks(headers: DataFrame, targets: DataFrame, tolerance_sec: int = 6) -> DataFrame:
     """Per (blockchain, target_time): the header nearest in time, ties to the lower block.
 
     ``avg_block_time`` is the time between the last header at or before the target
     and the first after it, over their block difference.
     """
+    return nearest_blocks_with_bounds(headers, targets, tolerance_sec).drop(*BOUNDS)
+
+
+def nearest_blocks_with_bounds(headers: DataFrame, targets: DataFrame, tolerance_sec: int = 6) -> DataFrame:
+    """:func:`nearest_blocks` with the last known block at or before the target, the first after it, and the time between them."""
     per_time = headers.select("blockchain", "block", "block_time").distinct().groupBy(
         "blockchain", "block_time"
     ).agg(F.min("block").alias("bmin"), F.max("block").alias("bmax"))
@@ -77,13 +85,12 @@ def nearest_blocks(headers: DataFrame, targets: DataFrame, tolerance_sec: int =
     block = F.when(use_prev, F.col("p.bmin")).otherwise(F.col("n.bmin"))
     when_ = F.when(use_prev, F.col("p.t")).otherwise(F.col("n.t"))
     diff = (F.unix_seconds(when_) - F.unix_seconds("t")).cast("long")
-    rate = F.try_divide(
-        (F.unix_seconds("n.t") - F.unix_seconds("p.t")).cast("double"),
-        (F.col("n.bmin") - F.col("p.bmax")).cast("double"),
-    )
+    between = F.unix_seconds("n.t") - F.unix_seconds("p.t")
+    rate = F.try_divide(between.cast("double"), (F.col("n.bmin") - F.col("p.bmax")).cast("double"))
     return m.select(
         "blockchain", F.col("t").alias("target_time"), F.col("day").alias("target_date"),
         block.alias("attempt_block"), when_.alias("attempt_time"), diff.alias("diff_sec"),
         (diff / F.lit(60.0)).alias("diff_min"), rate.alias("avg_block_time"),
         (F.abs(diff) <= F.lit(tolerance_sec)).alias("within_tolerance"),
+        F.col("p.bmax").alias("block_before"), F.col("n.bmin").alias("block_after"), between.alias("seconds_between"),
     )

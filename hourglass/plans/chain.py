@@ -56,10 +56,15 @@ def head(headers: DataFrame) -> DataFrame:
     )
 
 
+def has_code(code: str) -> F.Column:
+    """A contract is deployed where its code is more than the bare '0x'."""
+    return F.lower(F.trim(code)) != "0x"
+
+
 def first_code(probes: DataFrame) -> DataFrame:
     """First probed block with code per contract, and the last empty probe below it."""
     p = probes.select("blockchain", norm_address("address").alias("address"), "block",
-                      (F.lower(F.trim("code")) != "0x").alias("has_code"))
+                      has_code("code").alias("has_code"))
     first = p.where("has_code").groupBy("blockchain", "address").agg(F.min("block").alias("first_block"))
     empty = p.where(~F.col("has_code")).join(first, ["blockchain", "address"], "inner").where(
         F.col("block") < F.col("first_block")
@@ -180,15 +185,15 @@ def balances(accounts: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def farm_methods(products: DataFrame, farm_functions: DataFrame) -> DataFrame:
-    """Per farmed pool: its masterchef and the selector for each farm role."""
+    """Per farmed pool: its masterchef and the selector for each farm role. The pool index is null if no product row has one."""
     lp = clean_products(products).where(
-        (F.col("product_type") == "LP") & F.col("masterchef_address").isNotNull() & F.col("pid").isNotNull())
+        (F.col("product_type") == "LP") & F.col("masterchef_address").isNotNull())
     fns = farm_functions.select(norm_address("masterchef_address").alias("masterchef_address"),
                                              "network", "fn_desc", "fn_abi")
     roles = fns.groupBy("masterchef_address", "network").agg(
         *[F.max(F.when(F.col("fn_desc") == desc, F.col("fn_abi"))).alias(name) for name, desc in FARM_ROLES.items()])
     return lp.join(roles, ["masterchef_address", "network"], "inner").groupBy("address", "masterchef_address").agg(
-        F.min(F.struct("pid", "network", "lp_end_day", *FARM_ROLES)).alias("p")
+        F.min(F.struct(F.col("pid").isNull().alias("unnumbered"), "pid", "network", "lp_end_day", *FARM_ROLES)).alias("p")
     ).select("address", "masterchef_address", F.col("p.pid").alias("pid"), F.col("p.network").alias("network"),
              F.col("p.lp_end_day").alias("lp_end_day"), *[F.col(f"p.{n}").alias(n) for n in FARM_ROLES])
 
@@ -208,7 +213,7 @@ def multipliers(readings: DataFrame) -> DataFrame:
 def farms(products: DataFrame, farm_functions: DataFrame, readings: DataFrame,
           start: int = EPOCH_START, length: int = EPOCH_LENGTH) -> DataFrame:
     """Hourly allocation points, farm-wide total points and emission per block for each pool."""
-    methods = farm_methods(products, farm_functions).withColumn("blockchain", chain_key("network")).withColumn(
+    methods = farm_methods(products, farm_functions).where(F.col("pid").isNotNull()).withColumn("blockchain", chain_key("network")).withColumn(
         "pid_arg", hex_arg("pid")).withColumnRenamed("multiplier", "multiplier_fn")
     r = readings.select("blockchain", F.col("contract").alias("masterchef_address"), "method", "arg",
                         "target_time", "block", "raw_value")
@@ -241,6 +246,27 @@ def farms(products: DataFrame, farm_functions: DataFrame, readings: DataFrame,
     return out.where(keep)
 
 
+def farm_pool_checks(products: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each pool index of the registry or of a farm's own reports, with the pool address that either has for it.
+
+    The farm's latest report counts. ``status`` is 'ok' where both agree, 'mismatch' where they don't, 'unread' for an index that the
+    farm was not asked for, and 'unregistered' for one that only the farm knows.
+    """
+    listed = clean_products(products).where(
+        (F.col("product_type") == "LP") & F.col("masterchef_address").isNotNull() & F.col("pid").isNotNull()).select(
+        "masterchef_address", F.col("pid").cast("long").alias("pid"), F.col("address").alias("registry_address")).distinct()
+    reported = readings.where((F.col("method") == POOL_INFO) & F.col("has_data") & F.col("arg").isNotNull()).select(
+        F.col("contract").alias("masterchef_address"), F.conv(F.regexp_replace("arg", "^0x", ""), 16, 10).cast("long").alias("pid"),
+        "block", "target_time", hexword.word_address(F.col("result_hex"), 1).alias("reported_address"))
+    latest = reported.groupBy("masterchef_address", "pid").agg(
+        F.max(F.struct("block", "target_time", "reported_address")).alias("r")).select(
+        "masterchef_address", "pid", "r.reported_address", "r.block")
+    status = F.when(F.col("block").isNull(), "unread").when(F.col("registry_address").isNull(), "unregistered").when(
+        F.col("registry_address").eqNullSafe(F.col("reported_address")), "ok").otherwise("mismatch")
+    return listed.join(latest, ["masterchef_address", "pid"], "full").select(
+        "masterchef_address", "pid", "registry_address", "reported_address", "block", status.alias("status"))
+
+
 def farm_epoch_table(call_log: DataFrame, farm_functions: DataFrame, readings: DataFrame,
                      start: int = EPOCH_START, length: int = EPOCH_LENGTH) -> DataFrame:
     """Epoch and multiplier in force at every snapshot block of each multiplier farm."""
@@ -293,46 +319,64 @@ def balance_requests(accounts: DataFrame, clock_rows: DataFrame) -> DataFrame:
     )
 
 
-REQUEST_COLUMNS = ["contract", "method", "arg", "target_time", "block"]
+def _word(number: F.Column) -> F.Column:
+    """A non-negative whole number as the 64 hex digits of a call argument."""
+    return F.lpad(F.lower(F.hex(number.cast("long"))), hexword.WORD_DIGITS, "0")
+
 
+def _days_from_code(clock_rows: DataFrame, contracts: DataFrame, first_blocks: DataFrame) -> DataFrame:
+    """(blockchain, address, target_date): each contract's days from the first one that reaches its first block with code.
+
+    Contracts without such a block have all days. The range join meets one row per chain and day, and every pair it forms is a result.
+    """
+    day = Window.partitionBy("blockchain").orderBy("target_date")
+    days = clock_rows.groupBy("blockchain", "target_date").agg(F.max("attempt_block").alias("reached")).withColumn(
+        "reached", F.max("reached").over(day))
+    starts = contracts.select("blockchain", "address").distinct().join(
+        first_blocks.select("blockchain", "address", "first_block"), ["blockchain", "address"], "left")
+    c, d = starts.alias("c"), days.alias("d")
+    on = (F.col("c.blockchain") == F.col("d.blockchain")) & (F.col("d.reached") >= F.coalesce("c.first_block", "d.reached"))
+    return c.join(d, on).select("c.blockchain", "c.address", "d.target_date")
 
-def hourly_requests(products: DataFrame, farm_functions: DataFrame, clock_rows: DataFrame) -> DataFrame:
-    """Supply reads of every token and pool, and farm reads of every pool until its last day, at each hour's block."""
+
+def supply_farm_requests(products: DataFrame, farm_functions: DataFrame, clock_rows: DataFrame, first_blocks: DataFrame) -> DataFrame:
+    """Supply, decimals and farm reads with encoded call data, one row per (contract, data, target_time).
+
+    Every token and pool has its supply read each hour, and a token its decimals at the last one. A farm is read each hour that one of
+    its pools runs, up to the pool's last day: the pool's points, all points, the emission, and the multiplier of the hour's epoch.
+    """
     open_end = F.lit(dt.date(9999, 12, 31))
-    tokens = clean_products(products).where(F.col("product_type").isin("HRC20", "LP") & F.col("address").isNotNull())
-    reads = tokens.select(chain_key("network").alias("blockchain"), F.col("address").alias("contract"),
-                          F.lit(TOTAL_SUPPLY).alias("method"), F.lit(None).cast("string").alias("arg"),
-                          open_end.alias("last_day"))
-    farms_ = farm_methods(products, farm_functions)
-    for role, arg in (("pool_info", hex_arg("pid")), ("total_alloc", F.lit(None)), ("emission", F.lit(None))):
-        reads = reads.unionByName(farms_.where(F.col(role).isNotNull()).select(
-            chain_key("network").alias("blockchain"), F.col("masterchef_address").alias("contract"),
-            F.col(role).alias("method"), arg.cast("string").alias("arg"),
-            F.coalesce("lp_end_day", open_end).alias("last_day")))
-    reads = reads.groupBy("blockchain", "contract", "method", "arg").agg(F.max("last_day").alias("last_day"))
-    bounds = clock_rows.groupBy("blockchain").agg(F.min("target_date").alias("lo"), F.max("target_date").alias("hi"))
-    last = F.least("last_day", "hi")
-    days = reads.join(bounds, "blockchain", "inner").where(F.col("lo") <= last).withColumn(
-        "target_date", F.explode(F.sequence("lo", last)))
-    return days.join(clock_rows.withColumn("block", F.col("attempt_block")), ["blockchain", "target_date"],
-                     "inner").select(*REQUEST_COLUMNS)
-
-
-def single_requests(products: DataFrame, farm_functions: DataFrame, clock_rows: DataFrame) -> DataFrame:
-    """Reads whose value stays: decimals of every token at the last hour, each epoch's multiplier at its first."""
-    hour = F.struct("target_time", F.col("attempt_block").alias("block"))
-    last = clock_rows.groupBy("blockchain").agg(F.max(hour).alias("hour"))
-    tokens = clean_products(products).where((F.col("product_type") == "HRC20") & F.col("address").isNotNull())
-    decimals = tokens.select(chain_key("network").alias("blockchain"), F.col("address").alias("contract"),
-                             F.lit(DECIMALS).alias("method"), F.lit(None).cast("string").alias("arg")).distinct()
-    epochs = clock_rows.groupBy("blockchain", epoch_of(F.col("attempt_block")).alias("epoch")).agg(
-        F.min(hour).alias("hour")).select("blockchain", hex_arg("epoch").alias("arg"), "hour")
-    chefs = farm_methods(products, farm_functions).where(F.col("multiplier").isNotNull()).select(
-        chain_key("network").alias("blockchain"), F.col("masterchef_address").alias("contract"),
-        F.col("multiplier").alias("method")).distinct()
-    columns = ["contract", "method", "arg", "hour.*"]
-    return decimals.join(last, "blockchain", "inner").select(*columns).unionByName(
-        chefs.join(epochs, "blockchain", "inner").select(*columns))
+    clean = clean_products(products).withColumn("blockchain", chain_key("network"))
+    hours = clock_rows.select("blockchain", "target_date", "target_time", F.col("attempt_block").alias("block"))
+    tokens = clean.where(F.col("product_type").isin("HRC20", "LP") & F.col("address").isNotNull()
+                         & ~F.coalesce(F.col("friendly_alias") == "tricrypto", F.lit(False)))
+    pools = farm_methods(products, farm_functions).where(F.col("pid").isNotNull()).drop("lp_end_day").withColumn(
+        "blockchain", chain_key("network"))
+    ends = clean.where(F.col("product_type") == "LP").groupBy("address", "masterchef_address").agg(
+        F.max(F.coalesce("lp_end_day", open_end)).alias("last_day"))
+    days = _days_from_code(clock_rows, tokens.select("blockchain", "address").unionByName(pools.select("blockchain", "address")), first_blocks)
+
+    token_days = tokens.groupBy("blockchain", "address").agg(F.max((F.col("product_type") == "HRC20").cast("int")).alias("is_token")).join(
+        days, ["blockchain", "address"])
+    last = clock_rows.groupBy("blockchain").agg(F.max("target_time").alias("last_hour"))
+    none = F.lit(None).cast("long")
+    call = lambda method, number: F.struct(method.alias("method"), number.cast("long").alias("number"))
+    supply_calls = F.array_compact(F.array(
+        call(F.lit(TOTAL_SUPPLY), none),
+        F.when((F.col("is_token") == 1) & (F.col("target_time") == F.col("last_hour")), call(F.lit(DECIMALS), none))))
+    reads = token_days.join(hours, ["blockchain", "target_date"]).join(last, "blockchain").select(
+        F.col("address").alias("contract"), "target_time", "block", F.explode(supply_calls).alias("call"))
+
+    pool_hours = pools.join(ends, ["address", "masterchef_address"]).join(days, ["blockchain", "address"]).where(
+        F.col("target_date") <= F.col("last_day")).join(hours, ["blockchain", "target_date"])
+    farm_calls = F.array(call(F.col("pool_info"), F.col("pid")), call(F.col("total_alloc"), none), call(F.col("emission"), none),
+                         call(F.col("multiplier"), epoch_of(F.col("block"))))
+    reads = reads.unionByName(pool_hours.select(
+        F.col("masterchef_address").alias("contract"), "target_time", "block", F.explode(farm_calls).alias("call")))
+    number = F.col("call.number")
+    data = F.concat("call.method", F.coalesce(_word(number), F.lit("")))
+    return reads.where(F.col("call.method").isNotNull()).groupBy("contract", "target_time", data.alias("data")).agg(
+        F.min("call.method").alias("method"), F.min(hex_arg(number)).alias("arg"), F.min("block").alias("block"))
 
 
 # ---- curated on-chain facts -------------------------------------------------------------
@@ -425,7 +469,8 @@ def snapshot_balances(spark: SparkSession, root: str) -> DataFrame:
     return _balances(spark, root).select(*BALANCE_COLUMNS)
 
 
-def _farms(spark: SparkSession, root: str) -> DataFrame:
+def farm_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly farm readings with each pool's network and last day."""
     return farms(read_table(spark, root, "products"), read_table(spark, root, "farm_functions"),
                  _readings(spark, root))
 
@@ -435,7 +480,12 @@ FARM_COLUMNS = ["address", "masterchef_address", "target_time", "target_date", "
 
 
 def snapshot_farms(spark: SparkSession, root: str) -> DataFrame:
-    return _farms(spark, root).select(*FARM_COLUMNS)
+    return farm_snapshots(spark, root).select(*FARM_COLUMNS)
+
+
+def check_farm_pools(spark: SparkSession, root: str) -> DataFrame:
+    """The registry's pool indexes against the pool address that each farm contract reports."""
+    return farm_pool_checks(read_table(spark, root, "products"), _readings(spark, root))
 
 
 def farm_epochs(spark: SparkSession, root: str) -> DataFrame:
@@ -451,6 +501,13 @@ def plan_contract_calls(spark: SparkSession, root: str) -> DataFrame:
     return balance_requests(read_table(spark, root, "accounts"), block_clock(spark, root))
 
 
+def plan_supply_farm_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Supply, decimals and farm reads, one per contract, call and hour, from each contract's first day with code."""
+    planned = supply_farm_requests(read_table(spark, root, "products"), read_table(spark, root, "farm_functions"),
+                                   block_clock(spark, root), first_code_block(spark, root))
+    return planned.select("contract", "method", "data", "target_time", "block")
+
+
 def resolve_farm_methods(spark: SparkSession, root: str) -> DataFrame:
     return farm_methods(read_table(spark, root, "products"), read_table(spark, root, "farm_functions")).select(
         "address", "masterchef_address", "pid", *FARM_ROLES)
@@ -473,4 +530,4 @@ def fact_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_lp(spark: SparkSession, root: str) -> DataFrame:
     accounts = read_table(spark, root, "accounts")
-    return lp_facts(_farms(spark, root), dim_account(accounts, _assets(spark, root)))
+    return lp_facts(farm_snapshots(spark, root), dim_account(accounts, _assets(spark, root)))

@@ -131,6 +131,42 @@ def score(w: DataFrame, mom: DataFrame, cov: DataFrame) -> DataFrame:
     return out.withColumn("sr", F.try_divide(F.col("avg_rtn"), F.col("sd_rtn")))
 
 
+def backtest(slots: DataFrame, imputed: DataFrame) -> DataFrame:
+    """Each candidate portfolio held over its universe's dates with constant weights: total gain, worst day and deepest fall.
+
+    An asset's returns travel as one array, so a portfolio meets as many rows as it has assets, not one per asset and day. Portfolios
+    with an asset that has no returns have only their number of days.
+    """
+    s = slots.dropDuplicates(["universe_id", "combo_id", "slot"])
+    held = s.groupBy("universe_id", "combo_id", "asset").agg(F.count(F.lit(1)).alias("k"))
+    series = imputed.groupBy("universe_id", "asset").agg(F.array_sort(F.collect_list(F.struct("date", "rtn"))).alias("xs"))
+    parts = held.join(series, ["universe_id", "asset"], "left").groupBy("universe_id", "combo_id").agg(
+        F.array_sort(F.collect_list(F.struct("asset", "k", "xs"))).alias("parts"), F.sum("k").alias("n_slots"),
+        (F.count("xs") == F.count(F.lit(1))).alias("whole"))
+    universes = imputed.groupBy("universe_id").agg(F.countDistinct("date").alias("days"))
+    slices = _slices(parts)
+    salted = _salted(parts, slices, "combo_id").join(_replicated(universes, slices), ["universe_id", "__salt"], "left")
+    # Every asset of a universe has the same dates, so the arrays align.
+    daily = F.transform(F.col("parts")[0]["xs"], lambda x, i: F.struct(x["date"].alias("date"), (F.aggregate(
+        "parts", F.lit(0.0), lambda total, p: total + p["k"] * F.get(p["xs"], i)["rtn"]) / F.col("n_slots")).alias("rtn")))
+    days = salted.select("universe_id", "combo_id", F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+                         F.when(F.col("whole"), daily).alias("daily"))
+    start = F.struct(F.lit(1.0).alias("value"), F.lit(1.0).alias("peak"), F.lit(0.0).alias("fall"), F.lit(None).cast("date").alias("trough"))
+
+    def hold(state: F.Column, day: F.Column) -> F.Column:
+        value = state["value"] * (1 + day["rtn"])
+        peak = F.greatest(state["peak"], value)
+        fall = 1 - value / peak
+        deeper = fall > state["fall"]
+        return F.struct(value.alias("value"), peak.alias("peak"), F.when(deeper, fall).otherwise(state["fall"]).alias("fall"),
+                        F.when(deeper, day["date"]).otherwise(state["trough"]).alias("trough"))
+
+    return days.withColumn("end", F.aggregate("daily", start, hold)).select(
+        "universe_id", "combo_id", "days", (F.col("end.value") - 1).alias("total_rtn"),
+        F.array_min(F.transform("daily", lambda d: d["rtn"])).alias("worst_rtn"), F.col("end.fall").alias("max_drawdown"),
+        F.col("end.trough").alias("trough_date"))
+
+
 ship_by_value(_frontier)
 
 
@@ -182,6 +218,11 @@ def score_portfolios(spark: SparkSession, root: str) -> DataFrame:
     return score(combo_weights(spark, root), moments(imp), covariance(imp))
 
 
+def backtest_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Total gain, worst day and deepest fall of every candidate portfolio over its universe's daily returns."""
+    return backtest(read_table(spark, root, "portfolio_slots"), _imputed(spark, root))
+
+
 def efficient_frontier(spark: SparkSession, root: str) -> DataFrame:
     imp = _imputed(spark, root)
     return efficient(moments(imp), covariance(imp))

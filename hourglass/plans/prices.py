@@ -195,7 +195,7 @@ def vwap_inputs(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: Dat
     leg_assets = assets.where(plain).select("dim_asset_id", "asset_short_name")
     lp_pools = clean_accounts(accounts).where(F.col("account_type") == "LP").select(
         F.col("account_address").alias("source_ticker")).distinct()
-    cols = ["datetime", "asset_short_name", "dim_interval_id", "quote_type",
+    cols = ["datetime", "asset_short_name", "dim_interval_id", "quote_type", "source_ticker",
             "o", "h", "l", "c", "v", "qav", "num_trades"]
     return cex.join(cex_assets, "dim_asset_id", "inner").select(*cols).unionByName(
         dex.where(F.col("leg").isin("base", "quote"))
@@ -216,6 +216,20 @@ def vwap(cex: DataFrame, dex: DataFrame, assets: DataFrame, accounts: DataFrame)
     )
 
 
+def spreads(rows: DataFrame) -> DataFrame:
+    """Lowest and highest close of each hour and symbol that at least two venues priced; the first venue by name where several tie."""
+    priced = rows.where(F.col("c") > 0).groupBy("datetime", "asset_short_name", "source_ticker").agg(
+        F.min("c").alias("lo"), F.max("c").alias("hi"))
+    low = F.min(F.struct(F.col("lo").alias("c"), "source_ticker"))
+    # The least of the negated prices is the highest price, with the same rule for ties.
+    high = F.min(F.struct((-F.col("hi")).alias("c"), "source_ticker"))
+    return priced.groupBy("datetime", "asset_short_name").agg(
+        low.alias("low"), high.alias("high"), F.count(F.lit(1)).alias("venues")).where("venues > 1").select(
+        "datetime", "asset_short_name", F.col("low.c").alias("low"), F.col("low.source_ticker").alias("low_ticker"),
+        (-F.col("high.c")).alias("high"), F.col("high.source_ticker").alias("high_ticker"),
+        (-F.col("high.c") / F.col("low.c") - 1).alias("spread"), "venues")
+
+
 def last_bars(prices: DataFrame) -> DataFrame:
     """Rows at the latest bar time of each day and asset; ties (several sources) all kept."""
     w = Window.partitionBy("date", "dim_asset_id").orderBy(F.col("datetime").desc())
@@ -306,8 +320,8 @@ def fact_dex_prices(spark: SparkSession, root: str) -> DataFrame:
     return dex_facts(load_raw_dex_bars(spark, root), read_table(spark, root, "tickers"), assets, intervals)
 
 
-def vwap_prices(spark: SparkSession, root: str, stable_only: bool = False) -> DataFrame:
-    """Cross-venue hourly VWAP per symbol; ``stable_only`` leaves out tickers quoted in anything but a dollar stable."""
+def _price_facts(spark: SparkSession, root: str, stable_only: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exchange and pool facts and the asset dimension; ``stable_only`` leaves out tickers quoted in anything but a dollar stable."""
     assets, intervals = _dims(spark, root)
     tickers = read_table(spark, root, "tickers")
     bars = load_raw_cex_bars(spark, root)
@@ -315,11 +329,28 @@ def vwap_prices(spark: SparkSession, root: str, stable_only: bool = False) -> Da
         other = tickers.where((F.col("ticker_src_cat") == "cex") & (F.col("direct_to_stable") == 0))
         other = other.select(F.lower("ticker_name").alias("__t")).distinct()
         bars = bars.join(other, F.lower("ticker") == F.col("__t"), "left_anti")
-    cex = cex_facts(bars, assets, intervals)
-    dex = dex_facts(load_raw_dex_bars(spark, root), tickers, assets, intervals)
+    return cex_facts(bars, assets, intervals), dex_facts(load_raw_dex_bars(spark, root), tickers, assets, intervals), assets
+
+
+def vwap_prices(spark: SparkSession, root: str, stable_only: bool = False) -> DataFrame:
+    """Cross-venue hourly VWAP per symbol; ``stable_only`` leaves out tickers quoted in anything but a dollar stable."""
+    cex, dex, assets = _price_facts(spark, root, stable_only)
     return vwap(cex, dex, assets, read_table(spark, root, "accounts"))
 
 
+def venue_spreads(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and symbol with several venues, where it was cheapest and dearest in dollars, and how far apart."""
+    cex, dex, assets = _price_facts(spark, root, stable_only=True)
+    return spreads(_hourly(vwap_inputs(cex, dex, assets, read_table(spark, root, "accounts")), _dims(spark, root)[1]))
+
+
+def dollar_prices(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, target_time, price): hourly dollar price per symbol, from dollar-quoted tickers and pools; hours without one left out."""
+    hourly = _hourly(vwap_prices(spark, root, stable_only=True), _dims(spark, root)[1])
+    return hourly.where(F.col("c").isNotNull()).select(
+        F.col("asset_short_name").alias("symbol"), F.col("datetime").alias("target_time"), F.col("c").alias("price"))
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Daily simple return of every priced symbol, from its last hourly dollar close of each day.
 

@@ -10,7 +10,7 @@ plan to recorded replies instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,49 +61,45 @@ def price_window_requests(windows: DataFrame, tickers: DataFrame, cex_url: str,
                     url.alias("url"), F.lit(None).cast("string").alias("payload"))
 
 
-def contract_call_requests(calls: DataFrame, node_url: str, rpc_method: str = "hmyv2_call") -> DataFrame:
+def contract_call_requests(calls: DataFrame, node_url: str | None, rpc_method: str = "hmyv2_call") -> DataFrame:
     """JSON-RPC bodies for planned contract reads (``contract``, ``data``, ``block``)."""
     call = F.struct(F.col("contract").alias("to"), F.col("data").alias("data"))
     body = F.format_string('{"jsonrpc":"2.0","method":"%s","params":[%s,%s],"id":1}',
                            F.lit(rpc_method), F.to_json(call),
                            F.coalesce(F.col("block").cast("string"), F.lit('"latest"')))
-    return calls.withColumn("url", F.lit(node_url)).withColumn("payload", body)
+    return calls.withColumn("url", F.lit(node_url).cast("string")).withColumn("payload", body)
 
 
 def replay_price_windows(windows: DataFrame, cex_responses: DataFrame, dex_responses: DataFrame) -> DataFrame:
-    """Planned windows joined to the latest recorded reply of each recorded window they overlap.
+    """One row per recorded reply to a planned ticker or pool, and one per planned window that no reply touches.
 
-    A planned window with no recorded reply keeps one row with ``recorded`` false.
-    The join is on the entity; an entity has one window per 14 days of its span.
+    Of replies to the same window the latest counts. ``recorded`` is false for windows still to be fetched.
     """
-    rec = latest_fetch(
-        cex_responses.select(F.col("ticker").alias("entity"), "window_start", "window_end", "fetched_at",
-                             "request_id", "body", "error", "attempts").unionByName(
-            dex_responses.select(F.lower("pool_address").alias("entity"), "window_start", "window_end",
-                                 "fetched_at", "request_id", "body", "error", "attempts")),
-        ["entity", "window_start"], ["window_end", "body", "error", "attempts", "fetched_at"])
-    rec = rec.select("entity", F.col("window_start").alias("rec_start"), F.col("window_end").alias("rec_end"),
-                     "body", "error", "attempts", "fetched_at")
-    key = F.when(F.col("ticker_src_cat") == "dex", F.lower("ticker_name")).otherwise(F.col("ticker_name"))
-    w = windows.withColumn("entity", key)
-    overlap = (F.col("rec_start") <= F.col("window_end")) & (F.col("rec_end") >= F.col("window_start"))
-    return w.join(rec, (w["entity"] == rec["entity"]) & overlap, "left").select(
-        *windows.columns, "rec_start", "body", "error", "attempts", "fetched_at",
-        F.col("fetched_at").isNotNull().alias("recorded"))
+    columns = ["window_start", "window_end", "fetched_at", "request_id", "body", "error", "attempts"]
+    replies = cex_responses.select(F.lit("cex").alias("kind"), F.col("ticker").alias("entity"), *columns).unionByName(
+        dex_responses.select(F.lit("dex").alias("kind"), F.lower("pool_address").alias("entity"), *columns))
+    payload = ["window_end", "body", "error", "attempts"]
+    name = F.when(F.col("ticker_src_cat") == "dex", F.lower("ticker_name")).otherwise(F.col("ticker_name"))
+    planned = windows.select(F.col("ticker_src_cat").alias("kind"), name.alias("entity"), "window_start", "window_end").distinct()
+    answered = latest_fetch(replies, ["kind", "entity", "window_start"], payload).join(
+        planned.select("kind", "entity").distinct(), ["kind", "entity"], "left_semi")
+    p, r = planned.alias("p"), answered.alias("r")
+    overlap = ((F.col("p.kind") == F.col("r.kind")) & (F.col("p.entity") == F.col("r.entity"))
+               & (F.col("r.window_start") <= F.col("p.window_end")) & (F.col("r.window_end") >= F.col("p.window_start")))
+    return answered.withColumn("recorded", F.lit(True)).unionByName(
+        p.join(r, overlap, "left_anti").withColumn("recorded", F.lit(False)), allowMissingColumns=True)
 
 
 def replay_contract_calls(calls: DataFrame, readings: DataFrame) -> DataFrame:
-    """Planned reads joined to decoded recorded reads of the same contract, method, argument and hour.
+    """Planned reads (``contract, method, arg, target_time``) with the recorded result of the same read, if any.
 
     Readings without a ``target_time`` answer a read of any hour.
     """
-    arg = F.when(F.col("method") == F.lit("0x47bd3718"), F.lit(None).cast("string")).otherwise(
-        F.col("account_address"))
     key = ["contract", "method", "__arg", *(["target_time"] if "target_time" in readings.columns else [])]
     # Reads without an argument have a null one, which equals no other in a join.
-    r = readings.withColumn("__arg", F.coalesce("arg", F.lit(""))).select(*key, "result_hex", "raw_value")
-    return calls.withColumn("arg", arg).withColumn("__arg", F.coalesce("arg", F.lit(""))).join(r, key, "left").drop(
-        "__arg").withColumn("recorded", F.col("result_hex").isNotNull())
+    r = readings.withColumn("__arg", F.coalesce("arg", F.lit(""))).select(*key, "result_hex")
+    return calls.withColumn("__arg", F.coalesce("arg", F.lit(""))).join(r, key, "left").drop("__arg").withColumn(
+        "recorded", F.col("result_hex").isNotNull())
 
 
 NATIVE_BALANCE_METHOD = "hmyv2_getBalanceByBlockNumber"
@@ -185,6 +181,18 @@ def block_requests(blocks: DataFrame, node_url: str | None = None) -> DataFrame:
     return blocks.select("blockchain", "block", F.lit(node_url).cast("string").alias("url"), body.alias("payload"))
 
 
+def code_requests(probes: DataFrame, node_url: str | None = None) -> DataFrame:
+    """Code-at-a-block reads (``blockchain, address, block``) as JSON-RPC request rows."""
+    body = F.format_string('{"jsonrpc":"2.0","method":"hmyv2_getCode","params":["%s",%d],"id":1}', F.col("address"), F.col("block"))
+    return probes.select("blockchain", "address", "block", F.lit(node_url).cast("string").alias("url"), body.alias("payload"))
+
+
+def parse_code(replies: DataFrame) -> DataFrame:
+    """Code replies ``{"result": "0x..."}`` -> ``blockchain, address, block, code``; replies without a result give no row."""
+    code = F.get_json_object("body", "$.result")
+    return replies.select("blockchain", "address", "block", code.alias("code")).where(F.col("code").isNotNull())
+
+
 def parse_native_balances(replies: DataFrame, decimals: int = NATIVE_DECIMALS) -> DataFrame:
     """Replies ``{"result": n}`` -> native-coin balance in whole coins; no reply gives null."""
     return replies.select("blockchain", "account_address", "target_time", "target_date", "block",
@@ -192,66 +200,22 @@ def parse_native_balances(replies: DataFrame, decimals: int = NATIVE_DECIMALS) -
                           F.col("body").isNotNull().alias("answered"), "error")
 
 
-def history_page_requests(addresses: DataFrame, page: int, node_url: str, page_size: int = 1000) -> DataFrame:
-    """One transaction-history page request per address."""
+def history_page_requests(pages: DataFrame, node_url: str | None, page_size: int = 1000) -> DataFrame:
+    """Transaction-history page reads (``blockchain, address, page_index``) as JSON-RPC request rows."""
     body = F.format_string(
         '{"jsonrpc":"2.0","method":"%s","params":[{"address":"%s","pageIndex":%d,'
         '"pageSize":%d,"fullTx":true,"txType":"ALL","order":"DESC"}],"id":1}',
-        F.lit(HISTORY_METHOD), F.col("account_address"), F.lit(page), F.lit(page_size))
-    return addresses.select("account_address", F.lit(page).alias("page"), F.lit(node_url).alias("url"),
-                            body.alias("payload"))
+        F.lit(HISTORY_METHOD), F.col("address"), F.col("page_index"), F.lit(page_size))
+    return pages.select("blockchain", "address", "page_index", F.lit(page_size).alias("page_size"),
+                        F.lit(node_url).cast("string").alias("url"), body.alias("payload"))
 
 
 def parse_history(replies: DataFrame, tx_schema: T.DataType = TX_SCHEMA) -> DataFrame:
-    """Pages -> one row per (address, page, position) transaction, typed by ``tx_schema``."""
+    """Pages (``blockchain, address, page_index, body``) -> one row per transaction, typed by ``tx_schema`` in ``tx``."""
     txs = F.from_json(F.get_json_object("body", "$.result.transactions"), T.ArrayType(tx_schema))
-    return replies.select("account_address", "page", F.posexplode(txs).alias("pos", "tx"))
+    return replies.select("blockchain", "address", "page_index", F.posexplode(txs).alias("pos", "tx"))
 
 
-def pages_a_pager_reads(pages: DataFrame, page_size: int) -> DataFrame:
-    """The recorded pages a pager would read: page 0, then page k + 1 while page k was full.
-
-    ``pages`` has ``account_address, page, body``. A page is full when it holds
-    ``page_size`` transactions; a missing or short page ends that address's history.
-    """
-    n = F.coalesce(F.size(F.from_json(F.get_json_object("body", "$.result.transactions"),
-                                      T.ArrayType(T.StringType()))), F.lit(-1))
-    counted = pages.select("account_address", "page", "body", n.alias("n"))
-    w = Window.partitionBy("account_address").orderBy("page")
-    short_before = F.max((F.col("n") < page_size).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = counted.select("*", (F.row_number().over(w) - 1).alias("expected"),
-                            F.coalesce(short_before, F.lit(0)).alias("short_before"))
-    return marked.where((F.col("page") == F.col("expected")) & (F.col("short_before") == 0)).select(
-        "account_address", "page", "body")
-
-
-def history_rows(pages: DataFrame, page_size: int, tx_schema: T.DataType = TX_SCHEMA) -> DataFrame:
-    """Every transaction of the pages a pager reads, one row per (address, page, position)."""
-    rows = parse_history(pages_a_pager_reads(pages, page_size), tx_schema)
-    fields = [f.name for f in tx_schema.fields] if isinstance(tx_schema, T.StructType) else []
-    return rows.select("account_address", "page", "pos", *[F.col("tx")[f].alias(f) for f in fields])
-
-
-def transaction_history(addresses: DataFrame, transport: remote.Transport, node_url: str,
-                        tx_schema: T.DataType = TX_SCHEMA, page_size: int = 1000,
-                        pause_sec: float = 0.5) -> DataFrame:
-    """Page through every address's full history from a live explorer.
-
-    Each round fetches the next page of the addresses whose previous page was
-    full, until none is. Replies are checkpointed to shared storage as they land,
-    so a retried task never repeats a round's requests.
-    """
-    pending, page, landed = addresses.select("account_address").distinct(), 0, []
-    while True:
-        replies = fetch_responses(history_page_requests(pending, page, node_url, page_size), transport,
-                                  pause_sec=pause_sec).checkpoint(eager=True)
-        landed.append(replies.select("account_address", "page", "body"))
-        counts = parse_history(replies, tx_schema).groupBy("account_address").count()
-        full = counts.where(F.col("count") >= page_size).select("account_address")
-        if full.limit(1).count() == 0:
-            break
-        pending, page = full, page + 1
-    pages = landed[0]
-    for p in landed[1:]:
-        pages = pages.unionByName(p)
-    return history_rows(pages, page_size, tx_schema)
+def transactions_on_page(body: str) -> F.Column:
+    """Number of transactions on a history page; null for a reply without any list of them."""
+    return F.size(F.from_json(F.get_json_object(body, "$.result.transactions"), T.ArrayType(T.StringType())))

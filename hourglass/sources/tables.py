@@ -83,16 +83,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+REGISTRIES = ("tickers", "products", "accounts", "masterchefs", "farm_functions")
+MALFORMED = "_malformed"
+
+
 def read_registry_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """CSV scan of a registry with a header row: empty cell is null, addresses stay text."""
+    """CSV scan of a registry with a header row.
+
+    Quoted cells may hold commas, doubled quotes and line breaks. An empty cell is null; all other text stays as it is, 'NA' and leading
+    zeros included. A row with a wrong number of cells or an unreadable number has its text in ``_malformed``.
+    """
     ensure_utc(spark)
-    return (
-        spark.read.schema(SCHEMAS[kind])
-        .option("header", True)
-        .option("nullValue", "")
-        .option("mode", "PERMISSIVE")
+    schema = T.StructType([*SCHEMAS[kind].fields, T.StructField(MALFORMED, S)])
+    rows = (
+        spark.read.schema(schema)
+        .option("header", True).option("enforceSchema", False).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED)
         .csv(path)
     )
+    # A quoted empty cell reads as an empty text.
+    return rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == S else F.col(f.name) for f in schema])
+
+
+def land_registries(spark: SparkSession, folder: str, target: str) -> None:
+    """Land the CSV registries of ``folder`` as tables in ``target``, a new folder that loads can read.
+
+    Malformed rows go to ``malformed/`` there, with their text.
+    """
+    for name in REGISTRIES:
+        rows = read_registry_csv(spark, f"{folder}/{name}.csv", name)
+        rows.where(F.col(MALFORMED).isNull()).drop(MALFORMED).write.parquet(f"{target}/{name}.parquet")
+        rows.where(F.col(MALFORMED).isNotNull()).write.parquet(f"{target}/malformed/{name}")
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:

@@ -6,52 +6,25 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from hourglass.plans.chain import (
-    BALANCE_OF, DECIMALS, REWARD_MULTIPLIER, TOTAL_BORROWS, TOTAL_SUPPLY, clock, single_requests,
-)
+from hourglass.plans.chain import BALANCE_OF, DECIMALS, TOTAL_BORROWS, TOTAL_SUPPLY
 from hourglass.plans.fetching import fetch_responses
-from hourglass.sources.fetch import native_balance_requests, pages_a_pager_reads, rpc_amount
+from hourglass.sources.fetch import native_balance_requests, rpc_amount
 
 UTC = dt.timezone.utc
 
 
-def _page(n):
-    return json.dumps({"result": {"transactions": [{"hash": f"h{i}"} for i in range(n)]}})
-
-
-def test_pager_reads_until_the_first_short_page(spark):
-    rows = [("a", 0, _page(2)), ("a", 1, _page(2)), ("a", 2, _page(1)), ("a", 3, _page(2)),
-            ("b", 0, _page(2)), ("b", 2, _page(2)),
-            ("c", 0, _page(0)), ("c", 1, _page(2)),
-            ("d", 0, None), ("d", 1, _page(2))]
-    pages = spark.createDataFrame(rows, "account_address string, page int, body string")
-    got = sorted((r.account_address, r.page) for r in pages_a_pager_reads(pages, 2).collect())
-    assert got == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("c", 0), ("d", 0)]
-
-
 def test_every_kind_of_contract_read_is_planned_and_answered(spark, sf001):
     reads = fetch_responses(spark, sf001).where("request_kind = 'contract_read'").withColumn(
         "method", F.split("entity", "\\|")[1])
     found = {r.method: r for r in reads.groupBy("method").agg(
         F.count("*").alias("n"), F.count_if("recorded").alias("answered"),
         F.countDistinct("entity", "request_time").alias("different")).collect()}
-    # Both pools of this data are in a farm that pays a plain emission per token.
-    farm = {"0x1526fe27": 2400 + 76 * 24, "0x17caf6f1": 2400, "0x4198709a": 2400}
+    # Both pools are in a farm with a plain emission. One has code on days 5 to 76 of its registry range, the other on the last 33 of 100.
+    farm = {"0x1526fe27": (72 + 33) * 24, "0x17caf6f1": 96 * 24, "0x4198709a": 96 * 24}
     assert {TOTAL_SUPPLY, DECIMALS, BALANCE_OF, TOTAL_BORROWS, *farm} == set(found)
     assert all(r.answered for r in found.values()) and {m: found[m].n for m in farm} == farm
     assert all(r.n == r.different for m, r in found.items() if m not in (BALANCE_OF, TOTAL_BORROWS))
-    assert found[DECIMALS].n == 5 and found[TOTAL_SUPPLY].n == 7 * 2400
-
-
-def test_each_epoch_of_a_multiplier_farm_is_read_once(spark, sf001):
-    table = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
-    farm = "0x9708d4739ae3b9905efd4673132d64c0a59ee4d0"
-    products = table("products").withColumn("masterchef_address", F.when(F.col("product_type") == "LP", F.lit(farm)))
-    planned = single_requests(products, table("farm_functions"), clock(table("block_headers"))).where(
-        F.col("method") == REWARD_MULTIPLIER)
-    args = [r.arg for r in planned.collect()]
-    logged = {r.arg for r in table("call_log").where(F.col("method") == REWARD_MULTIPLIER).collect()}
-    assert len(args) == len(set(args)) and set(args) == logged
+    assert found[DECIMALS].n == 5 and found[TOTAL_SUPPLY].n == 5 * 2400 + (96 + 33) * 24
 
 
 def test_rpc_amount_reads_hex_of_any_width_and_decimals(spark):
