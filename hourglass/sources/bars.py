@@ -126,6 +126,15 @@ def dex_bars(responses: DataFrame) -> DataFrame:
     return latest_fetch(clustered, ["pool_address", "open_date", "timestamp"], payload).select(*DEX_BAR_COLUMNS)
 
 
+def _has_cex_bar(parsed: Column) -> Column:
+    return F.exists(parsed, lambda b: (F.size(b) == len(CEX_FIELDS)) & b[0].try_cast("long").isNotNull())
+
+
+def _has_dex_bar(parsed: Column) -> Column:
+    start_ms = F.unix_millis("window_start")
+    return F.exists(parsed["bars"], lambda b: b["timestamp"].isNotNull() & (b["timestamp"] >= start_ms))
+
+
 FAILED_COLUMNS = ("source", "request_id", "entity", "window_start", "window_end", "reason", "error", "attempts")
 
 
@@ -144,11 +153,10 @@ def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFr
         "window_start", "window_end", "error", "attempts",
         F.from_json("body", CEX_BODY).alias("parsed"),
     )
-    cex_bar = F.exists("parsed", lambda b: (F.size(b) == len(CEX_FIELDS)) & b[0].try_cast("long").isNotNull())
     cex = cex.withColumn(
         "reason",
         F.when(F.col("parsed").isNull(), "error").when(F.size("parsed") == 0, "empty")
-        .when(~cex_bar, "error"),
+        .when(~_has_cex_bar(F.col("parsed")), "error"),
     )
     dex = dex_responses.select(
         F.lit("dex").alias("source"), "request_id", F.col("pool_address").alias("entity"),
@@ -156,22 +164,20 @@ def failed_fetches(cex_responses: DataFrame, dex_responses: DataFrame) -> DataFr
         # A body that is no JSON at all parses to a struct of nulls, so it is told apart here.
         F.when(F.get_json_object("body", "$").isNotNull(), F.from_json("body", DEX_BODY)).alias("parsed"),
     )
-    start_ms = F.unix_millis("window_start")
-    dex_bar = F.exists("parsed.bars", lambda b: b["timestamp"].isNotNull() & (b["timestamp"] >= start_ms))
     dex = dex.withColumn(
         "reason",
-        F.when(F.col("parsed").isNull(), "error").when(~F.coalesce(dex_bar, F.lit(False)), "empty"),
+        F.when(F.col("parsed").isNull(), "error").when(~F.coalesce(_has_dex_bar(F.col("parsed")), F.lit(False)), "empty"),
     )
     cols = list(FAILED_COLUMNS)
     return cex.select(*cols).unionByName(dex.select(*cols)).where(F.col("reason").isNotNull())
 
 
 def covered_days(responses: DataFrame, entity: str) -> DataFrame:
-    """(entity, open_date) of every day in the window of a reply that parsed as bars, empty ones included."""
-    good = F.get_json_object("body", "$[0]").isNotNull() | F.get_json_object("body", "$.bars").isNotNull()
+    """(entity, open_date) of every day in the window of a reply that gave usable bars; no other reply may replace stored days."""
+    cex = entity == "ticker"
+    good = _has_cex_bar(F.from_json("body", CEX_BODY)) if cex else _has_dex_bar(F.from_json("body", DEX_BODY))
     days = F.sequence(F.to_date("window_start"), F.to_date("window_end"))
-    name = F.col(entity) if entity == "ticker" else F.lower(entity)
-    return responses.where(good).select(name.alias(entity), F.explode(days).alias("open_date")).distinct()
+    return responses.where(good).select((F.col(entity) if cex else norm_address(entity)).alias(entity), F.explode(days).alias("open_date")).distinct()
 
 
 def latest_bar_time(bars: DataFrame) -> DataFrame:
