@@ -15,9 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.session import ensure_utc, fresh_folder, shared_dir
+from hourglass.session import ensure_utc, fresh_folder
 from hourglass.sources import bars as landing
-from hourglass.sources.sinks import overwrite_partitions, path_exists, read_saved
+from hourglass.sources.sinks import overwrite_partitions, path_exists, read_saved, write_partitioned
 from hourglass.sources.tables import SCHEMAS
 
 
@@ -45,6 +45,8 @@ def merge_by_key(spark: SparkSession, target: str, rows: DataFrame, key: list[st
     """
     days = [r[0] for r in rows.select(day).distinct().collect()]
     if not days:
+        if not path_exists(spark, target):
+            write_partitioned(rows.limit(0), target, [day])
         return []
     if path_exists(spark, target):
         stored = read_saved(spark, target).where(F.col(day).isin(days))
@@ -57,9 +59,9 @@ def merge_by_key(spark: SparkSession, target: str, rows: DataFrame, key: list[st
     return days
 
 
-def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
+    q = stream.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
     q.awaitTermination()
 
@@ -100,6 +102,7 @@ def land_call_stream(spark: SparkSession, stream: DataFrame, target: str, checkp
     run_until_caught_up(stream, on_batch, checkpoint)
 
 
-def stream_folder(spark: SparkSession, name: str, base: str | None = None) -> dict[str, str]:
-    root = fresh_folder(spark, name, base or shared_dir(spark))
+def stream_folder(spark: SparkSession, name: str, folder: str | None = None) -> dict[str, str]:
+    """Places of a stream's table and progress. A given folder is resumed; without one, the stream starts anew in the shared folder."""
+    root = folder.rstrip("/") if folder else fresh_folder(spark, name)
     return {"table": f"{root}/table", "checkpoint": f"{root}/checkpoint", "aux": f"{root}/aux"}
