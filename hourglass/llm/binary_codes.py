@@ -16,7 +16,7 @@ from hourglass.llm.vectors import best_of_blocks, finite, matrix, same_width, to
 
 BLOCK = 8192
 ERROR = 4.0
-_SET_BITS = np.array([bin(x).count("1") for x in range(256)], dtype=np.uint8)
+TOGETHER = 64  # queries estimated at once
 
 
 def rotation(width: int, seed: int = 7) -> np.ndarray:
@@ -38,25 +38,14 @@ class Codes:
         aligned = np.abs(turned).sum(axis=1) / np.sqrt(self.width)
         self.cosines = np.where(self.lengths > 0, aligned / np.where(self.lengths > 0, self.lengths, 1), 1)
 
-    def bounds(self, query: np.ndarray, levels: int = 4) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated inner products of the query with all rows, and how far they may be off.
-
-        The turned query is rounded to ``levels`` bits, so its product with a code is a sum of bit counts.
-        """
-        turned = query @ self.turn
-        low, high = turned.min(initial=0), turned.max(initial=0)
-        step = (high - low) / (2**levels - 1) or 1.0
-        rounded = np.round((turned - low) / step).astype(np.uint8)
-        count = np.zeros(len(self.bits))
-        for level in range(levels):
-            plane = np.packbits((rounded >> level) & 1)
-            count += _SET_BITS[self.bits & plane].sum(axis=1, dtype=np.int64) * 2.0**level
-        ones = _SET_BITS[self.bits].sum(axis=1, dtype=np.int64)
-        total = low * len(turned) + step * rounded.sum()
-        code = (2 * (low * ones + step * count) - total) / np.sqrt(self.width)
-        length = np.sqrt(query @ query)
-        spread = np.sqrt(np.maximum(1 - self.cosines**2, 0) / max(self.width - 1, 1)) * ERROR * length + step
-        return query @ self.centre + self.lengths * code / self.cosines, self.lengths * spread / self.cosines
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated inner products of each query with all rows, and how far they may be off."""
+        signs = np.unpackbits(self.bits, axis=1, count=self.turn.shape[1]).astype(np.float32) * 2 - 1
+        code = (queries @ self.turn).astype(np.float32) @ signs.T / np.sqrt(self.width)
+        scale = (self.lengths / self.cosines).astype(np.float32)
+        spread = scale * np.sqrt(np.maximum(1 - self.cosines**2, 0) / max(self.width - 1, 1)) * ERROR + 1e-5 * scale
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        return (queries @ self.centre)[:, None] + scale * code, lengths[:, None] * spread
 
 
 def nearest_by_codes(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -71,15 +60,14 @@ def nearest_by_codes(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
         ids, query_ids = c.vec_id.to_numpy(), q.vec_id.to_numpy()
         a, b = same_width(matrix(q.embedding), matrix(c.embedding))
         codes, found = Codes(b), []
-        for i in range(len(a)):
-            estimate, error = codes.bounds(a[i])
-            other = ids != query_ids[i]
+        for first in range(0, len(a), TOGETHER):
+            part = a[first : first + TOGETHER]
+            estimate, error = codes.bounds(part)
+            other = ids != query_ids[first : first + TOGETHER, None]
             lower = np.where(other, estimate - error, -np.inf)
-            beat = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-            rows = np.flatnonzero(other & (estimate + error >= beat))
-            scores = (b[rows] * a[i]).sum(axis=1)
-            good = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(good), i), ids[rows[good]], scores[good]))
+            beat = np.partition(lower, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+            i, rows = np.nonzero(other & (estimate + error >= beat))
+            found.append((first + i, ids[rows], (b[rows] * part[i]).sum(axis=1)))
         return top_rows(query_ids, *(np.concatenate(x) for x in zip(*found, strict=True)), k)
 
     proper = lambda df: finite(df).filter(F.exists("embedding", lambda v: v != 0)).dropDuplicates(["vec_id"])
