@@ -203,10 +203,13 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
     folder = fresh_folder(spark, "passage-runs")
     _runs(documents, length).write.parquet(folder)
-    runs = spark.read.schema("anchor long, digest long, doc_id long, start long, windows int").parquet(folder)
+    every = spark.read.schema("anchor long, digest long, doc_id long, start long, windows int").parquet(folder)
+    # Most anchors occur once, and such a run can't be repeated. Anchors are counted alone, so that only the others' runs travel on.
+    again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    runs = every.join(again, "anchor", "left_semi").checkpoint()
 
     texts = runs.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
-    anchors = texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.sum("n").alias("n_all")).filter("n_all > 1")
+    anchors = texts.groupBy("anchor").agg(F.count("*").alias("texts"))
     shared = texts.join(anchors, "anchor").select("anchor", "digest", "n", "texts", "one.*").checkpoint()
     copies = shared.filter("n > 1").select("anchor", "digest", F.lit(0).alias("first"), "windows")
     unlike = shared.filter("texts > 1")
