@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from hourglass.llm.vectors import best_of_blocks, finite, matrix, same_width, top_rows
 
 BLOCK = 8192
-ERROR = 4.0
+ERROR = 1.5  # deviations; one vector in some 80 true neighbours was beyond in a test with 64 components
+FIRST = 4
 TOGETHER = 64  # queries estimated at once
 
 
@@ -48,6 +49,11 @@ class Codes:
         return (queries @ self.centre)[:, None] + scale * code, lengths[:, None] * spread
 
 
+def _kth(scores: np.ndarray, k: int) -> float:
+    """The k-th highest score; without so many, the lowest bound that keeps all but excluded rows."""
+    return np.partition(scores, -k)[-k] if len(scores) >= k else np.finfo(np.float64).min
+
+
 def nearest_by_codes(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` largest inner products found, ties to the smaller vec_id.
 
@@ -62,12 +68,17 @@ def nearest_by_codes(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
         codes, found = Codes(b), []
         for first in range(0, len(a), TOGETHER):
             part = a[first : first + TOGETHER]
-            estimate, error = codes.bounds(part)
-            other = ids != query_ids[first : first + TOGETHER, None]
-            lower = np.where(other, estimate - error, -np.inf)
-            beat = np.partition(lower, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
-            i, rows = np.nonzero(other & (estimate + error >= beat))
-            found.append((first + i, ids[rows], (b[rows] * part[i]).sum(axis=1)))
+            estimates, errors = codes.bounds(part)
+            for i, (estimate, error) in enumerate(zip(estimates, errors, strict=True), start=first):
+                estimate[ids == query_ids[i]] = -np.inf
+                # The best by estimate are multiplied out first. Others need a bound that reaches the k-th best of them.
+                likely = np.argpartition(estimate, -FIRST * k)[-FIRST * k :] if len(ids) > FIRST * k else np.arange(len(ids))
+                rows = np.flatnonzero(estimate + error >= _kth(b[likely[estimate[likely] > -np.inf]] @ a[i], k))
+                products = b[rows] @ a[i]
+                rows = rows[products >= _kth(products, k) - 1e-9 * (1 + np.abs(products).max(initial=0))]
+                scores = (b[rows] * a[i]).sum(axis=1)  # equal vectors get equal scores, as ties need
+                good = np.lexsort((ids[rows], -scores))[:k]
+                found.append((np.full(len(good), i), ids[rows[good]], scores[good]))
         return top_rows(query_ids, *(np.concatenate(x) for x in zip(*found, strict=True)), k)
 
     proper = lambda df: finite(df).filter(F.exists("embedding", lambda v: v != 0)).dropDuplicates(["vec_id"])
