@@ -15,10 +15,10 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 from hourglass.llm.suffix_array import longest_repeats
 from hourglass.llm.textbytes import mix, powers, text_slices
 from hourglass.session import fresh_folder
@@ -105,6 +105,22 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, "anchor long, digest long, doc_id long, start long, windows int")
 
 
+def _packed(documents: DataFrame) -> DataFrame:
+    """(doc_id, text): UTF-8 texts compressed better than a shuffle does it, as they are most of what is sent. Null is empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(t or b"") for t in texts], pa.binary())], ["doc_id", "text"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, text binary")
+
+
+def _unpacked(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
+
+
 def _texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(anchor, digest, windows, text) of the wanted runs."""
 
@@ -112,13 +128,14 @@ def _texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 64):
                 rows = []
-                for text, runs in zip(*(batch.column(k).slice(first, 64).to_pylist() for k in (0, 1)), strict=True):
+                for packed, runs in zip(*(batch.column(k).slice(first, 64).to_pylist() for k in (0, 1)), strict=True):
+                    text = _unpacked(packed)
                     rows += [{**r, "text": text[r["start"] : r["start"] + r["windows"] + length - 1]} for r in runs]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("windows", pa.int32()), ("text", pa.binary())])
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows")).alias("runs"))
-    texts = documents.select("doc_id", F.encode("text", "utf-8").alias("text")).join(by_document, "doc_id")
+    texts = _packed(documents).join(by_document, "doc_id")
     return texts.select("text", "runs").mapInArrow(run, "anchor long, digest long, windows int, text binary")
 
 
@@ -208,18 +225,20 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     again = every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     runs = every.join(again, "anchor", "left_semi").checkpoint()
 
-    texts = runs.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
-    anchors = texts.groupBy("anchor").agg(F.count("*").alias("texts"))
-    shared = texts.join(anchors, "anchor").select("anchor", "digest", "n", "texts", "one.*").checkpoint()
+    kinds = runs.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("texts"))
+    shared = kinds.join(anchors, "anchor").select("anchor", "digest", "n", "texts", "one.*").checkpoint()
     copies = shared.filter("n > 1").select("anchor", "digest", F.lit(0).alias("first"), "windows")
     unlike = shared.filter("texts > 1")
     size = unlike.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     frequent = unlike.groupBy("anchor").agg(F.sum(F.col("windows") + length).alias("bytes")).filter(F.col("bytes") > SHARD_BYTES).select("anchor").checkpoint()
-    if frequent.isEmpty():
-        sorted_ = _sorted_repeats(_texts(documents, unlike, length), 1 + size // SHARD_BYTES, length)
-    else:
-        rest, large = (_texts(documents, unlike.join(frequent, "anchor", how), length) for how in ("left_anti", "left_semi"))
-        sorted_ = _sorted_repeats(rest, 1 + size // SHARD_BYTES, length).unionByName(_frequent_repeats(large, length))
+    # Texts are cut out once, as each time would send all documents around again.
+    pieces = fresh_folder(spark, "passage-texts")
+    _texts(documents, unlike, length).write.parquet(pieces)
+    texts = spark.read.schema("anchor long, digest long, windows int, text binary").parquet(pieces)
+    sorted_ = _sorted_repeats(texts.join(frequent, "anchor", "left_anti"), 1 + size // SHARD_BYTES, length)
+    if not frequent.isEmpty():
+        sorted_ = sorted_.unionByName(_frequent_repeats(texts.join(frequent, "anchor", "left_semi"), length))
     once = unlike.filter("n = 1").select("anchor", "digest")
     repeats = copies.unionByName(sorted_.join(once, ["anchor", "digest"], "left_semi"))
 
@@ -233,7 +252,8 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             rows = []
-            for doc_id, text, found in zip(x.doc_id, x.text, x.spans, strict=True):
+            for doc_id, packed, found in zip(x.doc_id, x.text, x.spans, strict=True):
+                text = _unpacked(packed)
                 if found is None:
                     rows.append((doc_id, len(text), 0, 0, text))
                     continue
@@ -248,5 +268,4 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                 rows.append((doc_id, len(text), removed, n, b"".join([*kept, text[end:]])))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = documents.select("doc_id", F.coalesce(F.encode("text", "utf-8"), F.lit(b"")).alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _packed(documents).join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
