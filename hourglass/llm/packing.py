@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -29,13 +30,28 @@ SLACK = 256
 #: How texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that the split pattern can't take, as it tries every length of them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+END_OF_TEXT = "<|endoftext|>"
+
 
 @cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of byte-pair ranks, read once per worker. No text counts as a special token."""
+    """The tokenizer of a file of byte-pair ranks, read once per worker. Its one special token has the number after the last rank."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text. A long run of white space is merged by itself; its last character goes with the word after it, as the pattern has it."""
+    found, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [tokenizer.encode_to_numpy(text[start : run.start()], allowed_special="all"), tokenizer._encode_single_piece(text[run.start() : end])]
+        start = end
+    return np.concatenate([*found, tokenizer.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -47,14 +63,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = encoder(tokenizer).encode_to_numpy
+        ranks = encoder(tokenizer)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part, rows = batch.slice(first, 256), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encode(text or "").astype("<u4").tobytes() + end
+                    ids = encode(ranks, text or "").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

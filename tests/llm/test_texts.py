@@ -15,7 +15,7 @@ from hourglass.llm.language import detect_languages
 from hourglass.llm.language_model import score_documents
 from hourglass.llm.line_dedup import drop_repeated_lines
 from hourglass.llm.near_duplicates import near_duplicate_groups
-from hourglass.llm.packing import pack_documents, plan_packing
+from hourglass.llm.packing import encode, encoder, pack_documents, plan_packing
 from hourglass.llm.repeated_passages import cut_repeats
 from hourglass.llm.sentence_pieces import decode_ids, encode_texts
 from hourglass.llm.sharding import byte_shards
@@ -82,7 +82,6 @@ def test_packing_keeps_every_token_in_order(documents, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SAME_TOKENIZER)
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(documents, TOKENIZER, 256).toPandas()
     for doc_id, text in texts.items():
         ids = b"".join(i.to_bytes(4, "little") for i in [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0])
@@ -95,6 +94,14 @@ def test_packing_keeps_every_token_in_order(documents, texts):
     assert ends.max() <= 256 and (placed.offset == ends - placed.length).all()
 
 
+@pytest.mark.parametrize("text", [
+    " " * 1_200_000, "a" + " " * 1_000_000 + "b", "a\n" + "\t" * 60_000 + " b <|endoftext|>" + " " * 50_000, "x<|endoftext|> y", "\u3000" * 60_000 + "!", ""])
+def test_ids_of_long_white_space_and_special_tokens_equal_the_library(text):
+    from tokenizers import Tokenizer
+
+    assert encode(encoder(TOKENIZER), text).tolist() == Tokenizer.from_file(SAME_TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_packing_plans_come_near_the_fewest_possible(seed):
     r = random.Random(seed)
