@@ -62,6 +62,16 @@ class Pieces:
             self.ends[word] = ([(word, np.inf), *until(left)], [(word, np.inf), *until(right)])
         return parts
 
+    def merge_marks(self, count: int) -> list[str]:
+        """The same as ``merge`` for a run of marks. All its merges rank alike, so the first neighbours that can merge always do."""
+        parts: list[str] = []
+        for _ in range(count):
+            parts.append(MARK)
+            while len(parts) > 1 and parts[-2] + parts[-1] in self.rank:
+                last = parts.pop()
+                parts[-1] += last
+        return parts
+
     def side_by_side(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces as they are: no part at the seam is merged across before it is merged within its piece."""
         key = (left, right)
@@ -107,7 +117,7 @@ class Pieces:
             pieces = split[core] if core else []
             if len(word) > len(core):  # further marks merge among themselves, with the core's own if that stands alone
                 alone = pieces[:1] == [MARK]
-                pieces = self.merge(MARK * (len(word) - len(core) + alone)) + pieces[alone:]
+                pieces = self.merge_marks(len(word) - len(core) + alone) + pieces[alone:]
             ids = [i for p in pieces for i in ((self.ids[p],) if p in self.ids else (self.byte_ids[b] for b in p.encode()))]
             self.known[word] = np.array(ids, dtype=np.int32).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), dtype=np.int32) for row in rows]

@@ -17,7 +17,7 @@ from hourglass.llm.line_dedup import drop_repeated_lines
 from hourglass.llm.near_duplicates import near_duplicate_groups
 from hourglass.llm.packing import encode, encoder, pack_documents, plan_packing
 from hourglass.llm.repeated_passages import cut_repeats
-from hourglass.llm.sentence_pieces import decode_ids, encode_texts
+from hourglass.llm.sentence_pieces import Pieces, decode_ids, encode_texts
 from hourglass.llm.sharding import byte_shards
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -102,6 +102,14 @@ def test_ids_of_long_white_space_and_special_tokens_equal_the_library(text):
     assert encode(encoder(TOKENIZER), text).tolist() == Tokenizer.from_file(SAME_TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_of_long_runs_of_spaces_equal_the_library():
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    texts = [a + " " * n + b for n in (*range(1, 70), 200_000) for a, b in (("", ""), ("x", "y"))]
+    assert [ids.tolist() for ids in Pieces(PIECES).encode(texts)] == library.encode(texts)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_packing_plans_come_near_the_fewest_possible(seed):
     r = random.Random(seed)
