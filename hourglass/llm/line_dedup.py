@@ -8,6 +8,7 @@ that are near enough meet under a pair. Rare pairs come first, which keeps those
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.components import link_in_blocks, link_through_buckets, shared_counts
+from hourglass.llm.components import link_in_blocks, link_through_buckets
 from hourglass.llm.textbytes import mix, powers, text_slices, word_hashes
 from hourglass.session import fresh_folder
 
 RARITY_BITS = 18
 RARITY_SAMPLE = 8
+COMPARED = 1 << 21
 
 _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -136,29 +138,51 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def _word_pairs(codes: str) -> np.ndarray:
-    words = np.frombuffer(codes.encode("utf-16-le"), dtype="<u2").astype(np.uint32)
-    return np.unique(words[:-1] << 16 | words[1:])
+def _pair_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(line, pair) of the distinct pairs of neighbouring words of each line; a line of one word or none stands as one pair."""
+    lengths = np.array([len(x) for x in lines])
+    words = np.frombuffer("".join(lines).encode("utf-16-le"), dtype="<u2").astype(np.int64)
+    line = np.repeat(np.arange(len(lines)), lengths)
+    inside, short = np.flatnonzero(line[1:] == line[:-1]), np.flatnonzero(lengths < 2)
+    alone = np.array([ord(lines[i] or "\0") for i in short.tolist()], dtype=np.int64)
+    found = np.unique(np.concatenate([line[inside] << 32 | words[inside] << 16 | words[inside + 1], short << 32 | alone]))
+    return found >> 32, found & 0xFFFFFFFF
 
 
 def near_lines(members: pd.DataFrame, probes: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """For each probe, one link to each other component among the members that has a line near it.
 
-    An edit breaks two pairs of neighbouring words at most, so only lines that share enough of them are compared.
+    An edit breaks two pairs of neighbouring words at most, so only lines that share enough of them are compared. ``percent`` is 80 or more.
     """
-    sets = [_word_pairs(c) for c in members.codes]
-    shared, sizes, lengths = shared_counts(sets), np.array([len(s) for s in sets]), members.codes.str.len().to_numpy()
-    nodes, components, lines = members.node.tolist(), members.component.to_numpy(), members.codes.tolist()
+    lines, others = members.codes.tolist(), probes.codes.tolist()
+    owner, pair = _pair_sets(lines)
+    probe, wanted = _pair_sets(others)
+    sizes, probe_sizes = np.bincount(owner, minlength=len(lines)), np.bincount(probe, minlength=len(others))
+    lengths, probe_lengths = np.array([len(x) for x in lines]), np.array([len(x) for x in others])
+    components, probe_components = members.component.to_numpy(), probes.component.to_numpy()
+    nodes, probe_nodes = members.node.tolist(), probes.node.tolist()
+    order = np.argsort(pair, kind="stable")
+    owner, pair = owner[order], pair[order]
+    low, high = np.searchsorted(pair, wanted, "left"), np.searchsorted(pair, wanted, "right")
+    work = np.cumsum(np.bincount(probe, high - low, minlength=len(others)) + len(lines)) // COMPARED
+    cuts = [0, *(np.flatnonzero(np.diff(work)) + 1).tolist(), len(others)]
     found = []
-    for node, component, codes in zip(probes.node, probes.component, probes.codes, strict=True):
-        pairs = _word_pairs(codes)
-        both, most = shared(pairs), (100 - percent) * np.maximum(lengths, len(codes)) // 100
-        near = (both >= np.maximum(sizes, len(pairs)) - 2 * most) & (abs(lengths - len(codes)) <= most) & (components != component)
-        near, joined = np.flatnonzero(near), set()
-        for i in near[np.argsort(-both[near], kind="stable")].tolist():
-            if components[i] not in joined and edit_distance(codes, lines[i]) <= most[i]:
-                joined.add(components[i])
-                found.append((node, nodes[i]))
+    for first, end in pairwise(cuts):
+        part = slice(*np.searchsorted(probe, [first, end]))
+        n, start = (high - low)[part], low[part]
+        hits = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(np.repeat(probe[part] - first, n) * len(lines) + owner[hits], minlength=1)
+        cells = np.flatnonzero(both)
+        both, a, b = both[cells], cells // len(lines) + first, cells % len(lines)
+        most = (100 - percent) * np.maximum(probe_lengths[a], lengths[b]) // 100
+        near = (both >= np.maximum(probe_sizes[a], sizes[b]) - 2 * most) & (abs(probe_lengths[a] - lengths[b]) <= most) & (probe_components[a] != components[b])
+        near = np.flatnonzero(near)
+        near = near[np.lexsort((-both[near], a[near]))]
+        joined = set()
+        for i, j, edits in zip(a[near].tolist(), b[near].tolist(), most[near].tolist(), strict=True):
+            if (i, components[j]) not in joined and edit_distance(others[i], lines[j]) <= edits:
+                joined.add((i, components[j]))
+                found.append((probe_nodes[i], nodes[j]))
     return found
 
 
@@ -181,7 +205,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
 
     editable = lines.filter(F.char_length("codes") * (100 - percent) >= percent)  # shorter lines are near equal ones alone
     codes = editable.groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
-    members = _buckets(codes, percent).checkpoint()
+    members = _buckets(codes, percent)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))
