@@ -65,9 +65,9 @@ def link_in_blocks(mixed: DataFrame, contents: DataFrame, compare: Callable[[pd.
 
     ``mixed`` has (bucket, node, component) and ``contents`` what to compare of each node. A node outside the largest
     component of its bucket is held against that component, once for all their common buckets, and against the bucket's
-    other such nodes. Both go block by block, so a task has at most two blocks of contents however large a component or
-    bucket is. ``compare`` takes two blocks, members and probes, and returns for each probe a link to every other
-    component among the members that it has one to.
+    other such nodes. Both go block by block, so a task has a few blocks of contents at most, however large a component or
+    bucket is. Most groups are far smaller than a block, and many of those are compared together. ``compare`` takes members
+    and probes, and returns for each probe a link to every other component among the members that it has one to.
     """
 
     def run(x: pd.DataFrame) -> pd.DataFrame:
@@ -92,7 +92,11 @@ def link_in_blocks(mixed: DataFrame, contents: DataFrame, compare: Callable[[pd.
     shape = rows.groupBy("group").agg(
         F.greatest(F.ceil(F.count_if(~F.col("probe")) / BLOCK), F.lit(1)).cast("int").alias("blocks"),
         F.greatest(F.ceil(F.count_if("probe") / BLOCK), F.lit(1)).cast("int").alias("probe_blocks"),
+        (F.count("*") <= BLOCK // 8).alias("small"),
     )
+    count = mixed.count()
+    together = count // BLOCK + 1
+    block = F.when(F.col("small"), F.pmod(F.xxhash64("group"), F.lit(together))).otherwise(F.xxhash64("group", "i", "j"))
     place = F.xxhash64("node")
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     one = lambda n: F.array(F.pmod(place, F.col(n)).cast("int"))
@@ -100,9 +104,11 @@ def link_in_blocks(mixed: DataFrame, contents: DataFrame, compare: Callable[[pd.
         rows.join(shape, "group")
         .withColumn("i", F.explode(F.when(F.col("probe"), every("blocks")).otherwise(one("blocks"))))
         .withColumn("j", F.explode(F.when(F.col("probe"), one("probe_blocks")).otherwise(every("probe_blocks"))))
-        .select("group", "i", "j", "probe", "node", "component")
+        .select(block.alias("block"), "probe", "node", "component")
     )
-    return dealt.join(contents, "node").groupBy("group", "i", "j").applyInPandas(run, "a long, b long").distinct()
+    # The rows are few bytes but much work, so their number of tasks doesn't follow from their size.
+    tasks = min(together, max(mixed.sparkSession.sparkContext.defaultParallelism, count // (64 * BLOCK)))
+    return dealt.join(contents, "node").repartition(tasks, "block").groupBy("block").applyInPandas(run, "a long, b long").distinct()
 
 
 def link_through_buckets(
