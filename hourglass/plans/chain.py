@@ -11,6 +11,7 @@ from hourglass.functions import hexword
 from hourglass.functions.keys import chain_key, hex_arg, norm_address
 from hourglass.operators.asof import nearest_blocks, target_hours
 from hourglass.plans.dimensions import dim_account, dim_asset
+from hourglass.session import spread
 from hourglass.sources.tables import clean_accounts, clean_products, read_table
 
 UTC = dt.timezone.utc
@@ -86,6 +87,8 @@ def decode_calls(call_log: DataFrame) -> DataFrame:
         "target_time", "call_id", "block", "result_hex",
     )
     pick = F.max(F.struct(F.col("result_hex").isNotNull().alias("ok"), "call_id", "block", "result_hex"))
+    if not call_log.isStreaming:  # nearly every read has a key of its own, so grouping before the shuffle would only sort
+        c = spread(c, call_log.count(), *READING_KEY[:4])  # a read's hours stay together and pack well
     g = c.groupBy(*READING_KEY).agg(pick.alias("p"))
     hexcol = F.col("p.result_hex")
     word = F.when(F.col("method") == POOL_INFO, F.lit(2)).otherwise(F.lit(1))
