@@ -350,7 +350,7 @@ def supply_farm_requests(products: DataFrame, farm_functions: DataFrame, clock_r
     """
     open_end = F.lit(dt.date(9999, 12, 31))
     clean = clean_products(products).withColumn("blockchain", chain_key("network"))
-    hours = clock_rows.select("blockchain", "target_date", "target_time", F.col("attempt_block").alias("block"))
+    hours = F.broadcast(clock_rows.select("blockchain", "target_date", "target_time", F.col("attempt_block").alias("block")))
     tokens = clean.where(F.col("product_type").isin("HRC20", "LP") & F.col("address").isNotNull()
                          & ~F.coalesce(F.col("friendly_alias") == "tricrypto", F.lit(False)))
     pools = farm_methods(products, farm_functions).where(F.col("pid").isNotNull()).drop("lp_end_day").withColumn(
@@ -358,6 +358,9 @@ def supply_farm_requests(products: DataFrame, farm_functions: DataFrame, clock_r
     ends = clean.where(F.col("product_type") == "LP").groupBy("address", "masterchef_address").agg(
         F.max(F.coalesce("lp_end_day", open_end)).alias("last_day"))
     days = _days_from_code(clock_rows, tokens.select("blockchain", "address").unionByName(pools.select("blockchain", "address")), first_blocks)
+    # A few rows per contract become one or more an hour.
+    most = products.count() * clock_rows.select("target_time").distinct().count()
+    days = spread(days, most, "blockchain", "address", "target_date")
 
     token_days = tokens.groupBy("blockchain", "address").agg(F.max((F.col("product_type") == "HRC20").cast("int")).alias("is_token")).join(
         days, ["blockchain", "address"])
@@ -378,7 +381,8 @@ def supply_farm_requests(products: DataFrame, farm_functions: DataFrame, clock_r
         F.col("masterchef_address").alias("contract"), "target_time", "block", F.explode(farm_calls).alias("call")))
     number = F.col("call.number")
     data = F.concat("call.method", F.coalesce(_word(number), F.lit("")))
-    return reads.where(F.col("call.method").isNotNull()).groupBy("contract", "target_time", data.alias("data")).agg(
+    reads = spread(reads.where(F.col("call.method").isNotNull()), most, "contract", "target_time")
+    return reads.groupBy("contract", "target_time", data.alias("data")).agg(
         F.min("call.method").alias("method"), F.min(hex_arg(number)).alias("arg"), F.min("block").alias("block"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourglass import session
 from hourglass.plans import chain
+from hourglass.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -28,3 +29,19 @@ def test_decoded_reads(spark, few_rows_a_task):
     decoded = chain.decode_calls(reads(spark, 1000))
     assert decoded.count() == 1000
     assert largest_task(decoded) < 200
+
+
+def planning_tables(spark, tokens):
+    """One token row each, and a day of hourly blocks."""
+    rows = lambda name, values: spark.createDataFrame([tuple(v.get(f) for f in SCHEMAS[name].names) for v in values], SCHEMAS[name])
+    products = rows("products", [dict(address=f"0x{i:040x}", product_name=f"T{i}", product_short_name=f"T{i}", product_type="HRC20", network="x") for i in range(tokens)])
+    start = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    headers = rows("block_headers", [dict(blockchain="x", block=i, block_time=start + dt.timedelta(hours=i)) for i in range(24)])
+    return products, headers, *(rows(n, []) for n in ("accounts", "farm_functions", "code_probes"))
+
+
+def test_planned_supply_reads(spark, few_rows_a_task):
+    products, headers, _, functions, probes = planning_tables(spark, 40)
+    planned = chain.supply_farm_requests(products, functions, chain.clock(headers), chain.first_code(probes))
+    assert planned.count() == 40 * 25
+    assert largest_task(planned) < 300
