@@ -17,6 +17,7 @@ from hourglass.plans.chain import (
     DECIMALS, REWARD_MULTIPLIER, TOTAL_BORROWS, balance_requests, clock, decode_calls, first_code, merged_ranges, supply_farm_requests,
 )
 from hourglass.plans.prices import AS_OF, plan_windows
+from hourglass.session import spread
 from hourglass.sources import remote
 from hourglass.sources.fetch import (
     contract_call_requests, history_page_requests, latest_replies, native_balance_requests, parse_history, parse_native_balances,
@@ -39,7 +40,9 @@ def contract_calls(accounts: DataFrame, products: DataFrame, farm_functions: Dat
     balances = balance_requests(accounts, hours).withColumn(
         "arg", F.when(F.col("method") != TOTAL_BORROWS, F.col("account_address")))
     supplies = supply_farm_requests(products, farm_functions, hours, first_code(probes))
-    return balances.select(*CALL_COLUMNS).unionByName(supplies.select(*CALL_COLUMNS)).dropDuplicates(["contract", "data", "target_time"])
+    calls = balances.select(*CALL_COLUMNS).unionByName(supplies.select(*CALL_COLUMNS))
+    most = (accounts.count() + products.count()) * hours.select("target_time").distinct().count()
+    return spread(calls, most, "contract", "target_time").dropDuplicates(["contract", "data", "target_time"])
 
 
 def fetch_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +52,13 @@ def fetch_responses(spark: SparkSession, root: str) -> DataFrame:
     prices = windows.select(F.col("kind").alias("request_kind"), "entity", F.col("window_start").alias("request_time"),
                             F.col("window_end").alias("request_end"), "attempts", F.col("body").alias("reply"), "recorded")
     calls = contract_calls(*(table(n) for n in ("accounts", "products", "farm_functions", "block_headers", "code_probes")))
-    readings = decode_calls(table("call_log"))
+    log = table("call_log")
+    readings = decode_calls(log)
     # A token's decimals and an epoch's multiplier stay, so one reading answers every hour.
     stays = F.col("method").isin(DECIMALS, REWARD_MULTIPLIER)
     lasting = readings.where(stays & F.col("result_hex").isNotNull()).groupBy("contract", "method", "arg").agg(
         F.max_by("result_hex", "block").alias("result_hex"))
-    answered = replay_contract_calls(calls.where(~stays), readings).unionByName(replay_contract_calls(calls.where(stays), lasting))
+    answered = replay_contract_calls(calls.where(~stays), readings, log.count()).unionByName(replay_contract_calls(calls.where(stays), lasting))
     reads = answered.select(
         F.lit("contract_read").alias("request_kind"), F.concat_ws("|", "contract", "method", "arg").alias("entity"),
         F.col("target_time").alias("request_time"), F.col("target_time").alias("request_end"),

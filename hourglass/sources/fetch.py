@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hourglass.functions import hexword
 from hourglass.functions.keys import chain_key
-from hourglass.session import ship_by_value
+from hourglass.session import ship_by_value, spread
 from hourglass.sources import remote
 from hourglass.sources.bars import latest_fetch
 
@@ -90,15 +90,18 @@ def replay_price_windows(windows: DataFrame, cex_responses: DataFrame, dex_respo
         p.join(r, overlap, "left_anti").withColumn("recorded", F.lit(False)), allowMissingColumns=True)
 
 
-def replay_contract_calls(calls: DataFrame, readings: DataFrame) -> DataFrame:
+def replay_contract_calls(calls: DataFrame, readings: DataFrame, count: int | None = None) -> DataFrame:
     """Planned reads (``contract, method, arg, target_time``) with the recorded result of the same read, if any.
 
-    Readings without a ``target_time`` answer a read of any hour.
+    Readings without a ``target_time`` answer a read of any hour. ``count`` tells about how many readings there are, if they are many.
     """
     key = ["contract", "method", "__arg", *(["target_time"] if "target_time" in readings.columns else [])]
     # Reads without an argument have a null one, which equals no other in a join.
     r = readings.withColumn("__arg", F.coalesce("arg", F.lit(""))).select(*key, "result_hex")
-    return calls.withColumn("__arg", F.coalesce("arg", F.lit(""))).join(r, key, "left").drop("__arg").withColumn(
+    c = calls.withColumn("__arg", F.coalesce("arg", F.lit("")))
+    if count is not None:
+        c, r = spread(c, count, *key), spread(r, count, *key)
+    return c.join(r, key, "left").drop("__arg").withColumn(
         "recorded", F.col("result_hex").isNotNull())
 
 

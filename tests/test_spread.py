@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourglass import session
-from hourglass.plans import chain
+from hourglass.plans import chain, fetching
+from hourglass.sources.fetch import replay_contract_calls
 from hourglass.sources.tables import SCHEMAS
 
 
@@ -31,6 +32,13 @@ def test_decoded_reads(spark, few_rows_a_task):
     assert largest_task(decoded) < 200
 
 
+def test_answers_of_planned_reads(spark, few_rows_a_task):
+    log = reads(spark, 1000)
+    answered = replay_contract_calls(log.drop("result_hex"), log, 1000)
+    assert answered.where("recorded").count() == 1000
+    assert largest_task(answered) < 200
+
+
 def planning_tables(spark, tokens):
     """One token row each, and a day of hourly blocks."""
     rows = lambda name, values: spark.createDataFrame([tuple(v.get(f) for f in SCHEMAS[name].names) for v in values], SCHEMAS[name])
@@ -45,3 +53,10 @@ def test_planned_supply_reads(spark, few_rows_a_task):
     planned = chain.supply_farm_requests(products, functions, chain.clock(headers), chain.first_code(probes))
     assert planned.count() == 40 * 25
     assert largest_task(planned) < 300
+
+
+def test_all_planned_reads(spark, few_rows_a_task):
+    products, headers, accounts, functions, probes = planning_tables(spark, 40)
+    planned = fetching.contract_calls(accounts, products, functions, headers, probes)
+    assert planned.count() == 40 * 25
+    assert largest_task(planned) < 300
