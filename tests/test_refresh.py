@@ -1,15 +1,17 @@
 """Incremental price loads against full ones."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hourglass.plans import refresh
 from hourglass.plans.dimensions import dim_asset, dim_interval
-from hourglass.plans.refresh import refresh_prices
+from hourglass.plans.refresh import changed_bars, refresh_prices
 from hourglass.sources.bars import covered_days
 from hourglass.sources.sinks import read_saved
-from hourglass.sources.tables import read_table
+from hourglass.sources.tables import SCHEMAS, read_table
 
 TABLES = {"raw/raw_cex_bars": "open_date", "raw/raw_dex_bars": "open_date", "curated/fact/fact_cex_prices": "date",
           "curated/fact/fact_dex_prices": "date", "curated/fact/fact_calculated_prices": "date"}
@@ -62,3 +64,15 @@ def test_a_new_reply_rewrites_only_the_days_it_changes(spark, data_dir, tmp_path
 def test_only_replies_with_usable_bars_replace_stored_days(spark, entity, body, days):
     replies = spark.sql("select 'X' as " + entity + ", timestamp '2022-01-01' as window_start, timestamp '2022-01-02' as window_end").withColumn("body", F.lit(body))
     assert covered_days(replies, entity).count() == days
+
+
+def test_bars_of_new_replies_are_worked_out_once(spark, tmp_path, monkeypatch):
+    # A made-up reply with one bar.
+    body = '[[1640995200000,"1","1","1","1","1",1,"1",1,"1","1","0"]]'
+    start, end = dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 2)
+    replies = spark.createDataFrame([(1, "X", "1h", "n", "s", start, end, "u", body, 1, None, end)], SCHEMAS["cex_responses"])
+    compared = []
+    monkeypatch.setattr(refresh, "changed_bars", lambda stored, fresh, feed: compared.append(fresh) or changed_bars(stored, fresh, feed))
+    changes, _, days = refresh._stage_changed_days(spark, str(tmp_path), replies, refresh.CEX)
+    assert changes.count() == days.count() == compared[0].count() == 1
+    assert compared[0].inputFiles()  # saved bars, not a plan that parses the replies again
