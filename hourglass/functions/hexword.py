@@ -15,23 +15,29 @@ LIMB_DIGITS = 16
 LIMB_BASE = 18446744073709551616.0  # 2**64
 
 
+def _start(word: Column | int) -> Column:
+    """Where word ``word`` (1-based) starts after the '0x' prefix."""
+    return F.lit(3) + ((word if isinstance(word, Column) else F.lit(word)) - F.lit(1)) * F.lit(WORD_DIGITS)
+
+
 def word_digits(hex_col: Column, word: Column | int) -> Column:
     """The 64 hex digits of word ``word`` (1-based) after the '0x' prefix, else null."""
-    w = word if isinstance(word, Column) else F.lit(word)
-    start = F.lit(3) + (w - F.lit(1)) * F.lit(WORD_DIGITS)
-    digits = hex_col.substr(start, F.lit(WORD_DIGITS))
+    digits = hex_col.substr(_start(word), F.lit(WORD_DIGITS))
     return F.when(F.length(digits) == WORD_DIGITS, digits)
 
 
-def uint_from_digits(digits: Column) -> Column:
-    """Unsigned integer of 64 hex digits as a double, folded limb by limb."""
-    limbs = F.sequence(F.lit(0), F.lit(WORD_DIGITS // LIMB_DIGITS - 1))
-    return F.aggregate(
-        limbs,
-        F.lit(0.0),
-        lambda acc, i: acc * F.lit(LIMB_BASE)
-        + F.conv(digits.substr(i * LIMB_DIGITS + 1, F.lit(LIMB_DIGITS)), 16, 10).cast("double"),
-    )
+def uint_at(hex_col: Column, start: Column) -> Column:
+    """Unsigned integer of the 64 hex digits from ``start`` on as a double, folded limb by limb.
+
+    Most words have leading limbs of zeros, which need no parsing. Limbs are cut from the whole text, as a longer expression for the
+    word would be repeated in each of them.
+    """
+    value = F.lit(0.0)
+    for skipped in range(0, WORD_DIGITS, LIMB_DIGITS):
+        limb = hex_col.substr(start + F.lit(skipped), F.lit(LIMB_DIGITS))
+        number = F.when(limb == "0" * LIMB_DIGITS, F.lit(0.0)).otherwise(F.conv(limb, 16, 10).cast("double"))
+        value = value * F.lit(LIMB_BASE) + number
+    return value
 
 
 def has_data(hex_col: Column) -> Column:
@@ -41,8 +47,7 @@ def has_data(hex_col: Column) -> Column:
 
 def word_value(hex_col: Column, word: Column | int) -> Column:
     """Value of a chosen word, null when the read carried no data."""
-    digits = word_digits(hex_col, word)
-    return F.when(has_data(hex_col) & digits.isNotNull(), uint_from_digits(digits))
+    return F.when(has_data(hex_col) & word_digits(hex_col, word).isNotNull(), uint_at(hex_col, _start(word)))
 
 
 def word_address(hex_col: Column, word: Column | int) -> Column:

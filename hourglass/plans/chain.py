@@ -11,7 +11,7 @@ from hourglass.functions import hexword
 from hourglass.functions.keys import chain_key, hex_arg, norm_address
 from hourglass.operators.asof import nearest_blocks, target_hours
 from hourglass.plans.dimensions import dim_account, dim_asset
-from hourglass.session import spread
+from hourglass.session import landed, spread
 from hourglass.sources.tables import clean_accounts, clean_products, read_table
 
 UTC = dt.timezone.utc
@@ -443,6 +443,11 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return decode_calls(read_table(spark, root, "call_log"))
 
 
+def landed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded reads without their hex text, landed once: snapshots pick other methods for each of their joins."""
+    return landed(_readings(spark, root).drop("result_hex"), "readings")
+
+
 def block_clock(spark: SparkSession, root: str) -> DataFrame:
     """Hour -> nearest probed block per chain; also the curated block-dates dimension."""
     return clock(read_table(spark, root, "block_headers"))
@@ -460,26 +465,26 @@ def decode_contract_calls(spark: SparkSession, root: str) -> DataFrame:
     return _readings(spark, root)
 
 
-def _supply(spark: SparkSession, root: str) -> DataFrame:
-    return supply(_readings(spark, root), read_table(spark, root, "products"))
+def _supply(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
+    return supply(readings or landed_readings(spark, root), read_table(spark, root, "products"))
 
 
-def snapshot_supply(spark: SparkSession, root: str) -> DataFrame:
-    return _supply(spark, root).drop("blockchain")
+def snapshot_supply(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
+    return _supply(spark, root, readings).drop("blockchain")
 
 
-def _balances(spark: SparkSession, root: str) -> DataFrame:
-    return balances(read_table(spark, root, "accounts"), _readings(spark, root))
+def _balances(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
+    return balances(read_table(spark, root, "accounts"), readings or landed_readings(spark, root))
 
 
-def snapshot_balances(spark: SparkSession, root: str) -> DataFrame:
-    return _balances(spark, root).select(*BALANCE_COLUMNS)
+def snapshot_balances(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
+    return _balances(spark, root, readings).select(*BALANCE_COLUMNS)
 
 
-def farm_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def farm_snapshots(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
     """Hourly farm readings with each pool's network and last day."""
     return farms(read_table(spark, root, "products"), read_table(spark, root, "farm_functions"),
-                 _readings(spark, root))
+                 readings or landed_readings(spark, root))
 
 
 FARM_COLUMNS = ["address", "masterchef_address", "target_time", "target_date", "block",
@@ -531,7 +536,8 @@ def fact_supply(spark: SparkSession, root: str) -> DataFrame:
 def fact_balances(spark: SparkSession, root: str) -> DataFrame:
     assets = _assets(spark, root)
     accounts = read_table(spark, root, "accounts")
-    return balance_facts(supply_facts(_supply(spark, root), assets), _balances(spark, root),
+    readings = landed_readings(spark, root)
+    return balance_facts(supply_facts(_supply(spark, root, readings), assets), _balances(spark, root, readings),
                          dim_account(accounts, assets), assets)
 
 

@@ -88,3 +88,17 @@ def test_day_scan_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(open_date" in plan and "2022-01-05" in plan
     assert df.where(F.col("open_date") < since).count() == 0
     assert {r.ticker for r in df.select("ticker").distinct().collect()} <= {"WAAAAUSDT"}
+
+
+def test_snapshots_and_their_facts_decode_the_call_log_once(spark, sf001, monkeypatch):
+    decoded = []
+    decode = chain.decode_calls
+    monkeypatch.setattr(chain, "decode_calls", lambda log: decoded.append(log) or decode(log))
+    for job in (chain.snapshot_balances, chain.fact_balances):
+        decoded.clear()
+        plan = _plan(job(spark, sf001))
+        assert len(decoded) == 1 and "call_log.parquet" not in plan, job.__name__
+
+
+def test_hex_words_are_folded_in_generated_code(spark, sf001):
+    assert "lambdafunction" not in _plan(chain.decode_contract_calls(spark, sf001))
