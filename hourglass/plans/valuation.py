@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hourglass.functions.calendar import hours
 from hourglass.functions.keys import chain_key, norm_address
 from hourglass.plans.chain import (
-    block_clock, farm_snapshots, fact_balances, snapshot_balances, snapshot_supply,
+    block_clock, farm_snapshots, fact_balances, landed_readings, snapshot_balances, snapshot_supply,
 )
 from hourglass.plans.dimensions import dim_asset
 from hourglass.plans.prices import dollar_prices
-from hourglass.session import fresh_folder
+from hourglass.session import fresh_folder, landed
 from hourglass.sources.sinks import read_saved, write_partitioned
 from hourglass.sources.tables import clean_accounts, read_table
 
@@ -113,18 +113,19 @@ def account_values(spark: SparkSession, root: str, target: str | None = None) ->
     return read_saved(spark, path).select(*VALUE_COLUMNS)
 
 
-def _hourly_rewards(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_rewards(farm_snapshots(spark, root), block_clock(spark, root), read_table(spark, root, "masterchefs"),
-                          _assets(spark, root), dollar_prices(spark, root))
+def _hourly_rewards(spark: SparkSession, root: str, readings: DataFrame, prices: DataFrame) -> DataFrame:
+    return hourly_rewards(farm_snapshots(spark, root, readings), block_clock(spark, root), read_table(spark, root, "masterchefs"),
+                          _assets(spark, root), prices)
 
 
 def farm_rewards(spark: SparkSession, root: str) -> DataFrame:
     """Reward tokens that each farmed pool earned per day, and their dollar value."""
-    return daily_rewards(_hourly_rewards(spark, root))
+    return daily_rewards(_hourly_rewards(spark, root, landed_readings(spark, root), dollar_prices(spark, root)))
 
 
 def farm_yields(spark: SparkSession, root: str) -> DataFrame:
     """Yearly yield of staking in each farmed pool, day by day."""
-    stakes = hourly_stakes(read_table(spark, root, "accounts"), snapshot_balances(spark, root), snapshot_supply(spark, root),
-                           _assets(spark, root), dollar_prices(spark, root))
-    return daily_yields(_hourly_rewards(spark, root), stakes)
+    readings, prices = landed_readings(spark, root), landed(dollar_prices(spark, root), "prices")
+    stakes = hourly_stakes(read_table(spark, root, "accounts"), snapshot_balances(spark, root, readings),
+                           snapshot_supply(spark, root, readings), _assets(spark, root), prices)
+    return daily_yields(_hourly_rewards(spark, root, readings, prices), stakes)

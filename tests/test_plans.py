@@ -91,10 +91,12 @@ def test_day_scan_prunes_partitions(spark, sf001):
 
 
 def test_snapshots_and_their_facts_decode_the_call_log_once(spark, sf001, monkeypatch):
+    from hourglass.plans import valuation
+
     decoded = []
     decode = chain.decode_calls
     monkeypatch.setattr(chain, "decode_calls", lambda log: decoded.append(log) or decode(log))
-    for job in (chain.snapshot_balances, chain.fact_balances):
+    for job in (chain.snapshot_balances, chain.fact_balances, valuation.farm_yields):
         decoded.clear()
         plan = _plan(job(spark, sf001))
         assert len(decoded) == 1 and "call_log.parquet" not in plan, job.__name__
