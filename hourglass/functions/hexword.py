@@ -40,6 +40,11 @@ def uint_at(hex_col: Column, start: Column) -> Column:
     return value
 
 
+def uint_from_digits(digits: Column) -> Column:
+    """Unsigned integer of 64 hex digits as a double."""
+    return uint_at(digits, F.lit(1))
+
+
 def has_data(hex_col: Column) -> Column:
     """A read returned data: not null and not the bare '0x'."""
     return hex_col.isNotNull() & (F.lower(F.trim(hex_col)) != F.lit("0x"))
