@@ -115,6 +115,7 @@ def link_through_buckets(
     members: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
     settle: Callable[[DataFrame], DataFrame],
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """(node, component) over every confirmed link between nodes that share a bucket.
 
@@ -123,6 +124,7 @@ def link_through_buckets(
     often share it: few pairs per node, however large a bucket is. What that joins needs no more comparing, so
     only buckets whose nodes are still in different components go on to ``settle``, as (bucket, node, component);
     it returns links (a, b) that join all components linked there. Buckets with the same members go there once.
+    ``pairs`` (a, b), a < b, are pairs to confirm besides those of the buckets.
     """
     bucket = Window.partitionBy("bucket")
     shared = (
@@ -132,8 +134,8 @@ def link_through_buckets(
         .select("bucket", "node", "hub")
         .checkpoint()
     )
-    tried = shared.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = confirm(tried).select("a", "b").checkpoint()
+    tried = shared.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = confirm((tried if pairs is None else tried.unionByName(pairs)).distinct()).select("a", "b").checkpoint()
     first = connected_components(links)
     placed = shared.join(first, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = (

@@ -2,7 +2,7 @@
 
 Lines are compared without case, punctuation or spacing (ASCII); numbers count, as rows of a table may differ in nothing else. An edit of a word
 breaks two pairs of neighbouring words at most. So where all pairs have one order and each line is listed under the first of its own, one more than its edits can break, any two lines
-that are near enough meet under a pair. Rare pairs come first, which keeps those lists short. Edit similarity over words decides.
+that are near enough meet under a pair. Rare pairs come first, which keeps those lists short, and most pairs are in one line alone. Edit similarity over words decides.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.components import link_in_blocks, link_through_buckets
 from hourglass.llm.textbytes import mix, powers, text_slices, word_hashes
-from hourglass.session import fresh_folder
+from hourglass.session import drop_shuffles, fresh_folder
 
 RARITY_BITS = 18
-RARITY_SAMPLE = 8
+RARITY_SAMPLE = 32
 COMPARED = 1 << 21
+PACKED = 1_000_000
+WIDEST = 2048
+CROWDED = 16
+TOGETHER = 1 << 14
 
 _U = np.uint64
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -30,6 +34,8 @@ _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 
 _FIELDS = "doc_id long, line int, key long, codes string"
+_LISTED = np.dtype([("bucket", "<u4"), ("node", "<i8"), ("marks", "<u8"), ("words", "<u4")])
+_AGAIN = _U(0xD6E8FEB86659FD93)
 
 
 def _characters(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -69,19 +75,26 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, _FIELDS)
 
 
-def _pairs(codes: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, words of each line, line of each pair, hash of each pair of neighbouring words), by slices of the column."""
+def _pairs(codes: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, words and marks of each line, line of each pair, hash of each pair of neighbouring words), by slices of the column.
+
+    A line's marks are 64 bits, each telling whether an odd number of the line's words have it. No line is empty.
+    """
     for first, data, offsets in text_slices(codes):
         high, middle, low = (data.reshape(-1, 3).astype(np.uint64) & _U(63)).T
         words = (high & _U(15)) << _U(12) | middle << _U(6) | low
         counts = np.diff(offsets) // 3
         line = np.repeat(np.arange(len(counts)), counts)
+        marks = np.bitwise_xor.reduceat(_U(1) << (words * _AGAIN >> _U(58)), offsets[:-1] // 3)
         inside = np.flatnonzero(line[1:] == line[:-1])
-        yield first, counts, line[inside], mix((words[inside] << _U(16) | words[inside + 1]) + _U(1))
+        yield first, counts, marks, line[inside], mix((words[inside] << _U(16) | words[inside + 1]) + _U(1))
 
 
-def _rarity(lines: DataFrame) -> np.ndarray:
-    """How common pairs are, by the low bits of their hash and a sample of lines. It orders pairs, and any order finds the same lines."""
+def _rarity(lines: DataFrame) -> tuple[np.ndarray, int]:
+    """How common pairs are, by the low bits of their hash and a sample of lines, and about how many there are.
+
+    It orders pairs, and any order finds the same lines.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << RARITY_BITS, dtype=np.int64)
@@ -95,27 +108,89 @@ def _rarity(lines: DataFrame) -> np.ndarray:
     found = sample.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
     out[found.slot.to_numpy(np.int64)] = np.log2(found.n.to_numpy(float) + 1) * 4
-    return out
+    return out, int(found.n.sum()) * RARITY_SAMPLE
+
 
+def _listings(lines: DataFrame, percent: int, rarity: np.ndarray, parts: int) -> DataFrame:
+    """(part, rows): each line under its first pairs of words, one more than the edits to a near line can break, packed by part of all pairs."""
 
-def _buckets(lines: DataFrame, percent: int) -> DataFrame:
-    """(bucket, node): each line under its first pairs of words, one more than the edits to a near line can break."""
-    rarity = _rarity(lines)
+    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        part, rows = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(part, kind="stable")
+        part, rows = part[order], rows[order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array([rows[i:j].tobytes() for i, j in pairwise(cuts)], pa.binary())], ["part", "rows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for first, counts, line, pairs in _pairs(batch.column(1)):
-                rank = rarity[(pairs & _U(len(rarity) - 1)).astype(np.int64)].astype(np.uint64) << _U(56) | pairs >> _U(8)
-                order = np.lexsort((rank, line))
-                line, rank = line[order], rank[order]
-                new = np.ones(len(line), dtype=bool)
-                new[1:] = (line[1:] != line[:-1]) | (rank[1:] != rank[:-1])
-                line, rank = line[new], rank[new]
-                place = np.arange(len(line)) - np.searchsorted(line, line)
-                listed = place <= 2 * (counts * (100 - percent) // percent)[line]
-                yield pa.RecordBatch.from_arrays([pa.array(rank[listed].view(np.int64)), batch.column(0).take(pa.array(line[listed] + first))], ["bucket", "node"])
-
-    return lines.select("key", "codes").mapInArrow(run, "bucket long, node long")
+            keys, different = np.unique(batch.column(0).to_numpy(), return_index=True)
+            for first, counts, marks, line, pairs in _pairs(batch.column(1).take(pa.array(different))):
+                # A slice has fewer than 2**20 lines, so one number holds a pair's line, how common it is and 36 bits of its hash.
+                rank = rarity[(pairs & _U(len(rarity) - 1)).astype(np.int64)].astype(np.uint64) << _U(36) | pairs >> _U(28)
+                order = np.sort(line.astype(np.uint64) << _U(44) | rank)
+                place = np.arange(len(order))
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = order[1:] != order[:-1]
+                again = place - np.maximum.accumulate(np.where(new, place, 0))  # a pair's second occurrence in a line is another pair
+                starts = np.cumsum(counts - 1) - (counts - 1)
+                listed = place - starts[line] <= 2 * (counts * (100 - percent) // percent)[line]
+                line, bucket = line[listed], mix((order[listed] & _U((1 << 44) - 1)) + again[listed].astype(np.uint64) * _AGAIN)
+                rows = np.empty(len(line), dtype=_LISTED)
+                rows["bucket"], rows["node"], rows["marks"], rows["words"] = bucket & _U(0xFFFFFFFF), keys[first + line], marks[line], counts[line]
+                held.append((((bucket >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64), rows))
+                size += len(rows)
+                if size >= PACKED:
+                    yield pack(held)
+                    held, size = [], 0
+        if size:
+            yield pack(held)
+
+    return lines.select("key", "codes").mapInArrow(run, "part long, rows binary")
+
+
+def meetings(rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, crowd): pairs of lines listed under one pair of words that may be near, and the rows of buckets with too many such pairs.
+
+    An edit changes two of a line's marks at most, so most lines that meet by chance are told apart by number of words and marks.
+    """
+    order = np.sort(rows["bucket"].astype(np.uint64) << _U(32) | np.arange(len(rows), dtype=np.uint64))
+    same = order[1:] >> _U(32) == order[:-1] >> _U(32)
+    rows = rows[(order[np.append(same, False) | np.append(False, same)] & _U(0xFFFFFFFF)).astype(np.int64)]
+    rows = rows[np.lexsort((rows["node"], rows["bucket"]))]
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows["bucket"][1:] != rows["bucket"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
+    rows = rows[new]
+    node, marks, words = rows["node"], rows["marks"], rows["words"].astype(np.int64)
+    _, bucket, sizes = np.unique(rows["bucket"], return_inverse=True, return_counts=True)
+    ends, found = np.cumsum(sizes)[bucket], np.where(sizes > WIDEST, CROWDED * sizes + 1, 0)
+    left, a, b, step = np.arange(len(rows)), [], [], 0
+    while len(left):
+        step += 1
+        left = left[(left + step < ends[left]) & (found <= CROWDED * sizes)[bucket[left]]]
+        other = left + step
+        most = (100 - percent) * np.maximum(words[left], words[other]) // 100
+        near = (abs(words[left] - words[other]) <= most) & (np.bitwise_count(marks[left] ^ marks[other]) <= 2 * most)
+        a.append(left[near])
+        b.append(other[near])
+        found += np.bincount(bucket[a[-1]], minlength=len(found))
+    a, b = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (a, b))
+    crowded = (found > CROWDED * sizes)[bucket]
+    return node[a[~crowded[a]]], node[b[~crowded[a]]], rows[crowded]
+
+
+def _meetings(lines: DataFrame, percent: int) -> DataFrame:
+    """(bucket, a, b): pairs of lines that may be near, a < b, and, without b, the members of crowded buckets."""
+    rarity, pairs = _rarity(lines)
+    parts = max(2 * lines.sparkSession.sparkContext.defaultParallelism, pairs // PACKED)
+
+    def meet(x: pd.DataFrame) -> pd.DataFrame:
+        a, b, crowd = meetings(np.frombuffer(b"".join(x.rows), dtype=_LISTED), percent)
+        pairs = pd.DataFrame({"a": a, "b": b}).drop_duplicates().astype("Int64")
+        members = pd.DataFrame({"bucket": int(x.part.iloc[0]) << 32 | crowd["bucket"].astype(np.int64), "a": crowd["node"]}).astype("Int64")
+        return pd.concat([pairs, members]).reindex(columns=["bucket", "a", "b"]).astype("Int64")
+
+    return _listings(lines, percent, rarity, parts).groupBy("part").applyInPandas(meet, "bucket long, a long, b long")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -138,6 +213,33 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def edit_distances(lines: list[str], others: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Edits between lines[a] and others[b] for many pairs at once, as ``edit_distance`` counts them; lines[a] have 1 to 64 characters."""
+
+    def table(texts: list[str], used: np.ndarray, width: int) -> np.ndarray:
+        out = np.zeros((len(texts), width), dtype="<u2")
+        for i in np.unique(used).tolist():
+            out[i, : len(texts[i])] = np.frombuffer(texts[i].encode("utf-16-le"), dtype="<u2")
+        return out
+
+    lengths, ends = np.array([len(x) for x in lines])[a], np.array([len(x) for x in others])[b]
+    rows, columns = table(lines, a, 64), table(others, b, int(ends.max(initial=0)))
+    distances = lengths.copy()
+    for first in range(0, len(a), TOGETHER):
+        part = slice(first, first + TOGETHER)
+        x, y, last, distance = rows[a[part]], columns[b[part]], (lengths[part] - 1).astype(np.uint64), distances[part]
+        up, down = np.full(len(x), ~_U(0)), np.zeros(len(x), dtype=np.uint64)
+        for k in range(int(ends[part].max())):
+            equal = np.packbits(x == y[:, k, None], axis=1, bitorder="little").view("<u8")[:, 0]
+            level = (((equal & up) + up) ^ up) | equal
+            right_up, right_down = down | ~(level | up), up & level
+            distance += ((right_up >> last & _U(1)).astype(np.int64) - (right_down >> last & _U(1)).astype(np.int64)) * (k < ends[part])
+            right_up, right_down = right_up << _U(1) | _U(1), right_down << _U(1)
+            equal = equal | down
+            up, down = right_down | ~(equal | right_up), right_up & equal
+    return distances
+
+
 def _pair_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(line, pair) of the distinct pairs of neighbouring words of each line; a line of one word or none stands as one pair."""
     lengths = np.array([len(x) for x in lines])
@@ -178,14 +280,39 @@ def near_lines(members: pd.DataFrame, probes: pd.DataFrame, percent: int) -> lis
         near = (both >= np.maximum(probe_sizes[a], sizes[b]) - 2 * most) & (abs(probe_lengths[a] - lengths[b]) <= most) & (probe_components[a] != components[b])
         near = np.flatnonzero(near)
         near = near[np.lexsort((-both[near], a[near]))]
+        short = (lengths[b[near]] > 0) & (lengths[b[near]] <= 64)
+        edits = np.full(len(near), -1)
+        edits[short] = edit_distances(lines, others, b[near[short]], a[near[short]])
+        far = edits > most[near]
+        near, edits = near[~far], edits[~far]
         joined = set()
-        for i, j, edits in zip(a[near].tolist(), b[near].tolist(), most[near].tolist(), strict=True):
-            if (i, components[j]) not in joined and edit_distance(others[i], lines[j]) <= edits:
+        for i, j, known, allowed in zip(a[near].tolist(), b[near].tolist(), edits.tolist(), most[near].tolist(), strict=True):
+            if (i, components[j]) not in joined and (known >= 0 or edit_distance(others[i], lines[j]) <= allowed):
                 joined.add((i, components[j]))
                 found.append((probe_nodes[i], nodes[j]))
     return found
 
 
+def _near_groups(lines: DataFrame, percent: int) -> DataFrame:
+    """(key, component) of lines that are linked to another."""
+    met = _meetings(lines, percent).checkpoint()
+    pairs, members = met.filter("b is not null").select("a", "b"), met.filter("b is null").select("bucket", F.col("a").alias("node"))
+    wanted = met.select(F.explode(F.array("a", "b")).alias("key")).filter("key is not null").distinct()
+    codes = lines.select("key", "codes").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        longer, shorter = (f(F.char_length("codes_a"), F.char_length("codes_b")) for f in (F.greatest, F.least))
+        both = both.withColumn("most", F.floor((100 - percent) * longer / 100).cast("int"))
+        return both.filter((longer - shorter <= F.col("most")) & F.expr("levenshtein(codes_a, codes_b, most) >= 0")).select("a", "b")
+
+    def settle(mixed: DataFrame) -> DataFrame:
+        return link_in_blocks(mixed, codes.withColumnRenamed("key", "node"), lambda members, probes: near_lines(members, probes, percent))
+
+    return link_through_buckets(members, confirm, settle, pairs).withColumnRenamed("node", "key")
+
+
 def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     """(doc_id, n_lines, n_removed, text): texts without lines that an earlier line repeats.
 
@@ -201,23 +328,9 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     folder = fresh_folder(spark, "lines")
     _lines(documents).write.parquet(folder)
     lines = spark.read.schema(_FIELDS).parquet(folder)
-    distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
-
-    editable = lines.filter(F.char_length("codes") * (100 - percent) >= percent)  # shorter lines are near equal ones alone
-    codes = editable.groupBy("key").agg(F.min("codes").alias("codes")).checkpoint()
-    members = _buckets(codes, percent)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda s: codes.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        longer, shorter = (f(F.char_length("codes_a"), F.char_length("codes_b")) for f in (F.greatest, F.least))
-        both = both.withColumn("most", F.floor((100 - percent) * longer / 100).cast("int"))
-        return both.filter((longer - shorter <= F.col("most")) & F.expr("levenshtein(codes_a, codes_b, most) >= 0")).select("a", "b")
-
-    def settle(mixed: DataFrame) -> DataFrame:
-        return link_in_blocks(mixed, codes.withColumnRenamed("key", "node"), lambda members, probes: near_lines(members, probes, percent))
-
-    groups = link_through_buckets(members, confirm, settle).withColumnRenamed("node", "key")
+    with drop_shuffles(spark):
+        groups = _near_groups(lines.filter(F.char_length("codes") * (100 - percent) >= percent), percent)  # shorter lines are near equal ones alone
+        distinct = lines.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
     placed = distinct.join(groups, "key", "left").select("key", "n", "first", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n_all")).filter("n_all > 1").drop("n_all")
     again = lines.select("doc_id", "line", "key").join(placed.join(kept, "component").select("key", "kept"), "key")
